@@ -29,6 +29,9 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
 
     The Parquet footer supplies the physical schema, so filters and column
     pruning still reach the scan; the projection only fixes order and types.
+    A table may be one file or a folder whose appended batches sit in
+    sub-folders; both are read whole.
     """
     schema = schema or TABLES[name]
-    return conform(spark.read.parquet(table_path(root, name)), schema)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    return conform(reader.parquet(table_path(root, name)), schema)
