@@ -27,6 +27,8 @@ MONGO_DOCUMENTS = "mgsrc.retail.sales_docs"
 SALES_TOPICS = (POSTGRES, MYSQL, ORACLE, SQLSERVER, MONGO)
 
 META = ["topic", "msg_partition", "msg_offset", "msg_time"]
+# Column that receives text which does not parse as a JSON object.
+CORRUPT = "_corrupt_record"
 
 
 def _text_struct(names: list[str]) -> T.StructType:
@@ -170,12 +172,13 @@ def flatten_mongo_documents(messages: DataFrame) -> DataFrame:
     inner = T.StructType(
         [T.StructField("_id", T.StructType([T.StructField("$oid", T.StringType(), True)]), True)]
         + _text_struct(SALES_FIELDS).fields
+        + [T.StructField(CORRUPT, T.StringType(), True)]
     )
     doc = (
         messages.filter(F.col("topic") == MONGO_DOCUMENTS)
         .select(F.from_json("msg_value", outer).alias("_env"))
-        .select(F.from_json(F.col("_env.payload"), inner).alias("doc"))
-        .filter(F.col("doc").isNotNull())
+        .select(F.from_json(F.col("_env.payload"), inner, {"columnNameOfCorruptRecord": CORRUPT}).alias("doc"))
+        .filter(F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull())
     )
     cols = [F.col("doc._id.`$oid`").alias("oid")]
     for field in DOCUMENT_SALES.fields[1:]:
