@@ -16,10 +16,12 @@ the query runs on a fixed trigger (60 seconds by default) until stopped.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from martlake.operators import facts, feeds
 from martlake.schemas import LANDING
@@ -34,6 +36,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Reading back: quoted fields may span lines, and only an unquoted empty
+# field is NULL (a quoted empty field is empty text).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
 
 
 @dataclass(frozen=True)
@@ -87,7 +92,8 @@ def export_sales_csv_stream(spark: SparkSession, feed, target: str, checkpoint:
 
 
 def read_sales_csv(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(LANDING).options(**CSV_OPTIONS).csv(target)
+    """Read the CSV export back with the landing schema; quoted fields may span lines."""
+    return spark.read.schema(LANDING).options(**CSV_READ_OPTIONS).csv(target)
 
 
 def fan_out_sales_stream(
@@ -113,7 +119,7 @@ def fan_out_sales_stream(
 
 def read_fan_out(spark: SparkSession, parquet_target: str, csv_target: str) -> DataFrame:
     parquet = files.read_folder(spark, parquet_target, LANDING).select(F.lit("parquet").alias("sink"), "*")
-    csv = files.read_folder(spark, csv_target, LANDING, fmt="csv", **CSV_OPTIONS).select(
+    csv = files.read_folder(spark, csv_target, LANDING, fmt="csv", **CSV_READ_OPTIONS).select(
         F.lit("csv").alias("sink"), "*"
     )
     return parquet.unionByName(csv)
@@ -124,16 +130,21 @@ PARTITIONS = ["year", "month", "date", "hour"]
 
 def land_partitioned_sales_stream(
     spark: SparkSession, feed, target: str, checkpoint: str, trigger: Trigger = Trigger(),
-    delay: str = "1 hour", source: str = "retail_sales",
+    delay_hours: int = 1, source: str = "retail_sales",
 ):
     """Tagged sales into Parquet partitioned by year, month, day and hour of the order time.
 
-    The event-time watermark (latest order time seen, less ``delay``) only
-    measures progress here: the query is stateless, so late rows still land
-    in their partition.  Partitions whose hour has ended by the watermark get
-    a ``_SUCCESS`` marker after each micro-batch.
+    The stream's progress is the latest order time it has seen (reported by
+    the event-time statistics of each micro-batch).  The query is stateless,
+    so its watermark drops nothing and late rows still land in their
+    partition.  An hour partition gets a ``_SUCCESS`` marker once the
+    progress passes the hour's end plus ``delay_hours``; markers are written
+    after every micro-batch by a query listener, and once more at the end of
+    a bounded run.
     """
-    tagged = feeds.tag_and_bucket(typed_sales_stream(spark, feed), source).withWatermark("order_date", delay)
+    tagged = feeds.tag_and_bucket(typed_sales_stream(spark, feed), source).withWatermark(
+        "order_date", f"{delay_hours} hours"
+    )
     writer = (
         tagged.writeStream.format("parquet")
         .partitionBy(*PARTITIONS)
@@ -141,40 +152,72 @@ def land_partitioned_sales_stream(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
+    marker = PartitionMarker(spark, target, delay_hours)
+    spark.streams.addListener(marker)
     query = trigger.apply(writer).start()
+    marker.query_id = str(query.id)
     if trigger.available_now:
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
-        mark_closed_partitions(spark, target, _watermark(query))
+        try:
+            query.awaitTermination()
+            if query.exception():
+                raise query.exception()
+            marker.mark(max_event_time(query.recentProgress))
+        finally:
+            spark.streams.removeListener(marker)
     return query
 
 
-def _watermark(query) -> str | None:
-    for progress in reversed(query.recentProgress or []):
-        wm = (progress.get("eventTime") or {}).get("watermark") if isinstance(progress, dict) else None
-        if wm is None and hasattr(progress, "eventTime"):
-            wm = (progress.eventTime or {}).get("watermark")
-        if wm and not wm.startswith("1970-01-01T00:00:00"):
-            return wm
-    return None
+def max_event_time(progresses) -> dt.datetime | None:
+    """Latest event time reported by a query's micro-batches."""
+    latest = None
+    for p in progresses or []:
+        event_time = p.eventTime if hasattr(p, "eventTime") else p.get("eventTime", {})
+        value = (event_time or {}).get("max")
+        if value:
+            t = dt.datetime.fromisoformat(value.replace("Z", "+00:00")).replace(tzinfo=None)
+            latest = t if latest is None or t > latest else latest
+    return latest
+
+
+class PartitionMarker(StreamingQueryListener):
+    """Marks closed hour partitions of one query's output after each micro-batch."""
+
+    def __init__(self, spark: SparkSession, target: str, delay_hours: int):
+        self.spark, self.target, self.delay = spark, target, dt.timedelta(hours=delay_hours)
+        self.query_id: str | None = None
+        self.progress: dt.datetime | None = None
+
+    def mark(self, latest: dt.datetime | None) -> list[str]:
+        if latest is not None and (self.progress is None or latest > self.progress):
+            self.progress = latest
+        if self.progress is None:
+            return []
+        return mark_closed_partitions(self.spark, self.target, self.progress - self.delay)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if self.query_id is None or str(event.progress.id) == self.query_id:
+            self.mark(max_event_time([event.progress]))
+
+    def onQueryIdle(self, event) -> None:
+        pass
 
+    def onQueryTerminated(self, event) -> None:
+        pass
 
-def mark_closed_partitions(spark: SparkSession, target: str, watermark: str | None) -> list[str]:
-    """Write ``_SUCCESS`` into every hour partition that ended at or before the watermark."""
-    if not watermark:
-        return []
-    import datetime as dt
 
-    wm = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).replace(tzinfo=None)
+def mark_closed_partitions(spark: SparkSession, target: str, closed_before: dt.datetime) -> list[str]:
+    """Write ``_SUCCESS`` into every hour partition that ended at or before ``closed_before``."""
     marked = []
     for folder in fs.list_dirs(spark, f"{target.rstrip('/')}/year=*/month=*/date=*/hour=*"):
         parts = dict(p.split("=", 1) for p in folder.rstrip("/").split("/")[-4:])
         try:
             start = dt.datetime(int(parts["year"]), int(parts["month"]), int(parts["date"]), int(parts["hour"]))
         except ValueError:
-            continue
-        if start + dt.timedelta(hours=1) <= wm and not fs.exists(spark, f"{folder}/_SUCCESS"):
+            continue  # the partition of rows without an order time never closes
+        if start + dt.timedelta(hours=1) <= closed_before and not fs.exists(spark, f"{folder}/_SUCCESS"):
             fs.write_text(spark, f"{folder}/_SUCCESS", "")
             marked.append(folder)
     return marked
