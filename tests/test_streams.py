@@ -127,7 +127,8 @@ def test_document_feed_round_trip(spark, mid_root, scratch):
     docs = feeds.flatten_mongo_documents(read_feed_snapshot(spark, feed_of_root(mid_root)))
     feed_sinks.write_records(feed_sinks.unkeyed_records(docs), f"{scratch}/docs")
     raw = feed_sinks.read_records(spark, f"{scratch}/docs").collect()
-    assert raw and all(r.key is None and '"modified_at":null' in r.value for r in raw)
+    assert raw and all(r.key is None and len(json.loads(r.value)) == 16 for r in raw)
+    assert any('"shipping_status":null' in r.value for r in raw)
     from martlake.schemas import DOCUMENT_SALES
 
     back = feed_sinks.read_records(spark, f"{scratch}/docs").select(
