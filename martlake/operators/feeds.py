@@ -197,3 +197,97 @@ def tag_and_bucket(typed: DataFrame, source: str = "retail_sales") -> DataFrame:
         F.date_format(ts, "dd").alias("date"),
         F.date_format(ts, "HH").alias("hour"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the broker dump ``feed_messages``, used
+# by the tests to check the DataFrame plans.  A message decodes when it is a
+# JSON object holding an object payload; leaves are read from their JSON text.
+_SQL_TYPES = {"id": "VARCHAR", "product_id": "BIGINT", "customer_id": "BIGINT", "branch_id": "BIGINT",
+              "quantity": "INTEGER", "payment_method": "INTEGER", "order_status": "INTEGER",
+              "payment_status": "FLOAT", "shipping_status": "FLOAT", "is_online_transaction": "BOOLEAN",
+              "delivery_fee": "INTEGER", "is_free_delivery_fee": "VARCHAR"}
+# ``j`` is the message value when it is valid JSON, else NULL.
+_SQL_SAFE = "(SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value END AS j FROM feed_messages)"
+_SQL_DECODABLE = "coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.payload') = 'OBJECT', false)"
+_SQL_TIME = {
+    POSTGRES: "{t}",
+    MONGO: "{t}",
+    MYSQL: "strftime(try_strptime(replace(substr({t}, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')",
+    ORACLE: "strftime(make_timestamp(TRY_CAST({t} AS BIGINT)), '%Y-%m-%d %H:%M:%S')",
+    SQLSERVER: "strftime(make_timestamp((TRY_CAST({t} AS BIGINT) - ((TRY_CAST({t} AS BIGINT) % 1000) + 1000) % 1000) // 1000), '%Y-%m-%d %H:%M:%S')",
+}
+
+
+def _normalize_sql(source: str, meta: bool = False) -> str:
+    cols = []
+    for name in SALES_FIELDS:
+        key = name.upper() if source == ORACLE else name
+        leaf = f"json_extract_string(j, '$.payload.\"{key}\"')"
+        if name in SALES_TIME_FIELDS:
+            cols.append(f"{_SQL_TIME[source].format(t=leaf)} AS {name}")
+        elif _SQL_TYPES[name] == "VARCHAR":
+            cols.append(f"{leaf} AS {name}")
+        else:
+            cols.append(f"TRY_CAST({leaf} AS {_SQL_TYPES[name]}) AS {name}")
+    if meta:
+        cols += ["topic", "msg_partition", "msg_offset", "msg_time"]
+    return (
+        f"SELECT {', '.join(cols)} FROM {_SQL_SAFE} "
+        f"WHERE topic = '{source}' AND {_SQL_DECODABLE}"
+    )
+
+
+def _merged_sql(meta: bool = False) -> str:
+    return "\nUNION ALL\n".join(_normalize_sql(s, meta) for s in SALES_TOPICS)
+
+
+def _typed_sql(meta: bool = False) -> str:
+    extra = ", topic, msg_partition, msg_offset, msg_time" if meta else ""
+    times = ", ".join(f"try_strptime({t}, '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS {t}" for t in SALES_TIME_FIELDS)
+    return f"""
+SELECT id, product_id, customer_id, branch_id, quantity, payment_method,
+       try_strptime(order_date, '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS order_date,
+       order_status, CAST(payment_status AS INTEGER) AS payment_status,
+       CAST(shipping_status AS INTEGER) AS shipping_status, is_online_transaction, delivery_fee,
+       CASE WHEN lower(trim(is_free_delivery_fee)) IN ('true', '1') THEN true
+            WHEN lower(trim(is_free_delivery_fee)) IN ('false', '0') THEN false END AS is_free_delivery_fee,
+       try_strptime(created_at, '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS created_at,
+       try_strptime(modified_at, '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS modified_at{extra}
+FROM ({_merged_sql(meta)})""".replace("{times}", times)
+
+
+NORMALIZE_POSTGRES_SALES_SQL = _normalize_sql(POSTGRES)
+NORMALIZE_MYSQL_SALES_SQL = _normalize_sql(MYSQL)
+NORMALIZE_ORACLE_SALES_SQL = _normalize_sql(ORACLE)
+NORMALIZE_SQLSERVER_SALES_SQL = _normalize_sql(SQLSERVER)
+NORMALIZE_MONGO_SALES_SQL = _normalize_sql(MONGO)
+MERGE_SALES_FEEDS_SQL = _merged_sql()
+TYPE_SALES_SQL = _typed_sql()
+AUDIT_NULL_SALE_IDS_SQL = f"SELECT * FROM ({MERGE_SALES_FEEDS_SQL}) WHERE id IS NULL"
+QUARANTINE_MALFORMED_MESSAGES_SQL = (
+    f"SELECT topic, msg_partition, msg_offset, msg_value, msg_time FROM {_SQL_SAFE} "
+    f"WHERE topic IN ({', '.join(repr(t) for t in SALES_TOPICS)}) AND NOT ({_SQL_DECODABLE})"
+)
+TAG_AND_BUCKET_SALES_SQL = f"""
+SELECT *, 'retail_sales' AS source,
+       strftime(timezone('UTC', order_date), '%Y') AS year, strftime(timezone('UTC', order_date), '%m') AS month,
+       strftime(timezone('UTC', order_date), '%d') AS date, strftime(timezone('UTC', order_date), '%H') AS hour
+FROM ({TYPE_SALES_SQL})"""
+LATEST_SALES_BY_ID_SQL = f"""
+SELECT * EXCLUDE (topic, msg_partition, msg_offset, msg_time, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_time DESC, topic DESC,
+                                 msg_partition DESC, msg_offset DESC) AS rn
+  FROM ({_typed_sql(meta=True)}) WHERE id IS NOT NULL)
+WHERE rn = 1"""
+FLATTEN_MONGO_DOCUMENTS_SQL = f"""
+WITH d AS (
+  SELECT CASE WHEN json_valid(p) THEN p END AS doc
+  FROM (SELECT json_extract_string(j, '$.payload') AS p FROM {_SQL_SAFE} WHERE topic = '{MONGO_DOCUMENTS}')
+)
+SELECT json_extract_string(doc, '$._id."$oid"') AS oid,
+       {", ".join(
+           f"json_extract_string(doc, '$.{n}') AS {n}" if _SQL_TYPES.get(n, "VARCHAR") == "VARCHAR"
+           or n in ("payment_status", "shipping_status")
+           else f"TRY_CAST(json_extract_string(doc, '$.{n}') AS {_SQL_TYPES[n]}) AS {n}"
+           for n in SALES_FIELDS)}
+FROM d WHERE coalesce(json_type(doc) = 'OBJECT', false)"""

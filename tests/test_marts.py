@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from martlake.operators import customers, facts, finance, ledger, performance
 from martlake.plans import marts
+from tests.conftest import data_dir
 from tests.oracle import check_against_sql
 
 CASES = {
@@ -28,8 +31,10 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_mart_matches_reference_sql(spark, mid_root, name):
-    df = getattr(marts, name)(spark, mid_root)
-    n = check_against_sql(df, mid_root, CASES[name])
+def test_mart_matches_reference_sql(spark, name, folder):
+    root = os.path.join(data_dir(), folder)
+    df = getattr(marts, name)(spark, root)
+    n = check_against_sql(df, root, CASES[name])
     assert n > 0
