@@ -53,3 +53,40 @@ def land_dimension(messages: DataFrame, table: str, snapshot: DataFrame | None =
     names = [f.name for f in DIMENSIONS[table].fields]
     updates = conform_dimension(messages, table, keep_meta=True)
     return refresh_snapshot(snapshot, updates, names)
+
+
+# Reference SQL (DuckDB dialect): each dimension refreshed from its topic.
+def _dimension_sql(table: str) -> str:
+    from pyspark.sql import types as T
+
+    cols = []
+    for f in DIMENSIONS[table].fields:
+        leaf = f"json_extract_string(msg_value, '$.payload.\"{f.name}\"')"
+        if isinstance(f.dataType, T.TimestampType):
+            cols.append(f"try_strptime({leaf}, '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS {f.name}")
+        elif isinstance(f.dataType, T.DateType):
+            cols.append(f"CAST(try_strptime({leaf}, '%Y-%m-%d') AS DATE) AS {f.name}")
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(f"{leaf} AS {f.name}")
+        else:
+            sql_type = {"LongType": "BIGINT", "IntegerType": "INTEGER", "BooleanType": "BOOLEAN"}[
+                type(f.dataType).__name__
+            ]
+            cols.append(f"TRY_CAST({leaf} AS {sql_type}) AS {f.name}")
+    names = ", ".join(f.name for f in DIMENSIONS[table].fields)
+    latest = f"""
+SELECT {names} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_time DESC, msg_offset DESC) AS rn
+  FROM (SELECT {", ".join(cols)}, msg_time, msg_offset FROM feed_messages WHERE topic = '{topic_of(table)}')
+  WHERE id IS NOT NULL)
+WHERE rn = 1"""
+    if table in CODE_TABLES:
+        return latest
+    return f"""
+WITH latest AS ({latest})
+SELECT {names} FROM {table} WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT * FROM latest"""
+
+
+LAND_SQL = {table: _dimension_sql(table) for table in DIMENSIONS}

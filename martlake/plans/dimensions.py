@@ -139,3 +139,10 @@ def load_seed_csv(
             report.append((table, "failed", None))
     # The report has one row per manifest entry, built on the driver.
     return spark.createDataFrame(report, "table_name string, status string, row_count bigint")
+
+
+# Reference SQL (DuckDB dialect) of the dimension jobs.
+PREVIEW_CUSTOMERS_SQL = "SELECT * FROM customers ORDER BY id LIMIT 20"
+PUBLISH_DIMENSIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM ({dimensions.LAND_SQL[t]})" for t in DIMENSION_ORDER
+)

@@ -156,3 +156,29 @@ def upsert_landed_sales(spark: SparkSession, root: str) -> DataFrame:
     landing = f"{work}/landed_sales"
     read_table(spark, root, "landed_sales").write.parquet(landing)
     return upsert_landing(spark, landing, messages(spark, root))
+
+
+# Reference SQL (DuckDB dialect) of the jobs above that write and read back.
+WRITE_KEYED_SALES_FEED_SQL = f"SELECT id AS key_id, * FROM ({feeds.MERGE_SALES_FEEDS_SQL})"
+MONGO_DOCUMENTS_TO_JSON_FEED_SQL = feeds.FLATTEN_MONGO_DOCUMENTS_SQL
+UPSERT_LANDED_SALES_SQL = f"""
+WITH fed AS ({feeds._typed_sql(meta=True)}),
+candidates AS (
+  SELECT *, 0 AS from_feed, CAST(NULL AS TIMESTAMPTZ) AS t, CAST(NULL AS BIGINT) AS o FROM landed_sales
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (topic, msg_partition, msg_offset, msg_time), 1 AS from_feed, msg_time AS t, msg_offset AS o FROM fed
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY coalesce(modified_at, created_at) DESC NULLS LAST,
+                                 from_feed DESC, t DESC NULLS LAST, o DESC NULLS LAST) AS rn
+  FROM candidates WHERE id IS NOT NULL
+)
+SELECT id, product_id, customer_id, branch_id, quantity, payment_method, order_date, order_status,
+       payment_status, shipping_status, is_online_transaction, delivery_fee, is_free_delivery_fee,
+       created_at, modified_at
+FROM ranked WHERE rn = 1
+UNION ALL
+SELECT id, product_id, customer_id, branch_id, quantity, payment_method, order_date, order_status,
+       payment_status, shipping_status, is_online_transaction, delivery_fee, is_free_delivery_fee,
+       created_at, modified_at
+FROM candidates WHERE id IS NULL"""

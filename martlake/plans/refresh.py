@@ -176,3 +176,48 @@ def publish_fact_sales(spark: SparkSession, root: str, store=None) -> DataFrame:
         [(int(p), str(n), str(t)) for p, n, t in columns], "position int, column_name string, serving_type string"
     )
 
+
+
+# Reference SQL (DuckDB dialect): row counts of the sixteen tables, each from
+# its own statement over the landing (or over the landing plus the fed sales).
+def _counts_sql(sales_source: str | None = None) -> str:
+    from martlake.operators import customers as Cs
+    from martlake.operators import facts as Fs
+    from martlake.operators import finance as Fi
+    from martlake.operators import ledger as Ls
+    from martlake.operators import performance as Ps
+
+    statements = {
+        "fact_sales": Fs.FACT_SALES_SQL,
+        "fact_employee": Fs.FACT_EMPLOYEE_SQL,
+        "sum_transactions": Ls.SUM_TRANSACTIONS_SQL,
+        "product_performance": Ps.PRODUCT_PERFORMANCE_SQL,
+        "branch_performance": Ps.BRANCH_PERFORMANCE_SQL,
+        "monthly_branch_performance": Ps.MONTHLY_BRANCH_PERFORMANCE_SQL,
+        "customers_retention": Cs.CUSTOMERS_RETENTION_SQL,
+        "rfm_segmented": Cs.RFM_SEGMENTED_SQL,
+        "finance_performance": Fi.FINANCE_PERFORMANCE_SQL,
+        "daily_finance_performance": Fi.DAILY_FINANCE_PERFORMANCE_SQL,
+        "weekly_finance_performance": Fi.WEEKLY_FINANCE_PERFORMANCE_SQL,
+        "monthly_finance_performance": Fi.MONTHLY_FINANCE_PERFORMANCE_SQL,
+        "branch_finance_performance": Fi.BRANCH_FINANCE_PERFORMANCE_SQL,
+        "branch_daily_finance_performance": Fi.BRANCH_DAILY_FINANCE_PERFORMANCE_SQL,
+        "branch_weekly_finance_performance": Fi.BRANCH_WEEKLY_FINANCE_PERFORMANCE_SQL,
+        "branch_monthly_finance_performance": Fi.BRANCH_MONTHLY_FINANCE_PERFORMANCE_SQL,
+    }
+    parts = []
+    for name, sql in statements.items():
+        if sales_source:
+            sql = sql.replace("FROM landed_sales s", f"FROM ({sales_source}) s")
+        parts.append(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _enlarged_landing() -> str:
+    from martlake.operators.feeds import TYPE_SALES_SQL
+
+    return f"SELECT * FROM landed_sales UNION ALL BY NAME SELECT * FROM ({TYPE_SALES_SQL})"
+
+
+REFRESH_MARTS_SQL = _counts_sql()
+INCREMENTAL_DAILY_REFRESH_SQL = _counts_sql(_enlarged_landing())

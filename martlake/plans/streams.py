@@ -64,3 +64,23 @@ def streaming_fact_sales(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/fact", f"{work}/checkpoint", ONCE,
     )
     return spark.read.schema(FACT_SALES).parquet(f"{work}/fact")
+
+
+# Reference SQL (DuckDB dialect): what each stream has written once every
+# available message is processed.
+def _fact_over_typed_feed() -> str:
+    from martlake.operators.facts import FACT_CTE
+
+    cte = FACT_CTE.replace("FROM landed_sales s", f"FROM ({feeds.TYPE_SALES_SQL}) s")
+    return f"WITH {cte}\nSELECT * EXCLUDE (profit) FROM fact"
+
+
+INGEST_SALES_STREAM_SQL = feeds.TYPE_SALES_SQL
+LAND_SALES_STREAM_SQL = feeds.TYPE_SALES_SQL
+EXPORT_SALES_CSV_STREAM_SQL = feeds.TYPE_SALES_SQL
+FAN_OUT_SALES_STREAM_SQL = (
+    f"SELECT 'parquet' AS sink, * FROM ({feeds.TYPE_SALES_SQL})\nUNION ALL\n"
+    f"SELECT 'csv' AS sink, * FROM ({feeds.TYPE_SALES_SQL})"
+)
+LAND_PARTITIONED_SALES_STREAM_SQL = feeds.TAG_AND_BUCKET_SALES_SQL
+STREAMING_FACT_SALES_SQL = _fact_over_typed_feed()
