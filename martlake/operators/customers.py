@@ -49,8 +49,8 @@ def rfm_segmented(fact: DataFrame, customers: DataFrame, policy: Policy = DEFAUL
     customer id before the customer table is joined, so the walk-in customer
     never concentrates raw rows in one task.  Unknown customers then merge
     into one group with a NULL id and name.  The thresholds are the ceilings
-    of the mean frequency and mean monetary value over groups, computed as
-    scalar subqueries.
+    of the mean frequency and mean monetary value over groups, computed in
+    one scalar subquery.
     """
     as_of = F.lit(policy.as_of)
     since = policy.as_of - dt.timedelta(days=policy.lookback_days)
@@ -71,8 +71,12 @@ def rfm_segmented(fact: DataFrame, customers: DataFrame, policy: Policy = DEFAUL
         )
         .withColumn("recency", F.datediff(as_of, F.col("last_order")))
     )
-    f_cut = groups.select(F.ceil(F.avg("frequency"))).scalar()
-    m_cut = groups.select(F.ceil(F.avg("monetary"))).scalar()
+    # Both thresholds come from one scalar subquery, evaluated once.
+    cuts = groups.select(
+        F.struct(F.ceil(F.avg("frequency")).alias("f"), F.ceil(F.avg("monetary")).alias("m"))
+    ).scalar()
+    groups = groups.withColumn("_cuts", cuts)
+    f_cut, m_cut = F.col("_cuts.f"), F.col("_cuts.m")
     r, f, m = F.col("recency"), F.col("frequency"), F.col("monetary")
     segment = (
         F.when((r <= 30) & (f >= f_cut) & (m >= m_cut), SEGMENTS[0])

@@ -10,6 +10,7 @@ as it was.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,24 +108,38 @@ def fill_values_for(df: DataFrame, sort_key) -> dict:
 
 
 def publish_all(
-    spark: SparkSession, tables: dict[str, DataFrame], store, staging_root: str
+    spark: SparkSession, tables: dict[str, DataFrame], store, staging_root: str, parallel: int = 4
 ) -> DataFrame:
-    """Publish every table (overwrite, NULL keys filled) and return ``table_name, row_count``."""
-    counts, failures = [], []
-    for name, df in tables.items():
-        key = SORT_KEYS[name]
-        try:
-            publish_table(
-                spark, df, store, name, key, mode="overwrite",
-                fill_values=fill_values_for(df, key), staging_root=staging_root,
-            )
-            counts.append((name, store.read(spark, name).count()))
-        except Exception as exc:
-            failures.append((name, exc))
+    """Publish every table (overwrite, NULL keys filled) and return ``table_name, row_count``.
+
+    Tables are published by up to ``parallel`` concurrent Spark jobs, so the
+    small reports share the cluster instead of queueing behind each other.
+    A table that fails keeps its previous serving table; the job then fails
+    after the others are published.
+    """
+
+    def publish(name: str) -> tuple[str, int]:
+        df, key = tables[name], SORT_KEYS[name]
+        publish_table(
+            spark, df, store, name, key, mode="overwrite",
+            fill_values=fill_values_for(df, key), staging_root=staging_root,
+        )
+        return name, store.read(spark, name).count()
+
+    counts, failures = {}, []
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {pool.submit(publish, name): name for name in tables}
+        for future, name in futures.items():
+            try:
+                counts[name] = future.result()[1]
+            except Exception as exc:
+                failures.append((name, exc))
     if failures:
         raise RuntimeError(f"tables not refreshed: {[n for n, _ in failures]}") from failures[0][1]
     # One row per table, built on the driver from the published counts.
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return spark.createDataFrame(
+        [(name, counts[name]) for name in tables], "table_name string, row_count bigint"
+    )
 
 
 def refresh_marts(
