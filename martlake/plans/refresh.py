@@ -1,8 +1,8 @@
 """The daily refresh: recompute the fact, the ledger and every report, and publish them.
 
-The fact and the ledger are computed once and written as Parquet snapshots;
-every report reads those snapshots, so all reports of one run agree and no
-report re-reads the landing.  The eight finance reports share one small
+The fact is computed once and written as a Parquet snapshot; the ledger and
+every report derive from that snapshot, so all reports of one run agree and
+no report re-reads the landing.  The eight finance reports share one small
 aggregate of the fact and the ledger per (branch_id, day).  Each table is
 published with its sort key; a table that fails leaves its serving table
 as it was.
@@ -72,25 +72,30 @@ class RefreshInputs:
 def derive_tables(
     spark: SparkSession, inputs: RefreshInputs, snapshot_root: str, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
-    """Materialise the fact and the ledger once and define all sixteen tables on them."""
-    fact_path, ledger_path = f"{snapshot_root}/fact_sales", f"{snapshot_root}/sum_transactions"
+    """Materialise the fact once and define all sixteen tables on it.
+
+    The fact snapshot (with the product's margin kept beside it for the
+    finance reports) is the only large write besides publishing.  The ledger
+    is a per-row projection of that snapshot plus calendar rows, all
+    deterministic, so every report that reads it sees the same rows without
+    writing it twice.
+    """
+    fact_path = f"{snapshot_root}/fact_sales"
     facts.fact_sales(
         inputs.sales, inputs.product, inputs.promotions, extra_product_columns=("profit",)
     ).write.mode("errorifexists").parquet(fact_path)
     fact_with_profit = spark.read.parquet(fact_path)
     fact = fact_with_profit.select(*FACT_SALES.names)
-    ledger.sum_transactions(fact, inputs.employee, inputs.branch, policy).write.mode(
-        "errorifexists"
-    ).parquet(ledger_path)
-    entries = spark.read.parquet(ledger_path)
+    entries = ledger.ledger_entries(fact, inputs.employee, inputs.branch, policy)
 
-    # The per (branch_id, day) cells are tiny; checkpointing them cuts their
-    # lineage, so the eight finance reports reuse one computation.
+    # The per (branch_id, day) cells are tiny; checkpointing them to the
+    # shared folder cuts their lineage, so the eight finance reports reuse
+    # one computation.
     cells = finance.finance_cells(fact_with_profit, entries).checkpoint(eager=True)
     tables = {
         "fact_sales": fact,
         "fact_employee": facts.fact_employee(inputs.employee),
-        "sum_transactions": entries,
+        "sum_transactions": ledger.to_published(entries),
         "product_performance": performance.product_performance(fact),
         "branch_performance": performance.branch_performance(fact, inputs.branch),
         "monthly_branch_performance": performance.monthly_branch_performance(fact, inputs.branch),
