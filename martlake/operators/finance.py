@@ -143,9 +143,9 @@ REPORTS = {
 }
 
 
-# Reference SQL (DuckDB dialect), written as the reports were first specified:
-# one aggregate per measure, left-joined on the group key.  The DataFrame plan
-# above fuses them; the tests check that both agree.
+# Reference SQL (DuckDB dialect), written as one aggregate per measure,
+# left-joined on the group key.  The DataFrame plan above fuses them; the
+# tests check that both agree.
 _PERIOD_SQL = {
     "date": "CAST(timezone('UTC', {ts}) AS DATE)",
     "week": "CAST(timezone('UTC', {ts}) AS DATE) - CAST(dayofweek(CAST(timezone('UTC', {ts}) AS DATE)) AS INTEGER)",

@@ -76,7 +76,7 @@ def sales_legs(fact: DataFrame) -> DataFrame:
     )
 
 
-def _month_starts(year: int) -> Column:
+def _months() -> Column:
     return F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_month")
 
 
@@ -84,7 +84,7 @@ def salary_legs(employee: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     """One salary row per active employee on the first of each month of the salary year."""
     return (
         employee.filter(F.col("active") == F.lit(True))
-        .select("id", "branch_id", "name", "salary", _month_starts(policy.salary_year))
+        .select("id", "branch_id", "name", "salary", _months())
         .select(
             F.lit(OUTCOME).alias("type"),
             F.lit("0").alias("sales_id"),
@@ -161,6 +161,35 @@ def to_published(entries: DataFrame) -> DataFrame:
     return entries.withColumn("amount", F.col("amount").cast("double")).select(*LEDGER_COLUMNS)
 
 
+def branch_monthly_statement(entries: DataFrame, branch: DataFrame) -> DataFrame:
+    """Monthly income statement per branch: income, expenses, their difference and entry count.
+
+    Sums run over the exact ledger amounts per (branch_id, month) with partial
+    aggregation before the shuffle; the branch name is attached to the small
+    result.  Months with only fixed costs appear too.  Rows without a date or
+    branch form their own groups.
+    """
+    from martlake.functions.periods import month_of
+
+    totals = entries.groupBy("branch_id", month_of(F.col("date")).alias("month")).agg(
+        F.sum(F.when(F.col("type") == INCOME, F.col("amount").cast(EXACT))).alias("income"),
+        F.sum(F.when(F.col("type") == OUTCOME, F.col("amount").cast(EXACT))).alias("outcome"),
+        F.count(F.lit(1)).alias("entries"),
+    )
+    names = branch.select(F.col("id").alias("branch_id"), F.col("name").alias("branch_name"))
+    return totals.join(names, "branch_id", "left").select(
+        "branch_id",
+        "branch_name",
+        "month",
+        F.col("income").cast("double").alias("income"),
+        F.col("outcome").cast("double").alias("outcome"),
+        (F.coalesce(F.col("income"), F.lit(0)) - F.coalesce(F.col("outcome"), F.lit(0)))
+        .cast("double")
+        .alias("net"),
+        "entries",
+    )
+
+
 # Reference SQL (DuckDB dialect): the nine ledger legs as a plain UNION ALL.
 LEDGER_CTE = """
 ledger AS (
@@ -205,3 +234,23 @@ def _sum_transactions_sql() -> str:
 
 
 SUM_TRANSACTIONS_SQL = _sum_transactions_sql()
+
+
+def _statement_sql() -> str:
+    from martlake.operators.facts import FACT_CTE
+
+    return f"""WITH {FACT_CTE},
+{LEDGER_CTE}
+SELECT l.branch_id, b.name AS branch_name,
+       CAST(date_trunc('month', CAST(timezone('UTC', l.date) AS DATE)) AS DATE) AS month,
+       sum(CASE WHEN l.type = 'income' THEN l.amount END) AS income,
+       sum(CASE WHEN l.type = 'outcome' THEN l.amount END) AS outcome,
+       coalesce(sum(CASE WHEN l.type = 'income' THEN l.amount END), 0)
+         - coalesce(sum(CASE WHEN l.type = 'outcome' THEN l.amount END), 0) AS net,
+       count(*) AS entries
+FROM ledger l LEFT JOIN branch b ON l.branch_id = b.id
+GROUP BY 1, 2, 3
+"""
+
+
+BRANCH_MONTHLY_STATEMENT_SQL = _statement_sql()

@@ -42,6 +42,13 @@ def sum_transactions(spark: SparkSession, root: str, policy: Policy = DEFAULT_PO
     )
 
 
+def branch_monthly_statement(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Monthly income statement per branch from the ledger."""
+    branch = read_table(spark, root, "branch")
+    entries = ledger.ledger_entries(_fact(spark, root), read_table(spark, root, "employee"), branch, policy)
+    return ledger.branch_monthly_statement(entries, branch)
+
+
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
     """Units sold per product."""
     return performance.product_performance(_fact(spark, root))

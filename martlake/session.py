@@ -65,8 +65,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def local_path(path: str) -> str | None:
     """The local file-system path of ``path``, or None for a remote file system."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
     if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
+        return path[len("file:"):]
     if "://" in path:
         return None
     return os.path.abspath(path)

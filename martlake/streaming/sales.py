@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
 
 from martlake.operators import facts, feeds
@@ -228,9 +229,7 @@ def read_partitioned_sales(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schema).parquet(target).select(*[f.name for f in schema.fields])
 
 
-def feeds_tagged_schema():
-    from pyspark.sql import types as T
-
+def feeds_tagged_schema() -> T.StructType:
     return T.StructType(
         LANDING.fields + [T.StructField(n, T.StringType(), True) for n in ["source", *PARTITIONS]]
     )

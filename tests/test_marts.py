@@ -28,6 +28,7 @@ CASES = {
     "branch_daily_finance_performance": finance.BRANCH_DAILY_FINANCE_PERFORMANCE_SQL,
     "branch_weekly_finance_performance": finance.BRANCH_WEEKLY_FINANCE_PERFORMANCE_SQL,
     "branch_monthly_finance_performance": finance.BRANCH_MONTHLY_FINANCE_PERFORMANCE_SQL,
+    "branch_monthly_statement": ledger.BRANCH_MONTHLY_STATEMENT_SQL,
 }
 
 
