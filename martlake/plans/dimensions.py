@@ -105,7 +105,7 @@ def publish_dimensions(spark: SparkSession, root: str, store=None, landing_root:
 
 def preview_customers(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` customers by id, all columns (a per-partition top-k, then a merge)."""
-    return read_table(spark, root, "customers").orderBy("id").limit(n)
+    return files.preview(read_table(spark, root, "customers"), n, ["id"])
 
 
 SEED_CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}

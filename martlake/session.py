@@ -37,6 +37,12 @@ def build_session(master: str | None = None, app_name: str = "martlake", **conf:
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Read and write every time as a UTC instant, whatever zone the session had."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 

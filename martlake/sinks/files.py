@@ -21,6 +21,11 @@ def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (any ``n`` rows without it): a per-partition top-k, then a merge."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def read_folder(spark: SparkSession, path: str, schema=None, fmt: str = "parquet", **options) -> DataFrame:
     """Read a table folder together with its committed batch sub-folders."""
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true")

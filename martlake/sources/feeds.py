@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.schemas import FEED_MESSAGES
+from martlake.session import pin_utc
 from martlake.sources.tables import conform
 
 
@@ -71,6 +72,7 @@ def _kafka_reader(reader, feed: KafkaFeed):
 
 def read_feed_snapshot(spark: SparkSession, feed: KafkaFeed | FileFeed) -> DataFrame:
     """Bounded read: every message from the earliest offset to the current end."""
+    pin_utc(spark)
     if isinstance(feed, KafkaFeed):
         return _from_kafka(_kafka_reader(spark.read, feed).option("endingOffsets", "latest").load())
     reader = spark.read.format(feed.format).option("pathGlobFilter", feed.glob)
@@ -79,6 +81,7 @@ def read_feed_snapshot(spark: SparkSession, feed: KafkaFeed | FileFeed) -> DataF
 
 def read_feed_stream(spark: SparkSession, feed: KafkaFeed | FileFeed, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read from the earliest offset; new files or records arrive as micro-batches."""
+    pin_utc(spark)
     if isinstance(feed, KafkaFeed):
         return _from_kafka(_kafka_reader(spark.readStream, feed).load())
     reader = spark.readStream.format(feed.format).schema(FEED_MESSAGES).option("pathGlobFilter", feed.glob)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.schemas import TABLES
+from martlake.session import pin_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,6 +33,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     A table may be one file or a folder whose appended batches sit in
     sub-folders; both are read whole.
     """
+    pin_utc(spark)
     schema = schema or TABLES[name]
     reader = spark.read.option("recursiveFileLookup", "true")
     return conform(reader.parquet(table_path(root, name)), schema)

@@ -134,3 +134,17 @@ def test_document_feed_round_trip(spark, mid_root, scratch):
     back = feed_sinks.read_records(spark, f"{scratch}/docs").select(
         F.from_json("value", DOCUMENT_SALES).alias("v")).select("v.*")
     assert bag(back) == bag(docs) and docs.count() > 0
+
+
+def test_daily_cycle_rerun_changes_nothing(spark, small_root, scratch):
+    from martlake.plans.refresh import incremental_daily_refresh
+
+    landing, ckpt = f"{scratch}/landed_sales", f"{scratch}/ckpt"
+    read_table(spark, small_root, "landed_sales").write.parquet(landing)
+    first = bag(incremental_daily_refresh(spark, small_root, landing, ckpt))
+    rows_after_first = files.read_folder(spark, landing, LANDING).count()
+    second = bag(incremental_daily_refresh(spark, small_root, landing, ckpt))
+    assert first == second
+    assert files.read_folder(spark, landing, LANDING).count() == rows_after_first
+    fed = feeds.typed_sales(read_feed_snapshot(spark, feed_of_root(small_root))).count()
+    assert rows_after_first == read_table(spark, small_root, "landed_sales").count() + fed
