@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from martlake.schemas import FEED_MESSAGES
 from martlake.session import pin_utc
-from martlake.sources.tables import conform
 
 
 @dataclass(frozen=True)
@@ -75,8 +74,7 @@ def read_feed_snapshot(spark: SparkSession, feed: KafkaFeed | FileFeed) -> DataF
     pin_utc(spark)
     if isinstance(feed, KafkaFeed):
         return _from_kafka(_kafka_reader(spark.read, feed).option("endingOffsets", "latest").load())
-    reader = spark.read.format(feed.format).option("pathGlobFilter", feed.glob)
-    return conform(reader.load(feed.folder), FEED_MESSAGES)
+    return spark.read.format(feed.format).schema(FEED_MESSAGES).option("pathGlobFilter", feed.glob).load(feed.folder)
 
 
 def read_feed_stream(spark: SparkSession, feed: KafkaFeed | FileFeed, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,7 +85,7 @@ def read_feed_stream(spark: SparkSession, feed: KafkaFeed | FileFeed, max_files_
     reader = spark.readStream.format(feed.format).schema(FEED_MESSAGES).option("pathGlobFilter", feed.glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.load(feed.folder), FEED_MESSAGES)
+    return reader.load(feed.folder)
 
 
 def feed_of_root(root: str) -> FileFeed:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.schemas import TABLES
@@ -14,26 +13,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project ``df`` onto a declared schema: declared order and types, absent columns NULL."""
-    present = set(df.columns)
-    return df.select(
-        [
-            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan a landed table and give it its declared schema.
+    """Scan a landed table with its declared schema.
 
-    The Parquet footer supplies the physical schema, so filters and column
-    pruning still reach the scan; the projection only fixes order and types.
-    A table may be one file or a folder whose appended batches sit in
-    sub-folders; both are read whole.
+    Giving the reader the schema fixes column order and types and spares
+    reading file footers to plan the query; filters and column pruning still
+    reach the scan.  A table may be one file or a folder whose appended
+    batches sit in sub-folders; both are read whole.
     """
     pin_utc(spark)
     schema = schema or TABLES[name]
-    reader = spark.read.option("recursiveFileLookup", "true")
-    return conform(reader.parquet(table_path(root, name)), schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table_path(root, name))
