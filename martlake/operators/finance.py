@@ -1,8 +1,9 @@
 """Finance reports: one computation at four time grains, with or without the branch.
 
 Fact rows (units, gross merchandise value, gross profit) and ledger rows
-(expenses, revenue) are projected onto shared measure columns, unioned and
-aggregated once per (branch_id, day) into a small table of cells.  Every
+(expenses, revenue) are projected onto shared measure columns and
+aggregated once per (branch_id, day) into a small table of cells; the
+ledger rows a sale books are derived in the same scan of the fact.  Every
 report then re-aggregates those cells: sums compose across grains, so the
 large inputs are scanned and shuffled once, and the partial aggregation
 before the shuffle absorbs skewed branches and days.  Money is summed as
@@ -20,42 +21,62 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.functions.money import EXACT
+from martlake.functions.money import EXACT, discount_amount
 from martlake.functions.periods import GRAINS
-
-def _null_exact() -> Column:
-    return F.lit(None).cast(EXACT)
+from martlake.operators import ledger as L
+
+def _measures(
+    unit_sold: Column | None = None, gmv: Column | None = None, gross_x100: Column | None = None,
+    outcome: Column | None = None, revenue: Column | None = None, has_fact: int = 0,
+) -> Column:
+    def value(c: Column | None, dtype: str) -> Column:
+        return (c if c is not None else F.lit(None)).cast(dtype)
+
+    return F.struct(
+        value(unit_sold, "long").alias("unit_sold"),
+        value(gmv, "long").alias("gmv"),
+        value(gross_x100, "decimal(38,0)").alias("gross_x100"),
+        value(outcome, EXACT).alias("outcome"),
+        value(revenue, EXACT).alias("revenue"),
+        F.lit(has_fact).alias("has_fact"),
+    )
 
 
-def finance_cells(fact: DataFrame, ledger: DataFrame) -> DataFrame:
+def finance_cells(fact: DataFrame, fixed_costs: DataFrame) -> DataFrame:
     """Per (branch_id, day) sums of every finance measure, and whether a fact row is present.
 
-    ``fact`` needs ``profit`` beside the fact columns; ``ledger`` holds exact
-    decimal amounts.
+    ``fact`` needs ``profit`` beside the fact columns.  Each fact row yields,
+    in the same scan, its own measures and those of the ledger rows it books
+    (income, a free-delivery expense, a discount expense), by the same rules
+    as the ledger; ``fixed_costs`` holds the ledger rows that do not come
+    from sales (salaries, branch costs) with exact decimal amounts.
     """
-    facts = fact.select(
-        F.col("branch_id"),
-        F.to_date("order_date").alias("day"),
-        F.col("quantity").cast("long").alias("unit_sold"),
-        (F.col("quantity").cast("long") * F.col("price")).alias("gmv"),
-        (F.col("price") * F.col("profit") * F.col("quantity")).cast("decimal(38,0)").alias("gross_x100"),
-        _null_exact().alias("outcome"),
-        _null_exact().alias("revenue"),
-        F.lit(1).alias("has_fact"),
+    quantity, price = F.col("quantity").cast("long"), F.col("price")
+    rows = F.array(
+        _measures(
+            unit_sold=quantity,
+            gmv=quantity * price,
+            gross_x100=price * F.col("profit") * quantity,
+            has_fact=1,
+        ),
+        F.when(
+            L.books_income(),
+            _measures(revenue=F.when(F.col("id").isNotNull(), L.income_amount())),
+        ),
+        F.when(L.books_shipping_expense(), _measures(outcome=F.col("delivery_fee"))),
+        F.when(L.books_discount_expense(), _measures(outcome=discount_amount())),
     )
-    entries = ledger.select(
+    from_sales = (
+        fact.select(F.col("branch_id"), F.to_date("order_date").alias("day"), F.explode(rows).alias("m"))
+        .filter(F.col("m").isNotNull())
+        .select("branch_id", "day", "m.*")
+    )
+    from_costs = fixed_costs.select(
         F.col("branch_id"),
         F.to_date("date").alias("day"),
-        F.lit(None).cast("long").alias("unit_sold"),
-        F.lit(None).cast("long").alias("gmv"),
-        F.lit(None).cast("decimal(38,0)").alias("gross_x100"),
-        F.when(F.col("type") == "outcome", F.col("amount").cast(EXACT)).alias("outcome"),
-        F.when(
-            (F.col("type") == "income") & F.col("sales_id").isNotNull(), F.col("amount").cast(EXACT)
-        ).alias("revenue"),
-        F.lit(0).alias("has_fact"),
-    )
-    return _sum_measures(facts.unionByName(entries), ["branch_id", "day"])
+        F.col("amount").cast(EXACT).alias("_amount"),
+    ).select("branch_id", "day", _measures(outcome=F.col("_amount")).alias("m")).select("branch_id", "day", "m.*")
+    return _sum_measures(from_sales.unionByName(from_costs), ["branch_id", "day"])
 
 
 def _sum_measures(df: DataFrame, keys: list[str | Column]) -> DataFrame:

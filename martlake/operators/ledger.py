@@ -27,6 +27,27 @@ def _leg(kind: str, description: Column, amount: Column) -> Column:
     )
 
 
+def books_income() -> Column:
+    """A sale books income unless its channel flag is NULL."""
+    return F.col("is_online_transaction").isNotNull()
+
+
+def income_amount() -> Column:
+    """Net amount in store, price x quantity online."""
+    gross = F.col("price").cast("long") * F.col("quantity").cast("long")
+    return F.when(F.col("is_online_transaction"), gross).otherwise(F.col("amount")).cast(EXACT)
+
+
+def books_shipping_expense() -> Column:
+    """A free delivery books its fee as an expense."""
+    return F.col("is_free_delivery_fee") == F.lit(True)
+
+
+def books_discount_expense() -> Column:
+    """A promoted sale books its discount as an expense, in store and online."""
+    return F.col("disc").isNotNull()
+
+
 def sales_legs(fact: DataFrame) -> DataFrame:
     """Income, shipping and discount rows of each fact row, in one scan.
 
@@ -34,25 +55,21 @@ def sales_legs(fact: DataFrame) -> DataFrame:
     channel flag books no income.  A free delivery books its fee; a promotion
     books price x quantity x disc / 100, unrounded.
     """
-    gross = F.col("price").cast("long") * F.col("quantity").cast("long")
     legs = F.array(
         F.when(
-            F.col("is_online_transaction").isNotNull(),
+            books_income(),
             _leg(
                 INCOME,
                 F.concat(
                     F.lit(P.SALES_INCOME_TEXT[0]), F.col("product_name"),
                     F.lit(P.SALES_INCOME_TEXT[1]), F.col("quantity").cast("string"),
                 ),
-                F.when(F.col("is_online_transaction"), gross).otherwise(F.col("amount")),
+                income_amount(),
             ),
         ),
+        F.when(books_shipping_expense(), _leg(OUTCOME, F.lit(P.SHIPPING_TEXT), F.col("delivery_fee"))),
         F.when(
-            F.col("is_free_delivery_fee"),
-            _leg(OUTCOME, F.lit(P.SHIPPING_TEXT), F.col("delivery_fee")),
-        ),
-        F.when(
-            F.col("disc").isNotNull(),
+            books_discount_expense(),
             _leg(OUTCOME, F.concat(F.lit(P.DISCOUNT_TEXT), F.col("disc_name")), discount_amount()),
         ),
     )
@@ -76,6 +93,11 @@ def sales_legs(fact: DataFrame) -> DataFrame:
     )
 
 
+def fixed_cost_legs(employee: DataFrame, branch: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Salaries and fixed branch costs: the ledger rows that do not come from sales."""
+    return salary_legs(employee, policy).unionByName(branch_cost_legs(branch, policy))
+
+
 def _months() -> Column:
     return F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_month")
 
@@ -143,11 +165,7 @@ def ledger_entries(
     fact: DataFrame, employee: DataFrame, branch: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The whole ledger with exact decimal amounts (bag union of all legs)."""
-    return (
-        sales_legs(fact)
-        .unionByName(salary_legs(employee, policy))
-        .unionByName(branch_cost_legs(branch, policy))
-    )
+    return sales_legs(fact).unionByName(fixed_cost_legs(employee, branch, policy))
 
 
 def sum_transactions(

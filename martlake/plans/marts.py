@@ -77,9 +77,9 @@ def rfm_segmented(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLIC
 def _finance(spark: SparkSession, root: str, report: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     fact = _fact(spark, root, with_profit=True)
     branch = read_table(spark, root, "branch")
-    entries = ledger.ledger_entries(fact, read_table(spark, root, "employee"), branch, policy)
+    fixed = ledger.fixed_cost_legs(read_table(spark, root, "employee"), branch, policy)
     grain, by_branch = finance.REPORTS[report]
-    return finance.finance_report(finance.finance_cells(fact, entries), branch, grain, by_branch)
+    return finance.finance_report(finance.finance_cells(fact, fixed), branch, grain, by_branch)
 
 
 def finance_performance(spark: SparkSession, root: str) -> DataFrame:

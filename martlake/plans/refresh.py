@@ -91,7 +91,8 @@ def derive_tables(
     # The per (branch_id, day) cells are tiny; checkpointing them to the
     # shared folder cuts their lineage, so the eight finance reports reuse
     # one computation.
-    cells = finance.finance_cells(fact_with_profit, entries).checkpoint(eager=True)
+    fixed = ledger.fixed_cost_legs(inputs.employee, inputs.branch, policy)
+    cells = finance.finance_cells(fact_with_profit, fixed).checkpoint(eager=True)
     tables = {
         "fact_sales": fact,
         "fact_employee": facts.fact_employee(inputs.employee),

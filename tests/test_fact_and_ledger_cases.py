@@ -61,8 +61,8 @@ def test_two_promotions_on_one_date_duplicate_the_sale(spark):
 def _cells(spark, sales, branch=None, employees=None):
     fact = facts.fact_sales(sales, B.product(spark), B.promotions(spark), extra_product_columns=("profit",))
     branch = branch if branch is not None else B.branch(spark).limit(0)
-    entries = ledger.ledger_entries(fact, employees if employees is not None else B.employee(spark), branch)
-    return finance.finance_cells(fact, entries), branch
+    fixed = ledger.fixed_cost_legs(employees if employees is not None else B.employee(spark), branch)
+    return finance.finance_cells(fact, fixed), branch
 
 
 def test_null_channel_and_null_id_stay_out_of_revenue(spark):
@@ -96,7 +96,7 @@ def test_namesake_and_unknown_branches(spark):
     sales = B.sales(spark, [dict(branch_id=1), dict(branch_id=2), dict(branch_id=3)])
     fact = facts.fact_sales(sales, B.product(spark), B.promotions(spark), extra_product_columns=("profit",))
     assert performance.branch_performance(fact, branch).count() == 3
-    cells = finance.finance_cells(fact, ledger.ledger_entries(fact, B.employee(spark), branch))
+    cells = finance.finance_cells(fact, ledger.fixed_cost_legs(B.employee(spark), branch))
     by_name = {r.name: r for r in finance.finance_report(cells, branch, None, True).collect()}
     assert set(by_name) == {"Toko", None}
     assert by_name["Toko"].gmv == 1998
