@@ -199,6 +199,20 @@ def tag_and_bucket(typed: DataFrame, source: str = "retail_sales") -> DataFrame:
     )
 
 
+def arrival_lag(typed_with_meta: DataFrame) -> DataFrame:
+    """How late sales reach the broker: messages per topic and whole days from order to arrival.
+
+    The lag is the number of UTC calendar days between the order date and
+    the broker arrival time; messages without an order time form their own
+    group.  A partial count per topic and lag runs before the shuffle.
+    """
+    lag = F.datediff(F.to_date("msg_time"), F.to_date("order_date"))
+    return typed_with_meta.groupBy("topic", lag.alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("id").alias("sale_ids"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the broker dump ``feed_messages``, used
 # by the tests to check the DataFrame plans.  A message decodes when it is a
 # JSON object holding an object payload; leaves are read from their JSON text.
@@ -291,3 +305,9 @@ SELECT json_extract_string(doc, '$._id."$oid"') AS oid,
            else f"TRY_CAST(json_extract_string(doc, '$.{n}') AS {_SQL_TYPES[n]}) AS {n}"
            for n in SALES_FIELDS)}
 FROM d WHERE coalesce(json_type(doc) = 'OBJECT', false)"""
+
+ARRIVAL_LAG_SQL = f"""
+SELECT topic, datediff('day', CAST(timezone('UTC', order_date) AS DATE), CAST(timezone('UTC', msg_time) AS DATE)) AS lag_days,
+       count(*) AS messages, count(DISTINCT id) AS sale_ids
+FROM ({_typed_sql(meta=True)})
+GROUP BY 1, 2"""

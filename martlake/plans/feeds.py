@@ -66,6 +66,11 @@ def latest_sales_by_id(spark: SparkSession, root: str) -> DataFrame:
     return versions.latest_sales_by_id(feeds.typed_sales(messages(spark, root), keep_meta=True))
 
 
+def feed_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per sales topic and days from order to broker arrival."""
+    return feeds.arrival_lag(feeds.typed_sales(messages(spark, root), keep_meta=True))
+
+
 def flatten_mongo_documents(spark: SparkSession, root: str) -> DataFrame:
     return feeds.flatten_mongo_documents(messages(spark, root))
 

@@ -24,6 +24,7 @@ CASES = {
     "tag_and_bucket_sales": F.TAG_AND_BUCKET_SALES_SQL,
     "latest_sales_by_id": F.LATEST_SALES_BY_ID_SQL,
     "flatten_mongo_documents": F.FLATTEN_MONGO_DOCUMENTS_SQL,
+    "feed_arrival_lag": F.ARRIVAL_LAG_SQL,
 }
 
 
