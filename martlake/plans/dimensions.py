@@ -36,7 +36,10 @@ def refresh_dimension(
     return files.read_folder(spark, target, DIMENSIONS[table])
 
 
-def land_table(spark: SparkSession, root: str, table: str, target_root: str | None = None) -> DataFrame:
+def land_table(
+    spark: SparkSession, root: str, table: str, target_root: str | None = None,
+    messages: DataFrame | None = None,
+) -> DataFrame:
     """Refresh one dimension from the broker dump beside the landed tables.
 
     The landed snapshot of ``root`` is the starting point (code tables have
@@ -46,7 +49,7 @@ def land_table(spark: SparkSession, root: str, table: str, target_root: str | No
     snapshot = None
     if table not in dimensions.CODE_TABLES and fs.exists(spark, table_path(root, table)):
         snapshot = read_table(spark, root, table)
-    msgs = read_feed_snapshot(spark, feed_of_root(root))
+    msgs = messages if messages is not None else read_feed_snapshot(spark, feed_of_root(root))
     return refresh_dimension(spark, msgs, table, snapshot, f"{target_root}/{table}")
 
 
@@ -95,9 +98,13 @@ def publish_dimensions(spark: SparkSession, root: str, store=None, landing_root:
     work = new_work_dir(spark, "publish-dimensions")
     landing_root = landing_root or f"{work}/landing"
     store = store or ParquetServingStore(f"{work}/serving")
+    # The dimension topics are read from the broker once and checkpointed to
+    # the shared folder; each table then reads only its own topic from there.
+    topics = [dimensions.topic_of(t) for t in DIMENSION_ORDER]
+    msgs = read_feed_snapshot(spark, feed_of_root(root)).filter(F.col("topic").isin(*topics)).checkpoint()
     counts = []
     for table in DIMENSION_ORDER:
-        landed = land_table(spark, root, table, landing_root)
+        landed = land_table(spark, root, table, landing_root, msgs)
         publish_table(spark, landed, store, table, "id", mode="overwrite")
         counts.append(landed.groupBy().count().select(F.lit(table).alias("table_name"), F.col("count").alias("row_count")))
     return reduce(DataFrame.unionByName, counts)

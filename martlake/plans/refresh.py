@@ -114,7 +114,7 @@ def fill_values_for(df: DataFrame, sort_key) -> dict:
 
 
 def publish_all(
-    spark: SparkSession, tables: dict[str, DataFrame], store, staging_root: str, parallel: int = 4
+    spark: SparkSession, tables: dict[str, DataFrame], store, staging_root: str, parallel: int = 8
 ) -> DataFrame:
     """Publish every table (overwrite, NULL keys filled) and return ``table_name, row_count``.
 
