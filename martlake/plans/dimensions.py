@@ -8,6 +8,7 @@ Parquet table in one step.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,11 +103,17 @@ def publish_dimensions(spark: SparkSession, root: str, store=None, landing_root:
     # the shared folder; each table then reads only its own topic from there.
     topics = [dimensions.topic_of(t) for t in DIMENSION_ORDER]
     msgs = read_feed_snapshot(spark, feed_of_root(root)).filter(F.col("topic").isin(*topics)).checkpoint()
-    counts = []
-    for table in DIMENSION_ORDER:
+
+    def land_and_publish(table: str) -> DataFrame:
         landed = land_table(spark, root, table, landing_root, msgs)
         publish_table(spark, landed, store, table, "id", mode="overwrite")
-        counts.append(landed.groupBy().count().select(F.lit(table).alias("table_name"), F.col("count").alias("row_count")))
+        return landed.groupBy().count().select(
+            F.lit(table).alias("table_name"), F.col("count").alias("row_count")
+        )
+
+    # Each table is its own small Spark job; up to eight run at once.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = list(pool.map(land_and_publish, DIMENSION_ORDER))
     return reduce(DataFrame.unionByName, counts)
 
 
