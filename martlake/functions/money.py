@@ -32,13 +32,3 @@ def discount_amount(price: str = "price", quantity: str = "quantity", disc: str
         f"CAST(CAST({price} AS BIGINT) * CAST({quantity} AS BIGINT) * CAST({disc} AS BIGINT)"
         f" AS DECIMAL(38,0)) / 100"
     ).cast(EXACT)
-
-
-def exact(amount: Column) -> Column:
-    """A ledger amount (a double holding whole units or hundredths) as an exact decimal."""
-    return amount.cast(EXACT)
-
-
-def exact_sum(amount: Column) -> Column:
-    """Sum an exact amount and return a double; NULL when every value is NULL."""
-    return F.sum(amount).cast("double")

@@ -81,9 +81,11 @@ def derive_tables(
     writing it twice.
     """
     fact_path = f"{snapshot_root}/fact_sales"
-    facts.fact_sales(
-        inputs.sales, inputs.product, inputs.promotions, extra_product_columns=("profit",)
-    ).write.mode("errorifexists").parquet(fact_path)
+    files.write_snapshot(
+        facts.fact_sales(inputs.sales, inputs.product, inputs.promotions, extra_product_columns=("profit",)),
+        fact_path,
+        mode="errorifexists",
+    )
     fact_with_profit = spark.read.parquet(fact_path)
     fact = fact_with_profit.select(*FACT_SALES.names)
     entries = ledger.ledger_entries(fact, inputs.employee, inputs.branch, policy)
