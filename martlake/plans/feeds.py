@@ -187,3 +187,21 @@ SELECT id, product_id, customer_id, branch_id, quantity, payment_method, order_d
        payment_status, shipping_status, is_online_transaction, delivery_fee, is_free_delivery_fee,
        created_at, modified_at
 FROM candidates WHERE id IS NULL"""
+
+
+def _csv_lines_sql() -> str:
+    def field(name: str) -> str:
+        text = f"CAST({name} AS VARCHAR)"
+        return (
+            f"CASE WHEN {name} IS NULL THEN '' "
+            f"WHEN regexp_matches({text}, '[,\"\\r\\n]') THEN '\"' || replace({text}, '\"', '\"\"') || '\"' "
+            f"ELSE {text} END"
+        )
+
+    from martlake.schemas import SALES_FIELDS
+
+    joined = " || ',' || ".join(field(n) for n in SALES_FIELDS)
+    return f"SELECT {joined} AS line FROM ({feeds.MERGE_SALES_FEEDS_SQL})"
+
+
+EXPORT_FEED_JSON_AS_CSV_SQL = _csv_lines_sql()

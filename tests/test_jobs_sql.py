@@ -19,6 +19,7 @@ CASES = {
     "land_partitioned_sales_stream": (streams.land_partitioned_sales_stream, streams.LAND_PARTITIONED_SALES_STREAM_SQL),
     "streaming_fact_sales": (streams.streaming_fact_sales, streams.STREAMING_FACT_SALES_SQL),
     "write_keyed_sales_feed": (feeds.write_keyed_sales_feed, feeds.WRITE_KEYED_SALES_FEED_SQL),
+    "export_feed_json_as_csv": (feeds.export_feed_json_as_csv, feeds.EXPORT_FEED_JSON_AS_CSV_SQL),
     "mongo_documents_to_json_feed": (feeds.mongo_documents_to_json_feed, feeds.MONGO_DOCUMENTS_TO_JSON_FEED_SQL),
     "upsert_landed_sales": (feeds.upsert_landed_sales, feeds.UPSERT_LANDED_SALES_SQL),
     "preview_customers": (dimensions.preview_customers, dimensions.PREVIEW_CUSTOMERS_SQL),
