@@ -244,3 +244,20 @@ def _enlarged_landing() -> str:
 
 REFRESH_MARTS_SQL = _counts_sql()
 INCREMENTAL_DAILY_REFRESH_SQL = _counts_sql(_enlarged_landing())
+
+
+def _serving_columns_sql() -> str:
+    from martlake.operators.facts import FACT_SALES_SQL
+
+    mapped = """CASE column_type WHEN 'VARCHAR' THEN 'String' WHEN 'INTEGER' THEN 'Int32'
+        WHEN 'BIGINT' THEN 'Int64' WHEN 'DOUBLE' THEN 'Float64' WHEN 'FLOAT' THEN 'Float32'
+        WHEN 'BOOLEAN' THEN 'UInt8' WHEN 'DATE' THEN 'Date'
+        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'DateTime64(3)' ELSE 'String' END"""
+    return f"""
+WITH d AS (SELECT row_number() OVER () AS pos, column_name, {mapped} AS t FROM (DESCRIBE {FACT_SALES_SQL}))
+SELECT CAST(pos AS INTEGER) AS position, column_name,
+       CASE WHEN column_name = 'id' THEN t ELSE 'Nullable(' || t || ')' END AS serving_type
+FROM d"""
+
+
+PUBLISH_TABLE_SQL = _serving_columns_sql()

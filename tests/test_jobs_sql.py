@@ -24,6 +24,7 @@ CASES = {
     "upsert_landed_sales": (feeds.upsert_landed_sales, feeds.UPSERT_LANDED_SALES_SQL),
     "preview_customers": (dimensions.preview_customers, dimensions.PREVIEW_CUSTOMERS_SQL),
     "publish_dimensions": (dimensions.publish_dimensions, dimensions.PUBLISH_DIMENSIONS_SQL),
+    "publish_table": (refresh.publish_fact_sales, refresh.PUBLISH_TABLE_SQL),
     "refresh_marts": (refresh.refresh_marts, refresh.REFRESH_MARTS_SQL),
     "incremental_daily_refresh": (refresh.incremental_daily_refresh, refresh.INCREMENTAL_DAILY_REFRESH_SQL),
     **{f"land_{t}": (getattr(dimensions, f"land_{t}"), D.LAND_SQL[t]) for t in D.DIMENSIONS},
