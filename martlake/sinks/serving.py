@@ -107,6 +107,13 @@ def refuse_null_keys(df: DataFrame, keys: list[str]) -> None:
         raise ValueError(f"NULL values in sort key {keys}; give fill values to publish them")
 
 
+def create_table_ddl(table: str, columns, keys: list[str]) -> str:
+    """MergeTree DDL that creates the table only when it is absent."""
+    cols = ", ".join(f"`{name}` {typ}" for _, name, typ in columns)
+    order = ", ".join(f"`{k}`" for k in keys)
+    return f"CREATE TABLE IF NOT EXISTS `{table}` ({cols}) ENGINE = MergeTree ORDER BY ({order})"
+
+
 @dataclass
 class ParquetServingStore:
     """Serving tables as Parquet folders below ``root``; table DDL is kept under ``root/_ddl``."""
@@ -159,11 +166,7 @@ class JdbcServingStore:
             conn.close()
 
     def create_table_if_absent(self, spark: SparkSession, table: str, columns, keys: list[str]) -> list:
-        cols = ", ".join(f"`{name}` {typ}" for _, name, typ in columns)
-        order = ", ".join(f"`{k}`" for k in keys)
-        self._execute(
-            spark, f"CREATE TABLE IF NOT EXISTS `{table}` ({cols}) ENGINE = MergeTree ORDER BY ({order})"
-        )
+        self._execute(spark, create_table_ddl(table, columns, keys))
         return columns
 
     def write_staged(self, spark: SparkSession, staging: str, table: str, keys: list[str], mode: str) -> None:

@@ -187,3 +187,18 @@ def test_dimension_decoding_is_strict(spark):
     ]
     with pytest.raises(Exception, match="malformed message"):
         dimensions.land_dimension(B.messages(spark, rows), "order_status").collect()
+
+
+def test_kafka_records_map_to_message_columns(spark):
+    from martlake.sources.feeds import _from_kafka
+
+    # A made-up record in the shape a Kafka source yields.
+    record = spark.createDataFrame(
+        [(bytearray(b'{"id": "TX-9"}'), bytearray(_msg(_payload()).encode()), feeds.POSTGRES, 3, 17,
+          B.ts("2025-12-12 00:00:00"))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    msgs = _from_kafka(record)
+    assert msgs.columns == ["topic", "msg_partition", "msg_offset", "msg_key", "msg_value", "msg_time"]
+    (row,) = feeds.normalize_postgres_sales(msgs).collect()
+    assert row.id == "TX-9" and row.order_date == "2025-03-08 10:45:30"

@@ -87,3 +87,15 @@ def test_load_seed_csv(spark, scratch):
     assert report == {"branch": ("loaded", 3), "broken": ("failed", None), "tbl_sales": ("missing", None)}
     loaded = sorted(map(tuple, files.read_folder(spark, f"{scratch}/tables/branch").collect()))
     assert loaded == sorted(rows)
+
+
+def test_merge_tree_ddl():
+    from martlake.sinks.serving import create_table_ddl
+
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("date", T.DateType()),
+                           T.StructField("gmv", T.LongType())])
+    ddl = create_table_ddl("daily", serving_columns(schema, ["name", "date"]), ["name", "date"])
+    assert ddl == (
+        "CREATE TABLE IF NOT EXISTS `daily` (`name` String, `date` Date, `gmv` Nullable(Int64)) "
+        "ENGINE = MergeTree ORDER BY (`name`, `date`)"
+    )
