@@ -14,11 +14,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution sizes shuffle partitions from runtime statistics (aim
+# for about 256 MB each), splits skewed join partitions, and turns joins
+# into broadcasts only when the measured side is small.  Scans split files
+# into splits of about 256 MB.  Set spark.sql.shuffle.partitions per cluster
+# high enough for the largest shuffle; coalescing brings small ones down.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
