@@ -117,6 +117,13 @@ def publish_dimensions(spark: SparkSession, root: str, store=None, landing_root:
     return reduce(DataFrame.unionByName, counts)
 
 
+def employee_schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Schedule rows whose day name or branch disagrees with the date or the employee."""
+    from martlake.operators.quality import schedule_conflicts
+
+    return schedule_conflicts(read_table(spark, root, "employee_schedule"), read_table(spark, root, "employee"))
+
+
 def preview_customers(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` customers by id, all columns (a per-partition top-k, then a merge)."""
     return files.preview(read_table(spark, root, "customers"), n, ["id"])

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from martlake.operators import dimensions as D
+from martlake.operators import quality
 from martlake.plans import dimensions, feeds, refresh, streams
 from tests.conftest import data_dir
 from tests.oracle import check_against_sql
@@ -23,6 +24,7 @@ CASES = {
     "mongo_documents_to_json_feed": (feeds.mongo_documents_to_json_feed, feeds.MONGO_DOCUMENTS_TO_JSON_FEED_SQL),
     "upsert_landed_sales": (feeds.upsert_landed_sales, feeds.UPSERT_LANDED_SALES_SQL),
     "preview_customers": (dimensions.preview_customers, dimensions.PREVIEW_CUSTOMERS_SQL),
+    "employee_schedule_conflicts": (dimensions.employee_schedule_conflicts, quality.SCHEDULE_CONFLICTS_SQL),
     "publish_dimensions": (dimensions.publish_dimensions, dimensions.PUBLISH_DIMENSIONS_SQL),
     "publish_table": (refresh.publish_fact_sales, refresh.PUBLISH_TABLE_SQL),
     "refresh_marts": (refresh.refresh_marts, refresh.REFRESH_MARTS_SQL),
