@@ -11,10 +11,11 @@ A tree laid out flat is a sorted list of paths, so all trees are built by one
 range-partitioned sort, which also splits any hot node over many tasks.
 
 Identical sets are collapsed before the trees are built.  In nodes of many
-near copies each document proposes only a few partners; once those links are
-confirmed and joined into components, documents of such nodes that still
-stand apart from the node's main component are compared with all of it, so
-no link between components is lost to that economy.
+near copies each document proposes only a few partners.  Once those links are
+confirmed and joined into components, documents that still stand apart from
+the main component of such a node are compared with all of that component and
+with each other, on full sets and in blocks of bounded size, so no link
+between components is lost to that economy.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.llm.components import connected_components
@@ -49,7 +51,7 @@ FLIPS = (mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) >> np.uint64(32)).a
 FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) + np.uint64(1 << 20)).astype(np.uint32) | np.uint32(1)
 
 SIGNATURE = "doc_id long, n_shingles long, digest binary, tokens binary, sketch binary"
-FOREST_OUT = "a long, b long, differ int, node long, n_shingles long, sketch binary"
+FOREST_OUT = "a long, b long, differ int, node long"
 
 
 def shingle_sets(hashes: np.ndarray, firsts: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -135,10 +137,10 @@ def _compare(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, sketches: np.
     """Similar pairs within the nodes, as row numbers and differing bits, and the node of rows left to settle later."""
     first, end, length = _nodes(keys)
     most = _most_differing(percent)
-    partners = np.zeros(len(keys), int)
+    partners, similar = np.zeros(len(keys), int), np.zeros(len(keys), bool)
     found, live = [], np.arange(len(keys))
     for step in range(1, NODE_ROWS):
-        live = live[(live + step < end[live]) & (partners[live] < PARTNERS)]
+        live = live[live + step < end[live]]
         if not len(live):
             break
         other = live + step
@@ -147,12 +149,15 @@ def _compare(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, sketches: np.
         i, j = live[near], other[near]
         differ = np.bitwise_count(sketches[i] ^ sketches[j]).sum(axis=1)
         near = differ <= most
-        found.append(np.stack([i[near], j[near], differ[near].astype(int)]))
-        partners[i[near]] += 1
+        i, j, differ = i[near], j[near], differ[near].astype(int)
+        similar[i] = similar[j] = True
+        partners[i] += 1
+        proposed = partners[i] <= PARTNERS
+        found.append(np.stack([i[proposed], j[proposed], differ[proposed]]))
     pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), int)
     full = np.zeros(len(keys), bool)
-    full[first[partners >= PARTNERS]] = True
-    rows = np.flatnonzero(full[first] | (length < 0))
+    full[first[partners > PARTNERS]] = True
+    rows = np.flatnonzero((full[first] & similar) | (length < 0))
     node = np.zeros(len(rows), np.uint64)
     for d in range(keys.shape[1]):
         node = np.where(d < np.abs(length[rows]), mix(node * np.uint64(31) + keys[rows, d].astype(np.uint64) + np.uint64(1)), node)
@@ -161,18 +166,16 @@ def _compare(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, sketches: np.
 
 def _compare_nodes(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk one partition of the sorted forest, some whole nodes at a time."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("differ", pa.int32()), ("node", pa.int64()), ("n_shingles", pa.int64()), ("sketch", pa.binary())])
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("differ", pa.int32()), ("node", pa.int64())])
 
     def settle(keys, ids, sizes, sketches):
         i, j, differ, rows, node = _compare(keys, ids, sizes, sketches, percent)
-        none = lambda n, kind: pa.nulls(n, kind)
+        a, b = np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j])), pa.array(differ.astype(np.int32)), none(len(i), pa.int64()), none(len(i), pa.int64()), none(len(i), pa.binary())],
-            schema=schema,
+            [pa.array(a), pa.array(b), pa.array(differ.astype(np.int32)), pa.nulls(len(i), pa.int64())], schema=schema
         )
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[rows]), none(len(rows), pa.int64()), none(len(rows), pa.int32()), pa.array(node), pa.array(sizes[rows]), pa.array([x.tobytes() for x in sketches[rows]], pa.binary())],
-            schema=schema,
+            [pa.array(ids[rows]), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int32()), pa.array(node)], schema=schema
         )
 
     held = None
@@ -237,34 +240,60 @@ def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
 
 
-def _stray_pairs(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """In nodes that hold several components: documents outside the main one against all documents of the node."""
-    labelled = members.join(components.withColumnRenamed("node", "label_id"), F.col("id") == F.col("label_id"), "left").select(
-        "node", "id", "n_shingles", "sketch", F.coalesce("component", "id").alias("component")
+def _strays(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents outside the main component of a node they are in: (main, id, component)."""
+    labelled = members.join(components, F.col("id") == F.col("node"), "left").select(
+        "at", "id", F.coalesce("component", "id").alias("component")
     )
-    parts = labelled.groupBy("node", "component").agg(F.count("*").alias("n"))
+    parts = labelled.groupBy("at", "component").agg(F.count("*").alias("n"))
     mixed = (
-        parts.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-        .filter(F.col("parts") > 1).select(F.col("node").alias("mixed_node"), "main")
+        parts.groupBy("at").agg(F.max_by("component", F.struct("n", -F.col("component"))).alias("main"), F.count("*").alias("parts"))
+        .filter("parts > 1").select(F.col("at").alias("mixed"), "main")
     )
-    labelled = labelled.join(mixed, F.col("node") == F.col("mixed_node"))
-    strays = labelled.filter(F.col("component") != F.col("main")).select(
-        F.col("node").alias("at"), F.col("id").alias("stray"), F.col("component").alias("stray_component"),
-        F.col("n_shingles").alias("stray_n"), F.col("sketch").alias("stray_sketch"),
+    return labelled.join(mixed, F.col("at") == F.col("mixed")).filter("component <> main").select("main", "id", "component").distinct()
+
+
+def _link_strays(percent: int, block: pd.DataFrame) -> pd.DataFrame:
+    """Links that join components, between the strays of a block and all its documents."""
+    sets = [_unpack(x) for x in block["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    ids, component = block["id"].to_numpy(), block["component"].to_numpy().copy()
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    links = []
+    for i in np.flatnonzero(block["stray"]):
+        low, high = np.searchsorted(shingles, sets[i]), np.searchsorted(shingles, sets[i], side="right")
+        n = high - low
+        shared = np.bincount(owner[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)], minlength=len(sets))
+        linked = 100 * shared >= percent * (sizes + sizes[i] - shared)
+        while (linked & (component != component[i])).any():
+            j = int(np.argmax(linked & (component != component[i])))
+            links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+            component[component == component[j]] = component[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _settle_strays(strays: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare all strays of a main component with each other and with the whole component."""
+    strays = materialise(strays, "near-strays")
+    mains = strays.groupBy("main").agg(F.count("*").alias("strays"))
+    members = components.select(F.col("component").alias("main"), F.col("node").alias("id")).join(mains.select("main"), "main", "left_semi")
+    members = members.union(mains.select("main", "main")).select("main", "id", F.col("main").alias("component")).union(strays)
+    counts = members.groupBy("main").agg(F.count("*").alias("members")).join(mains, "main")
+    blocks = counts.select("main", F.ceil(F.col("members") / NODE_ROWS).alias("m"), F.ceil(F.col("strays") / NODE_ROWS).alias("s"))
+
+    def dealt(rows: DataFrame, own: str, other: str, stray: bool) -> DataFrame:
+        """Each row in one block of its own kind, once for every block of the other kind."""
+        rows = rows.join(sets, F.col("id") == F.col("set_id")).join(blocks, "main")
+        mine = F.pmod(F.xxhash64("id"), F.col(own)).alias(f"{own}_block")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(f"{other}_block")
+        return rows.select("main", mine, every, "id", "component", "shingles", F.lit(stray).alias("stray"))
+
+    return (
+        dealt(members, "m", "s", False).unionByName(dealt(strays, "s", "m", True))
+        .groupBy("main", "m_block", "s_block").applyInPandas(partial(_link_strays, percent), "a long, b long")
     )
-    differ = sum(
-        F.bit_count(_word(F.col("sketch"), i).bitwiseXOR(_word(F.col("stray_sketch"), i))) for i in range(COORDINATES // 32)
-    )
-    similar_size = F.least("n_shingles", "stray_n") * 100 >= F.greatest("n_shingles", "stray_n") * percent
-    return labelled.join(
-        strays,
-        (F.col("node") == F.col("at")) & (F.col("component") != F.col("stray_component")) & similar_size & (differ <= _most_differing(percent)),
-    ).select(F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b"))
-
-
-def _word(sketch: Column, i: int) -> Column:
-    """Bits 32 i to 32 i + 31 of a sketch as a number."""
-    return F.conv(F.hex(F.substring(sketch, 4 * i + 1, 4)), 16, 10).cast("long")
 
 
 def near_duplicate_groups(
@@ -300,7 +329,7 @@ def near_duplicate_groups(
     found = materialise(forest.mapInArrow(partial(_compare_nodes, similarity_percent), FOREST_OUT), "near-candidates")
 
     pairs = found.filter("b IS NOT NULL AND a <> b").groupBy("a", "b").agg(F.min("differ").alias("differ"))
-    members = found.filter("b IS NULL").select("node", F.col("a").alias("id"), "n_shingles", "sketch")
+    members = found.filter("b IS NULL").select(F.col("node").alias("at"), F.col("a").alias("id"))
     named = pairs.select("a").union(pairs.select("b")).union(members.select("id")).distinct().withColumnRenamed("a", "named_id")
     sets = materialise(
         docs.join(named, F.col("doc_id") == F.col("named_id"), "left_semi")
@@ -317,11 +346,11 @@ def near_duplicate_groups(
     )
     first = _verify(closest, sets, similarity_percent)
     components = materialise(connected_components(first.filter("linked")), "near-components")
-    rest = _apart(pairs, components).union(_stray_pairs(members, components, similarity_percent)).distinct()
-    rest = rest.join(first.select("a", "b"), ["a", "b"], "left_anti")
-    more = _verify(rest, sets, similarity_percent).filter("linked")
+    rest = _apart(pairs, components).join(first.select("a", "b"), ["a", "b"], "left_anti")
+    more = _verify(rest, sets, similarity_percent).filter("linked").select("a", "b")
+    more = materialise(more.union(_settle_strays(_strays(members, components), components, sets, similarity_percent)), "near-more")
     if not more.isEmpty():
-        components = connected_components(components.select("node", "component").union(more.select("a", "b")))
+        components = connected_components(components.select("node", "component").union(more))
 
     leaders = classes.select("digest", F.col("doc_id").alias("leader"))
     leaders = leaders.join(components, F.col("leader") == F.col("node"), "left").select(
