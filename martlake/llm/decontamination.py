@@ -112,25 +112,48 @@ def leaks(words: np.ndarray, hits: list[tuple[int, int, int]], benchmark: Benchm
             yield item, matched, len(text), first, last
 
 
+def _leaks_of(benchmark: Benchmark, ids: pa.Array, column: pa.Array) -> pa.RecordBatch:
+    """The leaks of a batch of texts, a row per document and item."""
+    rows = []
+    for texts in slices(column):
+        words, firsts = texts.word_hashes(lower=True)
+        by_doc = defaultdict(list)
+        for at, item, place in benchmark.hits(words):
+            doc = int(np.searchsorted(firsts, at, side="right")) - 1
+            by_doc[doc].append((at - int(firsts[doc]), item, place))
+        # A mask may reach into the next document; the comparison word by word does not.
+        for doc, hits in by_doc.items():
+            for item, *figures in leaks(words[firsts[doc] : firsts[doc + 1]], hits, benchmark):
+                rows.append((ids[texts.first + doc].as_py(), benchmark.ids[item], *figures))
+    names = [field.split()[0] for field in LEAKS.split(", ")]
+    kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=names)
+
+
 def _search(items: list[tuple[int, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     benchmark = Benchmark(items)
     for batch in batches:
-        ids, rows = batch.column("doc_id"), []
-        for texts in slices(batch.column("text")):
-            words, firsts = texts.word_hashes(lower=True)
-            by_doc = defaultdict(list)
-            for at, item, place in benchmark.hits(words):
-                doc = int(np.searchsorted(firsts, at, side="right")) - 1
-                by_doc[doc].append((at - int(firsts[doc]), item, place))
-            for doc, hits in by_doc.items():
-                own = words[firsts[doc] : firsts[doc + 1]]
-                # A mask may reach into the next document; its first word is still this one's.
-                hits = [h for h in hits if h[0] < len(own)]
-                for item, *figures in leaks(own, hits, benchmark):
-                    rows.append((ids[texts.first + doc].as_py(), benchmark.ids[item], *figures))
-        names = [field.split()[0] for field in LEAKS.split(", ")]
-        kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 4]
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=names)
+        yield _leaks_of(benchmark, batch.column("doc_id"), batch.column("text"))
+
+
+def _clean(items: list[tuple[int, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    benchmark = Benchmark(items)
+    for batch in batches:
+        rows = pa.array(range(batch.num_rows), pa.int64())
+        clean = np.ones(batch.num_rows, bool)
+        clean[_leaks_of(benchmark, rows, batch.column("text")).column("doc_id").to_numpy()] = False
+        yield batch.filter(pa.array(clean))
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark's items in blocks of about BLOCK_WORDS words."""
+    items = benchmark.filter("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    items = materialise(items, "benchmark")
+    words = items.agg(F.sum(F.length("text") / 5)).first()[0] or 0
+    blocks = max(1, math.ceil(words / BLOCK_WORDS))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    for i in range(blocks):
+        yield [(r["item_id"], r["text"]) for r in items.filter(block == i).collect()]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -144,17 +167,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     MIN_ITEM_WORDS words are ignored: they occur by chance.  Repeated rows
     give repeated results.  Documents are read once per block of the benchmark.
     """
-    spark = docs.sparkSession
-    bound_batches(spark)
-    items = materialise(benchmark.filter("text IS NOT NULL").select(F.col("item_id").cast("long"), "text"), "benchmark")
-    words = items.agg(F.sum(F.length("text") / 5)).first()[0] or 0
-    blocks = max(1, math.ceil(words / BLOCK_WORDS))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = []
-    for i in range(blocks):
-        rows = [(r["item_id"], r["text"]) for r in items.filter(block == i).collect()]
-        found.append(docs.select("doc_id", "text").mapInArrow(partial(_search, rows), LEAKS))
-    return reduce(DataFrame.union, found)
+    bound_batches(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return reduce(DataFrame.union, (docs.mapInArrow(partial(_search, items), LEAKS) for items in _blocks(benchmark)))
+
+
+def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows whose text leaks no benchmark item, with all their columns."""
+    bound_batches(docs.sparkSession)
+    for items in _blocks(benchmark):
+        docs = docs.mapInArrow(partial(_clean, items), docs.schema)
+    return docs
 
 
 def find_document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -91,7 +91,7 @@ class LanguageModel:
         counts = trigram_counts(texts)
         blank = ~np.array([bool(n) for n in counts.sum(axis=1)])
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), blank
         cosines = weigh(counts, self.idf) @ self.centroids.T
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(texts)), best], 0, 1)
@@ -150,6 +150,18 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     )
 
 
+def _known(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rejected = [x for found in _predict(model, iter([batch])) for x in found.column("rejected").to_pylist()]
+        yield batch.filter(pa.array([not x for x in rejected], pa.bool_()))
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows whose text is not rejected, with all their columns."""
+    bound_batches(docs.sparkSession)
+    return docs.mapInArrow(partial(_known, model), docs.schema)
+
+
 def _predict(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         column = batch.column("text")
@@ -167,9 +179,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predicted language of every document: doc_id, lang_pred, score (0 to 1) and rejected.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null
-    texts and texts without a letter are ``und``, score 0 and rejected, and so
-    is every text if the model has seen no language.  Between equally near
-    languages the first by name wins.  Repeated rows come back repeated.
+    texts and texts without a letter are ``und``, score 0 and rejected.  A
+    model that has seen no language calls every text ``und`` and rejects no
+    others.  Between equally near languages the first by name wins.  Repeated
+    rows come back repeated.
     """
     bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(

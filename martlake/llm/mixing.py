@@ -114,9 +114,10 @@ def mix_sources(
     ignored.  ``weights`` go to the sources in code-point order, null last,
     repeating; together the targets are ``share`` of all words, and none is
     above ``max_repeats`` times its source's size.  Returns doc_id, size,
-    source_size, target, taken and source.  Null and empty texts have size 0
-    and nothing is taken of them; repeated rows are each a document; an empty
-    table gives an empty result.  The same rows give the same mix.
+    source_size, target, taken (words, repetitions counted), copies (how often
+    the mix has the document) and source.  Null and empty texts have size 0
+    and no copies; repeated rows are each a document; an empty table gives an
+    empty result.  The same rows give the same mix.
 
     The driver holds one row per source.  Planning takes one row per source
     and size; only documents are ranked, in hashed buckets of bounded size.
@@ -161,6 +162,7 @@ def mix_sources(
     )
     rank = F.row_number().over(Window.partitionBy(*group, "bucket").orderBy("draw", "doc_id"))
     chosen = F.col("before") + F.col("rank") <= F.col("extra")
+    copies = F.when(F.col("size") > 0, F.col("repeats") + chosen.cast("long")).otherwise(0)
     return (
         drawn.withColumn("rank", rank)
         .join(
@@ -170,12 +172,18 @@ def mix_sources(
         )
         .select(
             "doc_id", "size", "source_size", "target",
-            (F.col("size") * (F.col("repeats") + chosen.cast("long"))).alias("taken"),
-            "source",
+            (F.col("size") * copies).alias("taken"), copies.alias("copies"), "source",
         )
     )
 
 
+def draw_mix(docs: DataFrame, **options) -> DataFrame:
+    """The documents that the mix takes, with all their columns and how often it has each (``copies``)."""
+    mix = mix_sources(docs, **options).filter("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.col("copies").alias("mixed_copies"))
+    mixed = docs.join(mix, docs["doc_id"] == mix["mixed_id"])
+    return mixed.select(*(docs[c] for c in docs.columns if c != "copies"), mix["mixed_copies"].alias("copies"))
+
+
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents: how many words of each the training mix takes."""
     return mix_sources(read_documents(spark, root, "doc_id", "text", "source"))

@@ -365,9 +365,9 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The documents without those that nearly repeat one with a smaller doc_id; columns unchanged."""
-    kept = near_duplicate_groups(docs, **options).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """The document with the smallest doc_id of each group, with all its columns; its repeated rows all stay."""
+    kept = near_duplicate_groups(docs, **options).filter("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -137,7 +137,7 @@ class Restorer:
 def disguised(texts: Texts) -> np.ndarray:
     """Documents that may hold a disguised word: a sign within one, a letter three times, or letters standing alone."""
     data, n = texts.data, len(texts.data)
-    if n < 3:
+    if n < 5:
         return np.ones(len(texts), bool)
     letter, sign = IS_LETTER[data], IS_LOOKALIKE[data]
     found = np.zeros(n, bool)
@@ -149,7 +149,7 @@ def disguised(texts: Texts) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(found))[texts.offsets]) > 0
 
 
-def restored_slices(model: np.ndarray | Restorer, column: pa.Array) -> Iterator[tuple[int, Texts]]:
+def restored_slices(restorer: Restorer, column: pa.Array) -> Iterator[tuple[int, Texts]]:
     """Lower-case restored documents, some at a time, with the row of the first."""
     for texts in slices(column):
         rows = column.slice(texts.first, len(texts))
@@ -157,7 +157,7 @@ def restored_slices(model: np.ndarray | Restorer, column: pa.Array) -> Iterator[
         if len(flagged):
             values = rows.to_pylist()
             for i in flagged:
-                values[i] = model.restore(values[i] or "")
+                values[i] = restorer.restore(values[i] or "")
             rows = pa.array(values, pa.string())
         for lowered in slices(pc.utf8_lower(rows), 1 << 30):
             yield texts.first + lowered.first, lowered
