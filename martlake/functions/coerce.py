@@ -47,9 +47,10 @@ def epoch_micros_to_wire_time(text: Column) -> Column:
 def epoch_nanos_to_wire_time(text: Column) -> Column:
     """Epoch nanoseconds (a number or quoted digits) to the UTC whole second at or before it.
 
-    Integer arithmetic keeps 19-digit values exact; a floor division keeps
-    instants before 1970 on the second at or before them.
+    Integer arithmetic keeps 19-digit values exact and cannot overflow;
+    instants before 1970 go to the second at or before them.
     """
     nanos = text.try_cast("long")
-    whole = (nanos - F.pmod(nanos, F.lit(1000))).cast("decimal(20,0)")
-    return F.date_format(F.timestamp_micros((whole / F.lit(1000)).cast("long")), WIRE_TIME)
+    part = nanos % 1000
+    micros = ((nanos - part).cast("decimal(20,0)") / F.lit(1000)).cast("long") - F.when(part < 0, 1).otherwise(0)
+    return F.date_format(F.timestamp_micros(micros), WIRE_TIME)

@@ -28,11 +28,10 @@ def topic_of(table: str) -> str:
 def conform_dimension(messages: DataFrame, table: str, keep_meta: bool = False) -> DataFrame:
     """Decode a dimension topic strictly and give each payload field its declared type."""
     schema = DIMENSIONS[table]
-    names = [f.name for f in schema.fields]
-    decoded = decode_envelope(messages.filter(F.col("topic") == topic_of(table)), names, strict=True)
+    decoded = decode_envelope(messages.filter(F.col("topic") == topic_of(table)), strict=True)
     cols = []
     for f in schema.fields:
-        leaf = F.col(f"payload.`{f.name}`")
+        leaf = F.col("payload")[f.name]
         if isinstance(f.dataType, T.TimestampType):
             value = coerce.wire_time_to_ts(leaf)
         elif isinstance(f.dataType, T.DateType):

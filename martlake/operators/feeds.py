@@ -8,8 +8,6 @@ msg_time``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,47 +33,47 @@ def _text_struct(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def envelope_schema(names: list[str]) -> T.StructType:
-    """``{"payload": {...}}`` with every payload leaf kept as raw JSON text."""
-    return T.StructType([T.StructField("payload", _text_struct(names), True)])
-
+def payload_of(value: Column) -> Column:
+    """An array with the payload of a JSON message: each field's raw text by name, or NULL if malformed.
 
-def decodable(payload: Column) -> Column:
-    """True when the value was a JSON object holding an object ``payload``."""
-    return payload.isNotNull()
+    The message must be one JSON object, with nothing after it, that holds an
+    object ``payload``.  It is read as the only element of an array, since
+    the JSON reader ignores what follows a complete object.  The result is an
+    array of one, so that the text is parsed once however often it is used.
+    """
+    text_by_name = T.MapType(T.StringType(), T.StringType())
+    messages = T.ArrayType(T.StructType([T.StructField("payload", text_by_name, True)]))
+    parsed = F.array(F.from_json(F.concat(F.lit("["), value, F.lit("]")), messages))
+    return F.transform(parsed, lambda found: F.when(F.size(found) == 1, found[0]["payload"]))
 
 
-def decode_envelope(messages: DataFrame, names: list[str], strict: bool = False) -> DataFrame:
-    """Decode ``msg_value`` and expose the payload leaves as text in column ``payload``.
+def decode_envelope(messages: DataFrame, strict: bool = False) -> DataFrame:
+    """Decode ``msg_value`` and expose the payload's fields as text in the map column ``payload``.
 
     Lenient decoding drops a message that is not a JSON object holding an
     object payload; strict decoding fails the job on it instead.
     """
-    decoded = messages.withColumn("_env", F.from_json("msg_value", envelope_schema(names)))
-    payload = F.col("_env.payload")
-    if strict:
-        payload = F.when(
-            decodable(payload), payload
-        ).otherwise(F.raise_error(F.concat(
-            F.lit("malformed message in "), F.col("topic"), F.lit(" at partition "),
-            F.col("msg_partition").cast("string"), F.lit(" offset "), F.col("msg_offset").cast("string"),
-        )))
-        return decoded.withColumn("payload", payload).drop("_env")
-    return decoded.filter(decodable(payload)).withColumn("payload", payload).drop("_env")
-
-
-def _time_reader(source: str):
-    if source == MYSQL:
-        return coerce.iso_to_wire_time
-    if source == ORACLE:
-        return coerce.epoch_micros_to_wire_time
-    if source == SQLSERVER:
-        return coerce.epoch_nanos_to_wire_time
-    return lambda text: text
-
-
-def normalize_feed(messages: DataFrame, source: str, keep_meta: bool = False) -> DataFrame:
-    """Decode one source's sales topic into the 15-field wire row.
+    payload = payload_of(F.col("msg_value"))
+    if not strict:
+        return messages.withColumn("payload", F.explode(F.filter(payload, lambda p: p.isNotNull())))
+    refuse = F.raise_error(F.concat(
+        F.lit("malformed message in "), F.col("topic"), F.lit(" at partition "),
+        F.col("msg_partition").cast("string"), F.lit(" offset "), F.col("msg_offset").cast("string"),
+    ))
+    decoded = messages.withColumn("payload", F.explode(payload))
+    return decoded.withColumn("payload", F.when(F.col("payload").isNotNull(), F.col("payload")).otherwise(refuse))
+
+
+# How each source writes times, where it does not write them as the wire does.
+TIME_READERS = {
+    MYSQL: coerce.iso_to_wire_time,
+    ORACLE: coerce.epoch_micros_to_wire_time,
+    SQLSERVER: coerce.epoch_nanos_to_wire_time,
+}
+
+
+def normalize_feeds(messages: DataFrame, sources: tuple[str, ...], keep_meta: bool = False) -> DataFrame:
+    """Decode the sales topics of some sources into the 15-field wire row, reading and parsing each message once.
 
     Field names are matched exactly: lower case, or upper case for the Oracle
     feed.  Numbers may arrive as JSON numbers or numeric text; anything not
@@ -84,15 +82,18 @@ def normalize_feed(messages: DataFrame, source: str, keep_meta: bool = False) ->
     applying fraction or offset (MySQL), or floored from epoch microseconds
     (Oracle) or nanoseconds (SQL Server).
     """
-    upper = source == ORACLE
-    names = [n.upper() if upper else n for n in SALES_FIELDS]
-    decoded = decode_envelope(messages.filter(F.col("topic") == source), names)
-    to_wire_time = _time_reader(source)
+    topic = F.col("topic")
+    decoded = decode_envelope(messages.filter(topic.isin(*sources)))
     cols = []
-    for field, name in zip(WIRE.fields, names):
-        leaf = F.col(f"payload.`{name}`")
+    for field in WIRE.fields:
+        leaf = F.col("payload")[field.name]
+        if ORACLE in sources:
+            leaf = F.when(topic == ORACLE, F.col("payload")[field.name.upper()]).otherwise(leaf)
         if field.name in SALES_TIME_FIELDS:
-            value = to_wire_time(leaf)
+            value = leaf
+            for source, read in TIME_READERS.items():
+                if source in sources:
+                    value = F.when(topic == source, read(leaf)).otherwise(value)
         else:
             value = coerce.read_as(leaf, field.dataType)
         cols.append(value.cast(field.dataType).alias(field.name))
@@ -100,30 +101,28 @@ def normalize_feed(messages: DataFrame, source: str, keep_meta: bool = False) ->
 
 
 def normalize_postgres_sales(messages: DataFrame, keep_meta: bool = False) -> DataFrame:
-    return normalize_feed(messages, POSTGRES, keep_meta)
+    return normalize_feeds(messages, (POSTGRES,), keep_meta)
 
 
 def normalize_mysql_sales(messages: DataFrame, keep_meta: bool = False) -> DataFrame:
-    return normalize_feed(messages, MYSQL, keep_meta)
+    return normalize_feeds(messages, (MYSQL,), keep_meta)
 
 
 def normalize_oracle_sales(messages: DataFrame, keep_meta: bool = False) -> DataFrame:
-    return normalize_feed(messages, ORACLE, keep_meta)
+    return normalize_feeds(messages, (ORACLE,), keep_meta)
 
 
 def normalize_sqlserver_sales(messages: DataFrame, keep_meta: bool = False) -> DataFrame:
-    return normalize_feed(messages, SQLSERVER, keep_meta)
+    return normalize_feeds(messages, (SQLSERVER,), keep_meta)
 
 
 def normalize_mongo_sales(messages: DataFrame, keep_meta: bool = False) -> DataFrame:
-    return normalize_feed(messages, MONGO, keep_meta)
+    return normalize_feeds(messages, (MONGO,), keep_meta)
 
 
 def merge_sales_feeds(messages: DataFrame, keep_meta: bool = False) -> DataFrame:
     """Bag union of the five normalised feeds; repeats and NULL ids are kept."""
-    return reduce(
-        DataFrame.unionByName, [normalize_feed(messages, s, keep_meta) for s in SALES_TOPICS]
-    )
+    return normalize_feeds(messages, SALES_TOPICS, keep_meta)
 
 
 def type_sales(wire: DataFrame) -> DataFrame:
@@ -132,8 +131,8 @@ def type_sales(wire: DataFrame) -> DataFrame:
     Columns beyond the 15 wire fields (message metadata) pass through.
     """
     typed = {
-        "payment_status": F.col("payment_status").cast("int"),
-        "shipping_status": F.col("shipping_status").cast("int"),
+        "payment_status": F.col("payment_status").try_cast("int"),
+        "shipping_status": F.col("shipping_status").try_cast("int"),
         "is_free_delivery_fee": coerce.flag_text_to_bool(F.col("is_free_delivery_fee")),
         **{t: coerce.wire_time_to_ts(F.col(t)) for t in SALES_TIME_FIELDS},
     }
@@ -156,8 +155,8 @@ def audit_null_sale_ids(wire: DataFrame) -> DataFrame:
 
 def quarantine_malformed(messages: DataFrame) -> DataFrame:
     """Sales-topic messages that lenient decoding drops: not a JSON object holding an object payload."""
-    env = F.from_json("msg_value", envelope_schema(["id"]))
-    return messages.filter(F.col("topic").isin(*SALES_TOPICS)).filter(~decodable(env.getField("payload"))).select(
+    malformed = payload_of(F.col("msg_value"))[0].isNull()
+    return messages.filter(F.col("topic").isin(*SALES_TOPICS)).filter(malformed).select(
         "topic", "msg_partition", "msg_offset", "msg_value", "msg_time"
     )
 
@@ -165,8 +164,9 @@ def quarantine_malformed(messages: DataFrame) -> DataFrame:
 def flatten_mongo_documents(messages: DataFrame) -> DataFrame:
     """Document-store messages whose payload is JSON text: object id plus the 15 fields.
 
-    Both the value and the inner text must parse as JSON objects; absent keys
-    and JSON nulls are real NULLs.  Statuses and times keep their text.
+    Both the value and the inner text must parse as JSON objects; a payload
+    that is an object itself is no text and is dropped.  Absent keys and JSON
+    nulls are real NULLs.  Statuses and times keep their text.
     """
     outer = T.StructType([T.StructField("payload", T.StringType(), True)])
     inner = T.StructType(
@@ -175,7 +175,7 @@ def flatten_mongo_documents(messages: DataFrame) -> DataFrame:
         + [T.StructField(CORRUPT, T.StringType(), True)]
     )
     doc = (
-        messages.filter(F.col("topic") == MONGO_DOCUMENTS)
+        messages.filter((F.col("topic") == MONGO_DOCUMENTS) & payload_of(F.col("msg_value"))[0].isNull())
         .select(F.from_json("msg_value", outer).alias("_env"))
         .select(F.from_json(F.col("_env.payload"), inner, {"columnNameOfCorruptRecord": CORRUPT}).alias("doc"))
         .filter(F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull())

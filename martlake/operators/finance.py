@@ -25,57 +25,39 @@ from martlake.functions.money import EXACT, discount_amount
 from martlake.functions.periods import GRAINS
 from martlake.operators import ledger as L
 
-def _measures(
-    unit_sold: Column | None = None, gmv: Column | None = None, gross_x100: Column | None = None,
-    outcome: Column | None = None, revenue: Column | None = None, has_fact: int = 0,
-) -> Column:
-    def value(c: Column | None, dtype: str) -> Column:
-        return (c if c is not None else F.lit(None)).cast(dtype)
-
-    return F.struct(
-        value(unit_sold, "long").alias("unit_sold"),
-        value(gmv, "long").alias("gmv"),
-        value(gross_x100, "decimal(38,0)").alias("gross_x100"),
-        value(outcome, EXACT).alias("outcome"),
-        value(revenue, EXACT).alias("revenue"),
-        F.lit(has_fact).alias("has_fact"),
-    )
+
+def _measures(has_fact: int, **given: Column) -> list[Column]:
+    """The measure columns of a row; a measure that is not given is NULL."""
+    types = {"unit_sold": "long", "gmv": "long", "gross_x100": "decimal(38,0)", "outcome": EXACT, "revenue": EXACT}
+    measures = [given.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in types.items()]
+    return [*measures, F.lit(has_fact).alias("has_fact")]
 
 
 def finance_cells(fact: DataFrame, fixed_costs: DataFrame) -> DataFrame:
     """Per (branch_id, day) sums of every finance measure, and whether a fact row is present.
 
-    ``fact`` needs ``profit`` beside the fact columns.  Each fact row yields,
-    in the same scan, its own measures and those of the ledger rows it books
-    (income, a free-delivery expense, a discount expense), by the same rules
-    as the ledger; ``fixed_costs`` holds the ledger rows that do not come
-    from sales (salaries, branch costs) with exact decimal amounts.
+    ``fact`` needs ``profit`` beside the fact columns.  Each fact row holds
+    its own measures and those of the ledger rows it books (income, a
+    free-delivery expense, a discount expense), by the same rules as the
+    ledger; ``fixed_costs`` holds the ledger rows that do not come from sales
+    (salaries, branch costs) with exact decimal amounts.
     """
     quantity, price = F.col("quantity").cast("long"), F.col("price")
-    rows = F.array(
-        _measures(
+    delivery = F.when(L.books_shipping_expense(), F.col("delivery_fee")).cast(EXACT)
+    discount = F.when(L.books_discount_expense(), discount_amount()).cast(EXACT)
+    from_sales = fact.select(
+        "branch_id",
+        F.to_date("order_date").alias("day"),
+        *_measures(
+            has_fact=1,
             unit_sold=quantity,
             gmv=quantity * price,
             gross_x100=price * F.col("profit") * quantity,
-            has_fact=1,
-        ),
-        F.when(
-            L.books_income(),
-            _measures(revenue=F.when(F.col("id").isNotNull(), L.income_amount())),
+            outcome=F.coalesce(delivery + discount, delivery, discount),
+            revenue=F.when(L.books_income() & F.col("id").isNotNull(), L.income_amount()),
         ),
-        F.when(L.books_shipping_expense(), _measures(outcome=F.col("delivery_fee"))),
-        F.when(L.books_discount_expense(), _measures(outcome=discount_amount())),
-    )
-    from_sales = (
-        fact.select(F.col("branch_id"), F.to_date("order_date").alias("day"), F.explode(rows).alias("m"))
-        .filter(F.col("m").isNotNull())
-        .select("branch_id", "day", "m.*")
     )
-    from_costs = fixed_costs.select(
-        F.col("branch_id"),
-        F.to_date("date").alias("day"),
-        F.col("amount").cast(EXACT).alias("_amount"),
-    ).select("branch_id", "day", _measures(outcome=F.col("_amount")).alias("m")).select("branch_id", "day", "m.*")
+    from_costs = fixed_costs.select("branch_id", F.to_date("date").alias("day"), *_measures(has_fact=0, outcome=F.col("amount")))
     return _sum_measures(from_sales.unionByName(from_costs), ["branch_id", "day"])
 
 

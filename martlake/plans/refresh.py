@@ -168,8 +168,9 @@ def incremental_daily_refresh(
     """Land the feed's new sales after the existing landing, then refresh every report over it.
 
     ``landing`` is the landing folder that grows (a copy of the landed sales
-    is made when none is given) and ``checkpoint`` the stream's progress, so
-    running the cycle again with no new messages appends nothing.
+    is made when none is given) and ``checkpoint`` the stream's progress,
+    beside the landing by default.  Running the cycle again appends only
+    messages that are new.
     """
     from martlake.streaming.sales import Trigger, ingest_sales_stream
 
@@ -177,7 +178,8 @@ def incremental_daily_refresh(
     if landing is None:
         landing = f"{work}/landed_sales"
         read_table(spark, root, "landed_sales").write.parquet(landing)
-    checkpoint = checkpoint or f"{work}/checkpoint"
+    parent, name = landing.rstrip("/").rsplit("/", 1)
+    checkpoint = checkpoint or f"{parent}/_checkpoint-{name}"
     ingest_sales_stream(spark, feed_of_root(root), landing, checkpoint, Trigger(available_now=True))
     sales = files.read_folder(spark, landing, LANDING)
     return refresh_marts(spark, root, store, policy, sales=sales)

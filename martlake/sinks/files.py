@@ -1,7 +1,7 @@
 """File sinks: snapshots, atomic table replacement and exactly-once batch appends.
 
 A table here is a folder of Parquet files.  Appends land as one committed
-sub-folder per batch (``batch-<sink>-<id>``), renamed into place from a
+sub-folder per batch (``batch-<stream>-<id>``), renamed into place from a
 hidden staging folder; a batch whose folder exists is already committed, so
 a retried micro-batch writes nothing twice.  Readers scan such a folder with
 ``recursiveFileLookup``, which skips hidden (``_``-prefixed) staging folders.
@@ -9,6 +9,7 @@ a retried micro-batch writes nothing twice.  Readers scan such a folder with
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,28 +70,39 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, sort_by: list[s
     return swap_in(spark, staging, path)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream that a checkpoint belongs to; restarts keep it, another checkpoint has another."""
+    metadata = fs.read_text(spark, f"{checkpoint.rstrip('/')}/metadata")
+    if metadata is None:
+        raise RuntimeError(f"no stream has started with the checkpoint {checkpoint}")
+    return json.loads(metadata)["id"]
+
+
 def append_batch_once(
-    spark: SparkSession, df: DataFrame, path: str, batch_id: int, sink: str = "main",
+    spark: SparkSession, df: DataFrame, path: str, batch_id: int, writer: str,
     fmt: str = "parquet", **options,
 ) -> bool:
     """Append one micro-batch to a table folder exactly once.
 
-    Returns False when that batch was committed before (a retry).
+    ``writer`` names the stream (and its output, if it has several): batches
+    are numbered per stream, so several streams can share a folder.  Returns
+    False when that batch was committed before (a retry).  A commit that
+    fails for another reason raises, and the batch can be retried.
     """
-    target = f"{path.rstrip('/')}/batch-{sink}-{batch_id:012d}"
+    target = f"{path.rstrip('/')}/batch-{writer}-{batch_id:012d}"
     if fs.exists(spark, target):
         return False
-    staging = f"{path.rstrip('/')}/_staging-{sink}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists").format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
+    staging = f"{path.rstrip('/')}/_staging-{writer}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     try:
-        writer.save(staging)
+        df.write.mode("errorifexists").format(fmt).options(**options).save(staging)
+        committed = fs.rename(spark, staging, target)
     except Exception:
         fs.remove_own(spark, staging)
         raise
-    if not fs.rename(spark, staging, target):
+    if committed:
+        return True
+    fs.remove_own(spark, staging)
+    if fs.exists(spark, target):
         # Another attempt of the same batch committed first.
-        fs.remove_own(spark, staging)
         return False
-    return True
+    raise RuntimeError(f"could not commit batch {batch_id} to {target}")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martlake.schemas import FEED_MESSAGES
 from martlake.session import pin_utc
+from martlake.sinks import fs
 
 
 @dataclass(frozen=True)
@@ -69,12 +70,21 @@ def _kafka_reader(reader, feed: KafkaFeed):
     return reader
 
 
+def _files_of(spark: SparkSession, feed: FileFeed) -> tuple[str, str]:
+    """Folder and file pattern of a feed; a name that turns out to be a folder stands for the files in it."""
+    inner = f"{feed.folder.rstrip('/')}/{feed.glob}"
+    if "*" not in feed.glob and fs.is_dir(spark, inner):
+        return inner, "*.parquet"
+    return feed.folder, feed.glob
+
+
 def read_feed_snapshot(spark: SparkSession, feed: KafkaFeed | FileFeed) -> DataFrame:
     """Bounded read: every message from the earliest offset to the current end."""
     pin_utc(spark)
     if isinstance(feed, KafkaFeed):
         return _from_kafka(_kafka_reader(spark.read, feed).option("endingOffsets", "latest").load())
-    return spark.read.format(feed.format).schema(FEED_MESSAGES).option("pathGlobFilter", feed.glob).load(feed.folder)
+    folder, pattern = _files_of(spark, feed)
+    return spark.read.format(feed.format).schema(FEED_MESSAGES).option("pathGlobFilter", pattern).load(folder)
 
 
 def read_feed_stream(spark: SparkSession, feed: KafkaFeed | FileFeed, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,12 +92,13 @@ def read_feed_stream(spark: SparkSession, feed: KafkaFeed | FileFeed, max_files_
     pin_utc(spark)
     if isinstance(feed, KafkaFeed):
         return _from_kafka(_kafka_reader(spark.readStream, feed).load())
-    reader = spark.readStream.format(feed.format).schema(FEED_MESSAGES).option("pathGlobFilter", feed.glob)
+    folder, pattern = _files_of(spark, feed)
+    reader = spark.readStream.format(feed.format).schema(FEED_MESSAGES).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(feed.folder)
+    return reader.load(folder)
 
 
 def feed_of_root(root: str) -> FileFeed:
-    """The broker dump kept beside the landed tables."""
+    """The broker dump kept beside the landed tables, one file or a folder of them."""
     return FileFeed(root.rstrip("/"), "feed_messages.parquet")

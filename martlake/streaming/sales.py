@@ -8,7 +8,7 @@ with a checkpoint so that a restart resumes where it stopped:
   through its own log and is exactly-once;
 * sinks that append to a folder shared with batch writers (the landing
   table) or feed several outputs from one read use ``foreachBatch`` with
-  :func:`martlake.sinks.files.append_batch_once`, idempotent per batch id.
+  :func:`martlake.sinks.files.append_batch_once`, idempotent per stream and batch id.
 
 ``available_now=True`` processes everything available and stops; otherwise
 the query runs on a fixed trigger (60 seconds by default) until stopped.
@@ -77,7 +77,7 @@ def ingest_sales_stream(
     and a batch replayed after a restart is not written twice.
     """
     def commit(batch: DataFrame, batch_id: int) -> None:
-        files.append_batch_once(batch.sparkSession, batch, landing, batch_id, sink="ingest")
+        files.append_batch_once(batch.sparkSession, batch, landing, batch_id, files.stream_id(spark, checkpoint))
 
     writer = typed_sales_stream(spark, feed).writeStream.foreachBatch(commit).option(
         "checkpointLocation", checkpoint
@@ -103,11 +103,12 @@ def fan_out_sales_stream(
 ):
     """One read of each micro-batch feeds the Parquet landing and the CSV export, each once."""
     def commit(batch: DataFrame, batch_id: int) -> None:
+        stream = files.stream_id(spark, checkpoint)
         batch.persist()
         try:
-            files.append_batch_once(batch.sparkSession, batch, parquet_target, batch_id, sink="parquet")
+            files.append_batch_once(batch.sparkSession, batch, parquet_target, batch_id, f"parquet-{stream}")
             files.append_batch_once(
-                batch.sparkSession, batch, csv_target, batch_id, sink="csv", fmt="csv", **CSV_OPTIONS
+                batch.sparkSession, batch, csv_target, batch_id, f"csv-{stream}", fmt="csv", **CSV_OPTIONS
             )
         finally:
             batch.unpersist()
@@ -267,7 +268,7 @@ def land_keyed_sales_stream(
     def commit(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if files.append_batch_once(batch.sparkSession, batch, landing, batch_id, sink="landing"):
+            if files.append_batch_once(batch.sparkSession, batch, landing, batch_id, files.stream_id(spark, checkpoint)):
                 batch.show(preview_rows, truncate=False)
         finally:
             batch.unpersist()

@@ -58,13 +58,24 @@ def test_failed_computation_leaves_table_unchanged(spark, scratch):
     assert files.read_folder(spark, path).count() == 7
 
 
-def test_append_batch_once_is_idempotent(spark, scratch):
+def test_append_batch_once_is_idempotent_per_stream(spark, scratch):
     path = f"{scratch}/landing"
     spark.range(2).write.parquet(path)
-    assert files.append_batch_once(spark, spark.range(10, 13), path, 0)
-    assert not files.append_batch_once(spark, spark.range(10, 13), path, 0)
-    assert files.append_batch_once(spark, spark.range(20, 21), path, 1)
-    assert sorted(r.id for r in files.read_folder(spark, path).collect()) == [0, 1, 10, 11, 12, 20]
+    assert files.append_batch_once(spark, spark.range(10, 13), path, 0, "one")
+    assert not files.append_batch_once(spark, spark.range(10, 13), path, 0, "one")
+    assert files.append_batch_once(spark, spark.range(20, 21), path, 1, "one")
+    assert files.append_batch_once(spark, spark.range(30, 31), path, 0, "two")
+    assert sorted(r.id for r in files.read_folder(spark, path).collect()) == [0, 1, 10, 11, 12, 20, 30]
+
+
+def test_failed_commit_raises_and_a_retry_lands_the_batch_once(spark, scratch, monkeypatch):
+    path = f"{scratch}/landing"
+    with monkeypatch.context() as broken:
+        broken.setattr(files.fs, "rename", lambda *_: False)
+        with pytest.raises(RuntimeError, match="could not commit"):
+            files.append_batch_once(spark, spark.range(3), path, 0, "one")
+    assert files.append_batch_once(spark, spark.range(3), path, 0, "one")
+    assert files.read_folder(spark, path).count() == 3
 
 
 def test_load_seed_csv(spark, scratch):

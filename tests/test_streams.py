@@ -148,3 +148,48 @@ def test_daily_cycle_rerun_changes_nothing(spark, small_root, scratch):
     assert files.read_folder(spark, landing, LANDING).count() == rows_after_first
     fed = feeds.typed_sales(read_feed_snapshot(spark, feed_of_root(small_root))).count()
     assert rows_after_first == read_table(spark, small_root, "landed_sales").count() + fed
+
+
+def test_two_streams_share_a_landing(spark, scratch):
+    # Made-up sales, one per feed.
+    for name in ("one", "two"):
+        row = (feeds.POSTGRES, 0, json.dumps({"payload": {"id": name, "quantity": 1}}))
+        B.messages(spark, [row]).write.parquet(f"{scratch}/{name}")
+        S.ingest_sales_stream(spark, FileFeed(f"{scratch}/{name}"), f"{scratch}/landing", f"{scratch}/ckpt-{name}", ONCE)
+    assert sorted(r.id for r in files.read_folder(spark, f"{scratch}/landing", LANDING).collect()) == ["one", "two"]
+
+
+def test_daily_cycle_without_a_checkpoint_lands_each_message_once(spark, small_root, scratch):
+    from martlake.plans.refresh import incremental_daily_refresh
+
+    for table in ("product", "promotions", "employee", "branch", "customers"):
+        os.symlink(f"{small_root}/{table}.parquet", f"{scratch}/{table}.parquet")
+    landing = f"{scratch}/landing/landed_sales"
+    read_table(spark, small_root, "landed_sales").limit(50).write.parquet(landing)
+    os.makedirs(f"{scratch}/feed_messages.parquet")
+    for i in range(2):
+        row = (feeds.POSTGRES, i, json.dumps({"payload": {"id": f"new-{i}", "quantity": 1}}))
+        B.messages(spark, [row]).coalesce(1).write.parquet(f"{scratch}/part-{i}")
+        (part,) = [f for f in os.listdir(f"{scratch}/part-{i}") if f.endswith(".parquet")]
+        os.rename(f"{scratch}/part-{i}/{part}", f"{scratch}/feed_messages.parquet/{part}")
+        incremental_daily_refresh(spark, scratch, landing)
+        landed = files.read_folder(spark, landing, LANDING)
+        assert sorted(r.id for r in landed.filter("id LIKE 'new-%'").collect()) == [f"new-{k}" for k in range(i + 1)]
+        assert landed.count() == 51 + i
+
+
+def test_odd_numbers_do_not_stop_a_stream(spark, scratch):
+    # Made-up messages with values that no column can hold, trailing text, and an object for a text.
+    payloads = ['{"id": "a", "payment_status": 1e20}', '{"id": "b", "shipping_status": "NaN", "payment_status": "Infinity"}']
+    rows = [(feeds.POSTGRES, i, f'{{"payload": {p}}}') for i, p in enumerate(payloads)]
+    rows += [(feeds.SQLSERVER, 0, '{"payload": {"id": "c", "order_date": -9223372036854775808}}')]
+    rows += [(feeds.POSTGRES, 9, '{"payload": {"id": "x"}} xyz'), (feeds.MONGO_DOCUMENTS, 0, '{"payload": {"_id": {"$oid": "1"}}}')]
+    messages = B.messages(spark, rows)
+    messages.write.parquet(f"{scratch}/feed")
+    S.ingest_sales_stream(spark, FileFeed(f"{scratch}/feed"), f"{scratch}/landing", f"{scratch}/ckpt", ONCE)
+    landed = {r.id: r for r in files.read_folder(spark, f"{scratch}/landing", LANDING).collect()}
+    assert set(landed) == {"a", "b", "c"} and landed["a"].payment_status is None and landed["b"].shipping_status is None
+    assert str(landed["c"].order_date) == "1677-09-21 00:12:43"
+    assert bag(feeds.typed_sales(messages)) == bag(files.read_folder(spark, f"{scratch}/landing", LANDING))
+    assert [r.msg_value for r in feeds.quarantine_malformed(messages).collect()] == [rows[3][2]]
+    assert feeds.flatten_mongo_documents(messages).count() == 0
