@@ -129,7 +129,12 @@ def preview_customers(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return files.preview(read_table(spark, root, "customers"), n, ["id"])
 
 
-SEED_CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+# Fields keep their spaces, and only an unquoted empty field is NULL; quoted, it is empty text.
+SEED_CSV_OPTIONS = {
+    "header": "true", "multiLine": "true", "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+SEED_CSV_READ_OPTIONS = {**SEED_CSV_OPTIONS, "nullValue": "\u0000", "mode": "FAILFAST"}
 
 
 def load_seed_csv(
@@ -149,7 +154,7 @@ def load_seed_csv(
             report.append((table, "missing", None))
             continue
         try:
-            reader = spark.read.options(**SEED_CSV_OPTIONS).option("mode", "FAILFAST")
+            reader = spark.read.options(**SEED_CSV_READ_OPTIONS)
             if table in schemas:
                 reader = reader.schema(schemas[table])
             df = reader.csv(path)

@@ -26,24 +26,38 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_feed_snapshot(spark, feed_of_root(root))
 
 
+def publish_wire_sales(spark: SparkSession, wire: DataFrame, target=None) -> DataFrame:
+    """Write wire rows as keyed records to the merged sales log (a fresh one by default) and return them decoded."""
+    target = target or new_work_dir(spark, "keyed-sales")
+    feed_sinks.write_records(feed_sinks.keyed_records(wire), target)
+    if not isinstance(target, str):
+        return wire
+    return feed_sinks.decode_keyed_sales(feed_sinks.read_records(spark, target))
+
+
 def normalize_postgres_sales(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.normalize_postgres_sales(messages(spark, root))
+    """PostgreSQL sales as wire rows, published to the merged sales log."""
+    return publish_wire_sales(spark, feeds.normalize_postgres_sales(messages(spark, root))).drop("key_id")
 
 
 def normalize_mysql_sales(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.normalize_mysql_sales(messages(spark, root))
+    """MySQL sales as wire rows, published to the merged sales log."""
+    return publish_wire_sales(spark, feeds.normalize_mysql_sales(messages(spark, root))).drop("key_id")
 
 
 def normalize_oracle_sales(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.normalize_oracle_sales(messages(spark, root))
+    """Oracle sales as wire rows, published to the merged sales log."""
+    return publish_wire_sales(spark, feeds.normalize_oracle_sales(messages(spark, root))).drop("key_id")
 
 
 def normalize_sqlserver_sales(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.normalize_sqlserver_sales(messages(spark, root))
+    """SQL Server sales as wire rows, published to the merged sales log."""
+    return publish_wire_sales(spark, feeds.normalize_sqlserver_sales(messages(spark, root))).drop("key_id")
 
 
 def normalize_mongo_sales(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.normalize_mongo_sales(messages(spark, root))
+    """MongoDB sales as wire rows, published to the merged sales log."""
+    return publish_wire_sales(spark, feeds.normalize_mongo_sales(messages(spark, root))).drop("key_id")
 
 
 def merge_sales_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -84,10 +98,7 @@ def quarantine_malformed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def write_keyed_sales_feed(spark: SparkSession, root: str) -> DataFrame:
     """Publish merged sales as keyed JSON records and return them decoded."""
-    target = new_work_dir(spark, "keyed-sales")
-    records = feed_sinks.keyed_records(feeds.merge_sales_feeds(messages(spark, root)))
-    feed_sinks.write_records(records, target, mode="errorifexists")
-    return feed_sinks.decode_keyed_sales(feed_sinks.read_records(spark, target))
+    return publish_wire_sales(spark, feeds.merge_sales_feeds(messages(spark, root)))
 
 
 def export_feed_json_as_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Files matching a glob pattern."""
+    fs, p = _fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(p) or [] if s.isFile()]
+
+
 def list_dirs(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a glob pattern, e.g. ``root/year=*/month=*``."""
     fs, p = _fs(spark, pattern)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from martlake.plans.dimensions import SEED_CSV_OPTIONS, load_seed_csv
 from martlake.sinks import files
 from martlake.sinks.serving import ParquetServingStore, publish_table, serving_columns, serving_type
+from martlake.sources.tables import read_table
 
 
 def test_serving_types():
@@ -81,7 +82,7 @@ def test_failed_commit_raises_and_a_retry_lands_the_batch_once(spark, scratch, m
 def test_load_seed_csv(spark, scratch):
     schema = "id bigint, name string, address string"
     # Made-up seed rows: a multi-line address, doubled quotes, a comma and a NULL.
-    rows = [(1, 'Toko "Satu"', "Jalan A No. 1,\nKota"), (2, None, "x"), (3, "Tiga", None)]
+    rows = [(1, 'Toko "Satu"', "Jalan A No. 1,\nKota"), (2, None, "x"), (3, " Tiga ", None), (4, "", " ")]
     good = spark.createDataFrame(rows, schema)
     good.coalesce(1).write.options(**SEED_CSV_OPTIONS).csv(f"{scratch}/branch_csv")
     (part,) = [f for f in os.listdir(f"{scratch}/branch_csv") if f.endswith(".csv")]
@@ -95,11 +96,22 @@ def test_load_seed_csv(spark, scratch):
     declared = good.schema
     schemas = {"branch": declared, "broken": declared}
     report = {r.table_name: (r.status, r.row_count) for r in load_seed_csv(spark, manifest, f"{scratch}/tables", schemas).collect()}
-    assert report == {"branch": ("loaded", 3), "broken": ("failed", None), "tbl_sales": ("missing", None)}
+    assert report == {"branch": ("loaded", 4), "broken": ("failed", None), "tbl_sales": ("missing", None)}
     loaded = sorted(map(tuple, files.read_folder(spark, f"{scratch}/tables/branch").collect()))
     assert loaded == sorted(rows)
 
 
+def test_seed_tables_load_value_for_value(spark, mid_root, scratch):
+    tables = ["branch", "customers", "employee", "employee_schedule", "product", "promotions"]
+    for table in tables:
+        read_table(spark, mid_root, table).coalesce(1).write.options(**SEED_CSV_OPTIONS).csv(f"{scratch}/{table}_csv")
+    manifest = {t: files.fs.list_files(spark, f"{scratch}/{t}_csv/part-*.csv")[0] for t in tables}
+    load_seed_csv(spark, manifest, f"{scratch}/tables")
+    for table in tables:
+        source, loaded = read_table(spark, mid_root, table), files.read_folder(spark, f"{scratch}/tables/{table}")
+        assert source.exceptAll(loaded).isEmpty() and loaded.exceptAll(source).isEmpty(), table
+
+
 def test_merge_tree_ddl():
     from martlake.sinks.serving import create_table_ddl
 
