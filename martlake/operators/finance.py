@@ -26,15 +26,15 @@ from martlake.functions.periods import GRAINS
 from martlake.operators import ledger as L
 
 
-def _measures(has_fact: int, **given: Column) -> list[Column]:
+def _measures(fact_rows: int, **given: Column) -> list[Column]:
     """The measure columns of a row; a measure that is not given is NULL."""
     types = {"unit_sold": "long", "gmv": "long", "gross_x100": "decimal(38,0)", "outcome": EXACT, "revenue": EXACT}
     measures = [given.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in types.items()]
-    return [*measures, F.lit(has_fact).alias("has_fact")]
+    return [*measures, F.lit(fact_rows).cast("long").alias("fact_rows")]
 
 
 def finance_cells(fact: DataFrame, fixed_costs: DataFrame) -> DataFrame:
-    """Per (branch_id, day) sums of every finance measure, and whether a fact row is present.
+    """Per (branch_id, day) sums of every finance measure, and the number of fact rows.
 
     ``fact`` needs ``profit`` beside the fact columns.  Each fact row holds
     its own measures and those of the ledger rows it books (income, a
@@ -49,7 +49,7 @@ def finance_cells(fact: DataFrame, fixed_costs: DataFrame) -> DataFrame:
         "branch_id",
         F.to_date("order_date").alias("day"),
         *_measures(
-            has_fact=1,
+            fact_rows=1,
             unit_sold=quantity,
             gmv=quantity * price,
             gross_x100=price * F.col("profit") * quantity,
@@ -57,7 +57,7 @@ def finance_cells(fact: DataFrame, fixed_costs: DataFrame) -> DataFrame:
             revenue=F.when(L.books_income() & F.col("id").isNotNull(), L.income_amount()),
         ),
     )
-    from_costs = fixed_costs.select("branch_id", F.to_date("date").alias("day"), *_measures(has_fact=0, outcome=F.col("amount")))
+    from_costs = fixed_costs.select("branch_id", F.to_date("date").alias("day"), *_measures(fact_rows=0, outcome=F.col("amount")))
     return _sum_measures(from_sales.unionByName(from_costs), ["branch_id", "day"])
 
 
@@ -68,7 +68,7 @@ def _sum_measures(df: DataFrame, keys: list[str | Column]) -> DataFrame:
         F.sum("gross_x100").alias("gross_x100"),
         F.sum("outcome").alias("outcome"),
         F.sum("revenue").alias("revenue"),
-        F.max("has_fact").alias("has_fact"),
+        F.sum("fact_rows").alias("fact_rows"),
     )
 
 
@@ -106,7 +106,7 @@ def finance_report(
             (_gross(F.col("gross_x100")) - F.col("outcome")).cast("double").alias("net_profit"),
         )
 
-    grouped = _sum_measures(df, keys).filter(F.col("has_fact") == 1)
+    grouped = _sum_measures(df, keys).filter(F.col("fact_rows") > 0)
     known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
     def measure(c: Column) -> Column:
@@ -129,6 +129,15 @@ def finance_report(
     return grouped.select(*keys, *[out[c].alias(c) for c in order])
 
 
+def published_cells(cells: DataFrame) -> DataFrame:
+    """The cells as a table of their own, to check or to add up by other groups."""
+    return cells.select(
+        "branch_id", F.col("day").alias("date"), "fact_rows", "unit_sold", "gmv",
+        F.col("outcome").cast("double").alias("outcome"), F.col("revenue").cast("double").alias("revenue"),
+        _gross(F.col("gross_x100")).cast("double").alias("gross_profit"),
+    )
+
+
 def _gross(gross_x100: Column) -> Column:
     return (gross_x100 / F.lit(100)).cast(EXACT)
 
@@ -221,3 +230,22 @@ BRANCH_FINANCE_PERFORMANCE_SQL = _finance_sql(None, True)
 BRANCH_DAILY_FINANCE_PERFORMANCE_SQL = _finance_sql("date", True)
 BRANCH_WEEKLY_FINANCE_PERFORMANCE_SQL = _finance_sql("week", True)
 BRANCH_MONTHLY_FINANCE_PERFORMANCE_SQL = _finance_sql("month", True)
+
+
+def _cells_sql() -> str:
+    from martlake.operators.facts import FACT_CTE
+
+    day = _PERIOD_SQL["date"]
+    total = "CAST(sum(CASE WHEN {} THEN CAST(amount AS DECIMAL(38,2)) END) AS DOUBLE)"
+    return f"""WITH {FACT_CTE},
+{L.LEDGER_CTE},
+f AS (SELECT branch_id, {day.format(ts="order_date")} AS date, count(*) AS fact_rows, CAST(sum(quantity) AS BIGINT) AS unit_sold,
+        CAST(sum(quantity * price) AS BIGINT) AS gmv, CAST(sum(price * profit * quantity) AS DOUBLE) / 100 AS gross_profit FROM fact GROUP BY 1, 2),
+l AS (SELECT branch_id, {day.format(ts="date")} AS date, {total.format("type = 'outcome'")} AS outcome,
+        {total.format("type = 'income' AND sales_id IS NOT NULL")} AS revenue FROM ledger GROUP BY 1, 2)
+SELECT coalesce(f.branch_id, l.branch_id) AS branch_id, coalesce(f.date, l.date) AS date, coalesce(fact_rows, 0) AS fact_rows,
+       unit_sold, gmv, outcome, revenue, gross_profit
+FROM f FULL JOIN l ON f.branch_id IS NOT DISTINCT FROM l.branch_id AND f.date IS NOT DISTINCT FROM l.date"""
+
+
+FINANCE_CELLS_SQL = _cells_sql()

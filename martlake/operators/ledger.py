@@ -179,6 +179,30 @@ def to_published(entries: DataFrame) -> DataFrame:
     return entries.withColumn("amount", F.col("amount").cast("double")).select(*LEDGER_COLUMNS)
 
 
+def ledger_by_branch_month(entries: DataFrame, branch: DataFrame) -> DataFrame:
+    """Ledger amounts per branch, month and description, to reconcile the ledger with the finance reports.
+
+    ``revenue`` is the income that the finance reports count: that of sales
+    with an id.
+    """
+    from martlake.functions.periods import month_of
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("amount").cast(EXACT))).cast("double")
+
+    income = F.col("type") == INCOME
+    totals = entries.groupBy("branch_id", month_of(F.col("date")).alias("month"), "description").agg(
+        F.count(F.lit(1)).alias("entries"),
+        total(F.col("type") == OUTCOME).alias("outcome"),
+        total(income).alias("income"),
+        total(income & F.col("sales_id").isNotNull()).alias("revenue"),
+    )
+    names = branch.select(F.col("id").alias("branch_id"), F.col("name").alias("branch_name"))
+    return totals.join(names, "branch_id", "left").select(
+        "branch_id", "month", "description", "branch_name", "entries", "outcome", "income", "revenue"
+    )
+
+
 def branch_monthly_statement(entries: DataFrame, branch: DataFrame) -> DataFrame:
     """Monthly income statement per branch: income, expenses, their difference and entry count.
 
@@ -272,3 +296,18 @@ GROUP BY 1, 2, 3
 
 
 BRANCH_MONTHLY_STATEMENT_SQL = _statement_sql()
+
+
+def _reconciliation_sql() -> str:
+    from martlake.operators.facts import FACT_CTE
+
+    total = "CAST(sum(CASE WHEN {} THEN CAST(amount AS DECIMAL(38,2)) END) AS DOUBLE)"
+    return f"""WITH {FACT_CTE},
+{LEDGER_CTE}
+SELECT branch_id, CAST(date_trunc('month', CAST(timezone('UTC', date) AS DATE)) AS DATE) AS month, description, any_value(b.name) AS branch_name,
+       count(*) AS entries, {total.format("type = 'outcome'")} AS outcome, {total.format("type = 'income'")} AS income,
+       {total.format("type = 'income' AND sales_id IS NOT NULL")} AS revenue
+FROM ledger LEFT JOIN branch b ON b.id = branch_id GROUP BY 1, 2, 3"""
+
+
+LEDGER_BY_BRANCH_MONTH_SQL = _reconciliation_sql()

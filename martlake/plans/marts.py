@@ -3,7 +3,7 @@
 ``root`` is the landing folder holding one Parquet table per name.  Every
 job reads the whole landed tables and builds its result declaratively, so
 Catalyst pushes the status filters into the landing scan and prunes unread
-columns.  Nothing here writes; publishing is the refresh job's work.
+columns.  Nothing here writes; ``published`` and ``refresh`` do.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ def _fact(spark: SparkSession, root: str, with_profit: bool = False) -> DataFram
     )
 
 
+def sales_with_profit(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with each product's margin percent beside it."""
+    return _fact(spark, root, with_profit=True)
+
+
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Completed sales with product, promotion and net amount."""
     return _fact(spark, root)
@@ -75,7 +80,7 @@ def rfm_segmented(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLIC
 
 
 def _finance(spark: SparkSession, root: str, report: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    fact = _fact(spark, root, with_profit=True)
+    fact = sales_with_profit(spark, root)
     branch = read_table(spark, root, "branch")
     fixed = ledger.fixed_cost_legs(read_table(spark, root, "employee"), branch, policy)
     grain, by_branch = finance.REPORTS[report]
