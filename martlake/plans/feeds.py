@@ -137,7 +137,7 @@ def upsert_landing(spark: SparkSession, landing: str, msgs: DataFrame) -> DataFr
 
     from martlake.sinks import fs
 
-    applied_path = f"{landing.rstrip('/')}/{APPLIED}"
+    applied_path = f"{files.current(spark, landing).rstrip('/')}/{APPLIED}"
     fed = feeds.typed_sales(msgs, keep_meta=True)
     if fs.exists(spark, applied_path):
         applied = spark.read.parquet(applied_path)

@@ -1,6 +1,7 @@
 """File sinks: snapshots, atomic table replacement and exactly-once batch appends.
 
-A table here is a folder of Parquet files.  Appends land as one committed
+A table here is a folder of Parquet files.  A table that is replaced keeps its
+versions in hidden sub-folders, and a pointer file names the current one.  Appends land as one committed
 sub-folder per batch (``batch-<stream>-<id>``), renamed into place from a
 hidden staging folder; a batch whose folder exists is already committed, so
 a retried micro-batch writes nothing twice.  Readers scan such a folder with
@@ -17,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from martlake.sinks import fs
 
 
+POINTER = "_current"
+VERSION = "_version"
+
+
 def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Parquet copy of a derived table; write errors propagate."""
     df.write.mode(mode).parquet(path)
@@ -27,28 +32,35 @@ def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> Da
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
+def current(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table at ``path`` now: its current version, or ``path`` if it was never replaced."""
+    version = fs.read_text(spark, f"{path.rstrip('/')}/{POINTER}")
+    return f"{path.rstrip('/')}/{version}" if version else path
+
+
 def read_folder(spark: SparkSession, path: str, schema=None, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a table folder together with its committed batch sub-folders."""
+    """Read a table's current version together with its committed batch sub-folders."""
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(current(spark, path))
 
 
 def swap_in(spark: SparkSession, staging: str, path: str) -> str | None:
-    """Make the staged folder the table at ``path``; the previous version is renamed aside and kept."""
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    previous = None
-    if fs.exists(spark, path):
-        previous = f"{parent}/_previous-{name}-{uuid.uuid4().hex[:12]}"
-        if not fs.rename(spark, path, previous):
-            raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(spark, staging, path):
-        if previous:
-            fs.rename(spark, previous, path)
+    """Make the staged folder the current version of the table at ``path``.
+
+    The folder moves below the table first; then one small pointer file is
+    replaced, which is the only step that readers notice.  Returns the folder
+    of the previous version, or None.  Earlier versions stay until they are
+    deleted by hand: running readers may still need them.
+    """
+    previous = current(spark, path) if fs.exists(spark, path) else None
+    version = f"{VERSION}-{uuid.uuid4().hex[:12]}"
+    if not fs.rename(spark, staging, f"{path.rstrip('/')}/{version}"):
         raise RuntimeError(f"could not move the new version into {path}")
+    fs.replace_file(spark, f"{path.rstrip('/')}/{POINTER}", version)
     return previous
 
 
@@ -89,8 +101,10 @@ def append_batch_once(
     False when that batch was committed before (a retry).  A commit that
     fails for another reason raises, and the batch can be retried.
     """
-    target = f"{path.rstrip('/')}/batch-{writer}-{batch_id:012d}"
-    if fs.exists(spark, target):
+    name = f"batch-{writer}-{batch_id:012d}"
+    target = f"{current(spark, path).rstrip('/')}/{name}"
+    # A batch committed to an earlier version has been carried over into the current one.
+    if any(fs.list_dirs(spark, f"{path.rstrip('/')}/{folder}{name}") for folder in ("", f"{VERSION}-*/")):
         return False
     staging = f"{path.rstrip('/')}/_staging-{writer}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     try:

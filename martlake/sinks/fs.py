@@ -6,6 +6,8 @@ on local disks; the same calls work for any Hadoop-compatible store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +45,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file so that readers see either the old or the new content."""
+    jvm, (_, target) = spark.sparkContext._jvm, _fs(spark, path)
+    staged = f"{path}-{uuid.uuid4().hex[:12]}"
+    write_text(spark, staged, text)
+    option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(jvm.org.apache.hadoop.fs.Path(staged), target, options)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging folder)."""
     fs, p = _fs(spark, path)

@@ -138,7 +138,7 @@ class ParquetServingStore:
         path = self.table_path(table)
         if mode == "overwrite":
             files.swap_in(spark, staging, path)
-        elif not fs.rename(spark, staging, f"{path}/batch-publish-{uuid.uuid4().hex[:12]}"):
+        elif not fs.rename(spark, staging, f"{files.current(spark, path)}/batch-publish-{uuid.uuid4().hex[:12]}"):
             raise RuntimeError(f"could not append to {path}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -166,14 +166,23 @@ class JdbcServingStore:
             conn.close()
 
     def create_table_if_absent(self, spark: SparkSession, table: str, columns, keys: list[str]) -> list:
+        """Create the table if needed; returns the columns that it has."""
         self._execute(spark, create_table_ddl(table, columns, keys))
-        return columns
+        return serving_columns(self.read(spark, table).schema, keys)
 
     def write_staged(self, spark: SparkSession, staging: str, table: str, keys: list[str], mode: str) -> None:
-        rows = spark.read.parquet(staging)
+        """Append the staged rows, or load them into a second table and exchange the two in one step."""
+        rows, target = spark.read.parquet(staging), table
         if mode == "overwrite":
-            self._execute(spark, f"TRUNCATE TABLE `{table}`")
-        rows.write.jdbc(self.url, f"`{table}`", mode="append", properties=self.properties)
+            target = f"{table}_{uuid.uuid4().hex[:12]}"
+            self._execute(spark, create_table_ddl(target, serving_columns(rows.schema, keys), keys))
+        try:
+            rows.write.jdbc(self.url, f"`{target}`", mode="append", properties=self.properties)
+            if mode == "overwrite":
+                self._execute(spark, f"EXCHANGE TABLES `{target}` AND `{table}`")
+        finally:
+            if mode == "overwrite":
+                self._execute(spark, f"DROP TABLE `{target}`")
         fs.remove_own(spark, staging)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from martlake.schemas import TABLES
 from martlake.session import pin_utc
+from martlake.sinks import files
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,4 +24,4 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     """
     pin_utc(spark)
     schema = schema or TABLES[name]
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table_path(root, name))
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(files.current(spark, table_path(root, name)))

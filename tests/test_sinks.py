@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from martlake.plans.dimensions import SEED_CSV_OPTIONS, load_seed_csv
 from martlake.sinks import files
-from martlake.sinks.serving import ParquetServingStore, publish_table, serving_columns, serving_type
+from martlake.sinks.serving import JdbcServingStore, ParquetServingStore, publish_table, serving_columns, serving_type
 from martlake.sources.tables import read_table
 
 
@@ -59,6 +59,35 @@ def test_failed_computation_leaves_table_unchanged(spark, scratch):
     assert files.read_folder(spark, path).count() == 7
 
 
+def test_a_replacement_that_stops_halfway_leaves_the_whole_table(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    files.replace_table(spark, spark.range(3), path)
+    with monkeypatch.context() as broken:
+        broken.setattr(files.fs, "replace_file", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            files.replace_table(spark, spark.range(9), path)
+    assert files.read_folder(spark, path).count() == 3
+    files.append_batch_once(spark, spark.range(1), path, 0, "one")
+    merged = files.read_folder(spark, path)
+    files.replace_table(spark, merged, path)
+    assert not files.append_batch_once(spark, spark.range(1), path, 0, "one")
+    assert files.read_folder(spark, path).count() == 4
+
+
+def test_jdbc_overwrite_loads_before_it_swaps(spark, scratch, monkeypatch):
+    store, steps = JdbcServingStore("jdbc:none"), []
+    rows = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    monkeypatch.setattr(JdbcServingStore, "_execute", lambda self, _, sql: steps.append(sql.split(" (")[0]))
+    monkeypatch.setattr(JdbcServingStore, "read", lambda self, *_: rows)
+    monkeypatch.setattr(type(rows.write), "jdbc", lambda self, url, table, **_: steps.append(f"load {table}"))
+    publish_table(spark, rows, store, "t", "id", mode="overwrite", staging_root=scratch)
+    second = steps[2].removeprefix("load ")
+    assert steps == ["CREATE TABLE IF NOT EXISTS `t`", f"CREATE TABLE IF NOT EXISTS {second}", f"load {second}",
+                     f"EXCHANGE TABLES {second} AND `t`", f"DROP TABLE {second}"]
+    with pytest.raises(ValueError, match="never altered"):
+        publish_table(spark, rows.withColumn("w", F.lit(1)), store, "t", "id", mode="overwrite", staging_root=scratch)
+
+
 def test_append_batch_once_is_idempotent_per_stream(spark, scratch):
     path = f"{scratch}/landing"
     spark.range(2).write.parquet(path)
