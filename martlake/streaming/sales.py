@@ -132,10 +132,14 @@ PARTITIONS = ["year", "month", "date", "hour"]
 
 def land_partitioned_sales_stream(
     spark: SparkSession, feed, target: str, checkpoint: str, trigger: Trigger = Trigger(),
-    delay_hours: int = 1, source: str = "retail_sales",
+    delay_hours: int = 1, source: str = "retail_sales", files_per_hour: int = 2,
 ):
     """Tagged sales into Parquet partitioned by year, month, day and hour of the order time.
 
+    Each micro-batch gathers an hour's rows in at most ``files_per_hour``
+    tasks, and so in as many files; raise it where one hour is too much for
+    two tasks.
+
     The stream's progress is the latest order time it has seen (reported by
     the event-time statistics of each micro-batch).  The query is stateless,
     so its watermark drops nothing and late rows still land in their
@@ -147,8 +151,9 @@ def land_partitioned_sales_stream(
     tagged = feeds.tag_and_bucket(typed_sales_stream(spark, feed), source).withWatermark(
         "order_date", f"{delay_hours} hours"
     )
+    part = F.pmod(F.xxhash64("id", "order_date", "product_id"), F.lit(files_per_hour))
     writer = (
-        tagged.writeStream.format("parquet")
+        tagged.repartition(*PARTITIONS, part).writeStream.format("parquet")
         .partitionBy(*PARTITIONS)
         .option("path", target)
         .option("checkpointLocation", checkpoint)
@@ -163,7 +168,7 @@ def land_partitioned_sales_stream(
             query.awaitTermination()
             if query.exception():
                 raise query.exception()
-            marker.mark(max_event_time(query.recentProgress))
+            marker.mark(max_event_time(query.recentProgress), everything=True)
         finally:
             spark.streams.removeListener(marker)
     return query
@@ -189,18 +194,21 @@ class PartitionMarker(StreamingQueryListener):
         self.query_id: str | None = None
         self.progress: dt.datetime | None = None
 
-    def mark(self, latest: dt.datetime | None) -> list[str]:
+    def mark(self, latest: dt.datetime | None, everything: bool = False) -> list[str]:
+        """Mark the hours that closed since the last call; all closed hours at first, or if asked for."""
+        since = None if everything or self.progress is None else self.progress - self.delay
         if latest is not None and (self.progress is None or latest > self.progress):
             self.progress = latest
         if self.progress is None:
             return []
-        return mark_closed_partitions(self.spark, self.target, self.progress - self.delay)
+        return mark_closed_partitions(self.spark, self.target, self.progress - self.delay, since)
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
-        if self.query_id is None or str(event.progress.id) == self.query_id:
+        # Other queries report here too, also before this one's id is known.
+        if self.query_id is not None and str(event.progress.id) == self.query_id:
             self.mark(max_event_time([event.progress]))
 
     def onQueryIdle(self, event) -> None:
@@ -210,16 +218,32 @@ class PartitionMarker(StreamingQueryListener):
         pass
 
 
-def mark_closed_partitions(spark: SparkSession, target: str, closed_before: dt.datetime) -> list[str]:
-    """Write ``_SUCCESS`` into every hour partition that ended at or before ``closed_before``."""
+def hour_folder(target: str, hour: dt.datetime) -> str:
+    return f"{target.rstrip('/')}/year={hour:%Y}/month={hour:%m}/date={hour:%d}/hour={hour:%H}"
+
+
+def mark_closed_partitions(
+    spark: SparkSession, target: str, closed_before: dt.datetime, since: dt.datetime | None = None
+) -> list[str]:
+    """Write ``_SUCCESS`` into every hour partition that ended at or before ``closed_before``.
+
+    With ``since``, only the hours that ended after it are looked at, by name;
+    without, all partitions are listed.
+    """
+    if since is None:
+        hours = []
+        for folder in fs.list_dirs(spark, f"{target.rstrip('/')}/year=*/month=*/date=*/hour=*"):
+            values = [part.split("=", 1)[1] for part in folder.rstrip("/").split("/")[-4:]]
+            # The partition of rows without an order time never closes.
+            if all(v.isdigit() for v in values):
+                hours.append(dt.datetime(*map(int, values)))
+    else:
+        first = since.replace(minute=0, second=0, microsecond=0)
+        hours = [first + dt.timedelta(hours=i) for i in range(int((closed_before - first) / dt.timedelta(hours=1)))]
     marked = []
-    for folder in fs.list_dirs(spark, f"{target.rstrip('/')}/year=*/month=*/date=*/hour=*"):
-        parts = dict(p.split("=", 1) for p in folder.rstrip("/").split("/")[-4:])
-        try:
-            start = dt.datetime(int(parts["year"]), int(parts["month"]), int(parts["date"]), int(parts["hour"]))
-        except ValueError:
-            continue  # the partition of rows without an order time never closes
-        if start + dt.timedelta(hours=1) <= closed_before and not fs.exists(spark, f"{folder}/_SUCCESS"):
+    for hour in hours:
+        folder = hour_folder(target, hour)
+        if hour + dt.timedelta(hours=1) <= closed_before and fs.exists(spark, folder) and not fs.exists(spark, f"{folder}/_SUCCESS"):
             fs.write_text(spark, f"{folder}/_SUCCESS", "")
             marked.append(folder)
     return marked

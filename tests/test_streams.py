@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -91,6 +93,29 @@ def test_partitioned_landing_and_completion_markers(spark, small_root, scratch):
         assert start.timestamp() + 7200 <= latest.timestamp()
 
 
+    parts = [n for d, _, names in os.walk(f"{scratch}/out") for n in names if "hour=" in d and n.endswith(".parquet")]
+    hours = expected.select("year", "month", "date", "hour").distinct().count()
+    assert len(parts) <= 2 * hours
+
+
+def test_markers_follow_their_own_stream_only(spark, scratch):
+    def event(query: str, latest: str) -> SimpleNamespace:
+        return SimpleNamespace(progress=SimpleNamespace(id=query, eventTime={"max": latest}))
+
+    for hour in range(5):
+        os.makedirs(S.hour_folder(f"{scratch}/out", dt.datetime(2025, 3, 8, hour)))
+    marker = S.PartitionMarker(spark, f"{scratch}/out", delay_hours=1)
+    marker.onQueryProgress(event("other", "2025-03-09T00:00:00.000Z"))
+    marker.query_id = "own"
+    marker.onQueryProgress(event("other", "2025-03-09T00:00:00.000Z"))
+    marked = lambda: [h for h in range(5) if os.path.exists(f"{S.hour_folder(f'{scratch}/out', dt.datetime(2025, 3, 8, h))}/_SUCCESS")]
+    assert marked() == []
+    marker.onQueryProgress(event("own", "2025-03-08T03:10:00.000Z"))
+    assert marked() == [0, 1]
+    marker.onQueryProgress(event("own", "2025-03-08T05:00:00.000Z"))
+    assert marked() == [0, 1, 2, 3]
+
+
 def test_streaming_fact_equals_batch_fact(spark, small_root, scratch):
     feed = feed_of_root(small_root)
     product, promos = read_table(spark, small_root, "product"), read_table(spark, small_root, "promotions")
