@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.policy import DEFAULT_POLICY, SEGMENTS, Policy
+from martlake.policy import DEFAULT_POLICY, Policy
 
 
 def customers_retention(fact: DataFrame) -> DataFrame:
@@ -78,14 +78,15 @@ def rfm_segmented(fact: DataFrame, customers: DataFrame, policy: Policy = DEFAUL
     groups = groups.withColumn("_cuts", cuts)
     f_cut, m_cut = F.col("_cuts.f"), F.col("_cuts.m")
     r, f, m = F.col("recency"), F.col("frequency"), F.col("monetary")
+    # The first rule that holds names the segment.
     segment = (
-        F.when((r <= 30) & (f >= f_cut) & (m >= m_cut), SEGMENTS[0])
-        .when((f >= f_cut) & (m >= m_cut), SEGMENTS[1])
-        .when((f >= f_cut) & (r >= 90), SEGMENTS[2])
-        .when(f >= f_cut, SEGMENTS[3])
-        .when(m >= m_cut, SEGMENTS[4])
-        .when((r <= 30) & (f == 1), SEGMENTS[5])
-        .otherwise(SEGMENTS[6])
+        F.when((r <= 30) & (f >= f_cut) & (m >= m_cut), "Perfect Customers")
+        .when((f >= f_cut) & (m >= m_cut), "Good Customers")
+        .when((f >= f_cut) & (r >= 90), "Loyal But inactive")
+        .when(f >= f_cut, "Loyal Customers")
+        .when(m >= m_cut, "Big Spenders")
+        .when((r <= 30) & (f == 1), "New Customers")
+        .otherwise("Just Customers")
     )
     return groups.select(
         "customer_id",

@@ -14,11 +14,12 @@ from martlake.schemas import LANDING
 
 
 def latest_by_key(df: DataFrame, key: str, order: list[Column], columns: list[str]) -> DataFrame:
-    """One row per non-NULL ``key``: the row whose ``order`` struct is greatest."""
+    """One row per non-NULL ``key``: the row whose ``order`` struct is greatest, ties going to the greatest row."""
+    row = F.struct(*[F.col(c) for c in columns])
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*order)).alias("_v"))
+        .agg(F.max_by(row, F.struct(*order, row)).alias("_v"))
         .select("_v.*")
     )
 

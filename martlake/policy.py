@@ -45,14 +45,3 @@ OPERATIONS_TEXT = "Expenses Operational Branch "
 UTILITIES_TEXT = "Expenses Water and Electricity "
 IT_TEXT = "IT & Technology "
 MAINTENANCE_TEXT = "Maintenance, Service, and Cleaning Branch "
-
-# Segment names of the recency-frequency-monetary rules, first match wins.
-SEGMENTS = (
-    "Perfect Customers",
-    "Good Customers",
-    "Loyal But inactive",
-    "Loyal Customers",
-    "Big Spenders",
-    "New Customers",
-    "Just Customers",
-)

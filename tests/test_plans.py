@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from martlake.operators import feeds as feed_ops
 from martlake.plans import feeds, marts, refresh
 from martlake.sinks.serving import ParquetServingStore
 from tests.oracle import assert_same_rows
@@ -29,10 +30,15 @@ def test_status_filters_and_pruning_reach_the_landing_scan(spark, small_root):
 
 
 def test_topic_filter_reaches_the_feed_scan(spark, small_root):
-    text = plan_text(feeds.normalize_oracle_sales(spark, small_root))
+    text = plan_text(feed_ops.normalize_oracle_sales(feeds.messages(spark, small_root)))
     assert "EqualTo(topic,orasrc.RETAIL.SALES)" in text
 
 
+def test_all_sales_topics_are_read_and_parsed_once(spark, small_root):
+    plan = feeds.type_sales(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("from_json") == 1
+
+
 @pytest.mark.parametrize("name", [
     "fact_sales", "sum_transactions", "rfm_segmented", "customers_retention",
     "branch_weekly_finance_performance", "finance_performance",
