@@ -54,8 +54,8 @@ MIN_TOXIC_TEXTS = 4
 MIN_TOXIC_SHARE = 0.4
 # The model keeps the features that are in most toxic texts, this many at most.
 MAX_FEATURES = 50_000
-# The weights are fitted on about this many labelled texts; features are counted on all of them.
-TRAINING_TEXTS = 20_000
+# The model learns from about this many labelled texts, drawn by a hash of the id.
+TRAINING_TEXTS = 30_000
 THRESHOLD = 0.3
 
 
@@ -234,9 +234,9 @@ def fit_weights(labels: np.ndarray, active: list[list[int]], size: int, rounds:
 def fit_toxicity(labelled: DataFrame, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Features, their weights and the bias, learned from ``text`` and ``toxic`` (0 or 1) of ``labelled``.
 
-    Features are chosen by counts over all labelled texts; their weights are
-    fitted on a sample of about TRAINING_TEXTS.  Without any label of both
-    kinds nothing is learned, and every text gets the same low score.
+    The driver gets the counts of the features chosen, and which of them each
+    text has.  Without any label of both kinds nothing is learned, and every
+    text gets the same low score.
     """
     counts = labelled.mapInArrow(partial(_count_features, characters), "feature long, toxic int, other int")
     chosen = (
@@ -245,9 +245,7 @@ def fit_toxicity(labelled: DataFrame, characters: np.ndarray) -> tuple[np.ndarra
         .orderBy(F.desc("toxic"), "feature").limit(MAX_FEATURES)
     )
     chosen = np.sort(np.array([r["feature"] for r in chosen.collect()], np.int64))
-    share = min(1.0, TRAINING_TEXTS / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) < int(1e6 * share) + 1)
-    rows = sample.mapInArrow(partial(_active_features, characters, chosen), "toxic int, active array<long>").toArrow()
+    rows = labelled.mapInArrow(partial(_active_features, characters, chosen), "toxic int, active array<long>").toArrow()
     if not len(chosen) or not rows.num_rows:
         return np.zeros(0, np.int64), np.zeros(0), -4.0
     active = [np.searchsorted(chosen, a).tolist() for a in rows["active"].to_pylist()]
@@ -280,12 +278,23 @@ def score_toxicity(docs: DataFrame, characters: np.ndarray, model: tuple[np.ndar
     return docs.select("doc_id", "text").mapInArrow(partial(_score, characters, *model), "doc_id long, score double")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """About TRAINING_TEXTS documents with their label: doc_id, text and toxic (0 or 1; other values are left out).
+
+    The labels drawn are few enough to go to every task, so texts need not be
+    shuffled to meet them.
+    """
+    labels = labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic")).filter("toxic IN (0, 1)")
+    per_million = int(1e6 * TRAINING_TEXTS / max(1, labels.count())) + 1
+    drawn = labels.filter(F.pmod(F.xxhash64("label_id", F.lit("toxicity")), F.lit(1_000_000)) < per_million)
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("label_id"))
+    return materialise(found.select("doc_id", "text", "toxic"), "toxicity-labels")
+
+
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents, by a model that has not seen the labels of the held-out quarter."""
     docs = read_documents(spark, root, "doc_id", "text")
     characters = character_model(docs)
-    labels = spark.read.parquet(f"{root}/labels.parquet").select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic"))
-    labelled = docs.filter(~held_out()).join(labels.filter("toxic IN (0, 1)"), F.col("doc_id") == F.col("label_id"))
-    labelled = materialise(labelled.select("doc_id", "text", "toxic"), "toxicity-labels")
+    labelled = labelled_texts(docs, spark.read.parquet(f"{root}/labels.parquet").filter(~held_out()))
     scored = score_toxicity(docs, characters, fit_toxicity(labelled, characters))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
