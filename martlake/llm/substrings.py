@@ -7,11 +7,12 @@ pairs the same name.  What happens to a symbol depends on a few words around
 it only; equal passages therefore end up with equal symbols in their interior,
 whatever surrounds them.
 
-Each window of consecutive words is keyed by the highest symbol that the
-window alone determines.  Neighbouring windows mostly share a key, so a
-document becomes a short list of keyed stretches.  Stretches that agree word
-for word are settled by the smallest document that has them; only where one
-key occurs in different stretches are single windows compared.
+Each window of consecutive words is keyed by the longest pair of neighbouring
+symbols that the window alone determines.  Neighbouring windows mostly share a
+key, so a document becomes a short list of keyed stretches.  Most keys occur in
+one document only and are dropped.  Stretches that agree word for word are
+settled by the smallest document that has them; only where one key occurs in
+different stretches are single windows compared.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from martlake.llm.kernels import BASE, BASE_INVERSE, mix, powers, slices
 from martlake.llm.stages import bound_batches, materialise, read_documents
 
 WINDOW_WORDS = 50
-ROUNDS = 5
+ROUNDS = 3
 
 STRETCH = "key long, context long, doc_id long, first int, last int"
 
@@ -95,10 +96,12 @@ class Ranges:
 def window_keys(words: np.ndarray, firsts: np.ndarray, length: int, starts: np.ndarray, ranges: Ranges) -> np.ndarray:
     """A key for each window that begins at ``starts``; equal windows have equal keys.
 
-    The key is the longest symbol determined within the window, or a hash of
-    the window where there is none, as inside long runs.
+    The key is the longest pair of symbols determined within the window, or a
+    hash of the window where there is none, as inside long runs.
     """
     names, lengths, low, high = recompress(words, firsts)
+    names, lengths = mix(names[:-1] * np.uint64(BASE) + names[1:]), lengths[:-1] + lengths[1:]
+    low, high = low[:-1], high[1:]
     begin = np.searchsorted(low, starts, side="left")
     end = np.searchsorted(high, starts + length - 1, side="right")
     best = [(np.minimum(lengths, 31).astype(np.uint64) << np.uint64(58)) | (names >> np.uint64(6))]
@@ -174,6 +177,11 @@ def repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Data
     document with a smaller doc_id.  Word positions count from 0.
     """
     stretches = materialise(docs.mapInArrow(partial(_stretches, window_words), STRETCH), "stretches")
+    shared = (
+        stretches.groupBy(F.col("key").alias("shared")).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .filter("low < high").select("shared")
+    )
+    stretches = materialise(stretches.join(shared, F.col("key") == F.col("shared")).drop("shared"), "shared-stretches")
     contexts = stretches.groupBy("key", "context").agg(F.min("doc_id").alias("owner"))
     differing = (
         stretches.groupBy("key").agg(F.min("context").alias("c"), F.max("context").alias("d")).filter("c <> d")
@@ -188,12 +196,14 @@ def repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Data
         "settled",
     )
     open_ = settled.filter("NOT repeated").groupBy(F.col("doc_id").alias("open_id")).agg(F.collect_list(F.struct("key", "first", "last")).alias("open"))
-    single = materialise(
+    single = (
         docs.join(open_, F.col("doc_id") == F.col("open_id")).select("doc_id", "text", "open")
-        .mapInArrow(partial(_single_windows, window_words), "key long, window long, doc_id long, at int"),
-        "windows",
+        .mapInArrow(partial(_single_windows, window_words), "key long, window long, doc_id long, at int")
+    )
+    owners = (
+        single.groupBy(F.col("key").alias("k"), F.col("window").alias("w")).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"))
+        .filter("owner < other").select("k", "w", "owner")
     )
-    owners = single.groupBy(F.col("key").alias("k"), F.col("window").alias("w")).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).filter("owner < other")
     late = single.join(owners, (F.col("key") == F.col("k")) & (F.col("window") == F.col("w"))).filter("doc_id > owner")
     return settled.filter("repeated").select("doc_id", "first", "last").union(late.select("doc_id", "at", "at"))
 
@@ -232,12 +242,13 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     """
     bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = repeated_passages(docs.filter("doc_id IS NOT NULL"), window_words)
-    by_doc = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    # Both uses of the named rows read the same columns by doc_id, so Spark shuffles the texts once.
+    named = docs.filter("doc_id IS NOT NULL")
+    by_doc = repeated_passages(named, window_words).groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     by_doc = by_doc.select("found_id", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts"))
-    return docs.join(by_doc, F.col("doc_id") == F.col("found_id"), "left").select("doc_id", "text", "firsts", "lasts").mapInArrow(
-        partial(_cut, window_words), "doc_id long, n_words long, n_removed long, kept_text string"
-    )
+    found = named.join(by_doc, F.col("doc_id") == F.col("found_id"), "left").select("doc_id", "text", "firsts", "lasts")
+    nameless = docs.filter("doc_id IS NULL").select("doc_id", "text", *(F.lit(None).cast("array<int>").alias(x) for x in ("firsts", "lasts")))
+    return found.union(nameless).mapInArrow(partial(_cut, window_words), "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
