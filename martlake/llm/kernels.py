@@ -20,7 +20,7 @@ IS_CONTINUATION = (np.arange(256) & 0xC0) == 0x80
 TO_LOWER = np.arange(256, dtype=np.uint8)
 TO_LOWER[65:91] += 32
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Texts go to Python in batches of at most this many bytes, so that a worker's
 # memory does not depend on how long the documents are.
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:

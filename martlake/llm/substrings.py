@@ -93,11 +93,22 @@ class Ranges:
         return mix((self.sums[end] - self.sums[first]) * self.inverse[first] + (end - first).astype(np.uint64))
 
 
-def window_keys(words: np.ndarray, firsts: np.ndarray, length: int, starts: np.ndarray, ranges: Ranges) -> np.ndarray:
+def smallest_in_windows(values: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
+    """The smallest of each ``length`` consecutive values that begin at ``starts``."""
+    smallest, width = values, 1
+    while 2 * width <= length:
+        smallest = np.minimum(smallest[:-width], smallest[width:])
+        width *= 2
+    return np.minimum(smallest[starts], smallest[starts + length - width])
+
+
+def window_keys(words: np.ndarray, firsts: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
     """A key for each window that begins at ``starts``; equal windows have equal keys.
 
-    The key is the longest pair of symbols determined within the window, or a
-    hash of the window where there is none, as inside long runs.
+    The key is the longest pair of symbols determined within the window.
+    Where there is none, as inside runs and periodic texts, it comes from the
+    window's smallest and largest word hash, which stay the same all along
+    such a text.
     """
     names, lengths, low, high = recompress(words, firsts)
     names, lengths = mix(names[:-1] * np.uint64(BASE) + names[1:]), lengths[:-1] + lengths[1:]
@@ -117,7 +128,9 @@ def window_keys(words: np.ndarray, firsts: np.ndarray, length: int, starts: np.n
         at = np.flatnonzero((level == k) & (size > 0))
         keys[at] = np.maximum(best[k][begin[at]], best[k][end[at] - (1 << int(k))])
     bare = np.flatnonzero(size <= 0)
-    keys[bare] = ranges.hash(starts[bare], starts[bare] + length) >> np.uint64(6)
+    if len(bare):
+        low_word, high_word = (smallest_in_windows(x, length, starts[bare]) for x in (words, ~words))
+        keys[bare] = mix(low_word * np.uint64(BASE) + high_word) >> np.uint64(6)
     return keys
 
 
@@ -133,7 +146,7 @@ def _stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 continue
             starts = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts) + firsts[doc]
             ranges = Ranges(words)
-            keys = window_keys(words, firsts, length, starts, ranges)
+            keys = window_keys(words, firsts, length, starts)
             first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])))
             last = np.append(first[1:], len(keys)) - 1
             context = ranges.hash(starts[first], starts[last] + length)
