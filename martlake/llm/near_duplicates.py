@@ -292,7 +292,7 @@ def _settle_strays(strays: DataFrame, components: DataFrame, sets: DataFrame, pe
 
     return (
         dealt(members, "m", "s", False).unionByName(dealt(strays, "s", "m", True))
-        .groupBy("main", "m_block", "s_block").applyInPandas(partial(_link_strays, percent), "a long, b long")
+        .groupBy("main", "m_block", "s_block").applyInPandas(lambda block: _link_strays(percent, block), "a long, b long")
     )
 
 
