@@ -33,10 +33,12 @@ class RepetitionRules:
     window_words: int = 5
     max_window_percent: int = 20
     # Passages of this length or more that occur twice or more: the part of the
-    # text they cover, and the longest one, of all words.
+    # text they cover, and the longest one, of all words.  Their words are also in
+    # repeated windows, and a passage covers at least two places, so each limit only
+    # matters if it is well below the one before it.
     passage_words: int = 8
-    max_covered_percent: int = 30
-    max_longest_percent: int = 25
+    max_covered_percent: int = 12
+    max_longest_percent: int = 5
 
 
 def longest_repeats(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
