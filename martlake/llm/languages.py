@@ -4,8 +4,8 @@ A text is a vector of letter trigrams, weighted by term frequency and inverse
 document frequency and normalised.  Each language has several centroids, found
 by clustering its training texts, so that different registers of a language
 need not average out.  A text belongs to the language of the centroid with the
-highest cosine; if even that one is much further away than texts of its length
-usually are, the text is rejected.
+highest cosine; if even that one is much further away than nearly all texts of
+the language are at that length, the text is rejected.
 """
 
 from __future__ import annotations
@@ -27,8 +27,15 @@ FEATURES = 1 << 13
 CENTROIDS = 4
 # The classifier is fitted on about this many texts of each language, drawn by a hash of the id.
 TRAINING_TEXTS = 800
-# A text is rejected if its squared cosine is below this share of what its length lets expect.
-EXPECTED_SHARE = 0.003
+# Cosines grow with the length of a text, so what is usual is learned for the first 8, 16, 32, ... characters of
+# the training texts, as long as this many texts are that long.
+LENGTHS = 2 ** np.arange(3, 14)
+MIN_LONG_TEXTS = 20
+# A text is rejected if its cosine is below this share of the one that all but a few percent of texts reach.
+LOW_PERCENT = 2
+LOW_SHARE = 0.5
+# It is also rejected below this cosine, whatever the language's texts are like.
+LEAST_COSINE = 0.01
 UNKNOWN = "und"
 
 
@@ -79,12 +86,12 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``centroids`` by row, the language of each, and the trigrams at which its texts reach half their final cosine."""
+    """``centroids`` by row, the language of each, and the least cosine of its texts for each of LENGTHS."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    half_length: np.ndarray
+    least: np.ndarray
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine with its nearest centroid, and whether the text is rejected."""
@@ -95,9 +102,8 @@ class LanguageModel:
         cosines = weigh(counts, self.idf) @ self.centroids.T
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(texts)), best], 0, 1)
-        length = counts.sum(axis=1)
-        expected = length / (length + self.half_length[best])
-        rejected = blank | (score**2 < EXPECTED_SHARE * expected)
+        length = np.maximum(np.searchsorted(LENGTHS, counts.sum(axis=1), side="right") - 1, 0)
+        rejected = blank | (score < self.least[best, length])
         return [UNKNOWN if b else self.languages[i] for i, b in zip(best, blank)], np.where(blank, 0, score), rejected
 
 
@@ -112,16 +118,45 @@ def _document_frequency(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"lang": [pdf["lang"].iloc[0]], "n": [len(pdf)], "seen": [seen.astype(np.float64)]})
 
 
+def least_cosines(texts: pd.Series, vectors: np.ndarray, centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The cosine below which a text is rejected, for each of LENGTHS.
+
+    Every text is compared with the centroids as they would be without it, or
+    a language of few texts would seem to have only texts close to them.
+    """
+    nearest = (vectors @ centroids.T).argmax(axis=1)
+    sums = np.stack([vectors[nearest == i].sum(axis=0) for i in range(len(centroids))])
+    own = sums[nearest]
+    without = np.sqrt(np.maximum((own**2).sum(axis=1) - 2 * (own * vectors).sum(axis=1) + 1, 0))
+    least = np.full(len(LENGTHS), LEAST_COSINE)
+    for k, length in enumerate(LENGTHS):
+        long = np.flatnonzero(texts.str.len() >= length)
+        if len(long) < MIN_LONG_TEXTS:
+            least[k:] = least[max(k - 1, 0)]
+            break
+        found = []
+        for at in range(0, len(long), 100):
+            rows = long[at : at + 100]
+            starts = weigh(trigram_counts(texts.iloc[rows].str[:length].tolist()), idf)
+            cosines = starts @ centroids.T
+            rest = (starts * (own[rows] - vectors[rows])).sum(axis=1)
+            cosines[np.arange(len(rows)), nearest[rows]] = np.where(without[rows] > 1e-3, rest / np.maximum(without[rows], 1e-3), 0)
+            found.append(cosines.max(axis=1)[starts.any(axis=1)])
+        found = np.concatenate(found)
+        if len(found):
+            least[k] = max(LEAST_COSINE, LOW_SHARE * np.percentile(found, LOW_PERCENT))
+    return least
+
+
 def _centroids(idf: np.ndarray, pdf: pd.DataFrame) -> pd.DataFrame:
     counts = np.concatenate([c.astype(np.float32) for c in _in_rows(pdf["text"])])
-    length = counts.sum(axis=1)
-    vectors = weigh(counts, idf.astype(np.float32))[length > 0]
+    full = counts.any(axis=1)
+    vectors = weigh(counts, idf.astype(np.float32))[full]
     if not len(vectors):
-        return pd.DataFrame({"lang": [], "half_length": [], "centroid": []})
+        return pd.DataFrame({"lang": [], "least": [], "centroid": []})
     found = cluster(vectors, CENTROIDS)
-    cosines = np.maximum((vectors @ found.T).max(axis=1), 1e-3)
-    half = float(np.median(length[length > 0] * (1 / cosines**2 - 1)))
-    return pd.DataFrame({"lang": pdf["lang"].iloc[0], "half_length": half, "centroid": list(found.astype(np.float64))})
+    least = least_cosines(pdf["text"][full], vectors, found, idf)
+    return pd.DataFrame({"lang": pdf["lang"].iloc[0], "least": [least] * len(found), "centroid": list(found.astype(np.float64))})
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
@@ -134,7 +169,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), np.zeros(0))
+        return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), np.zeros((0, len(LENGTHS))))
     per_million = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(1e6 * TRAINING_TEXTS / n) + 1)))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000))
     sample = materialise(labelled.filter(draw < per_million[F.col("lang")]), "language-sample")
@@ -142,11 +177,12 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     total = sum(r["n"] for r in seen)
     idf = np.log((1 + total) / (1 + sum((np.array(r["seen"]) for r in seen), np.zeros(FEATURES)))) + 1
     rows = sample.groupBy("lang").applyInPandas(
-        lambda pdf: _centroids(idf, pdf), "lang string, half_length double, centroid array<double>"
+        lambda pdf: _centroids(idf, pdf), "lang string, least array<double>, centroid array<double>"
     ).collect()
     rows.sort(key=lambda r: r["lang"])
     return LanguageModel(
-        [r["lang"] for r in rows], np.array([r["centroid"] for r in rows]).reshape(-1, FEATURES), idf, np.array([r["half_length"] for r in rows])
+        [r["lang"] for r in rows], np.array([r["centroid"] for r in rows]).reshape(-1, FEATURES), idf,
+        np.array([r["least"] for r in rows]).reshape(-1, len(LENGTHS)),
     )
 
 
