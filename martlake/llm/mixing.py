@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.stages import WORD_PATTERN, materialise, read_documents
+from martlake.llm.stages import WORD_PATTERN, materialise, number_rows, read_documents
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -107,6 +107,7 @@ def mix_sources(
     max_repeats: int = MAX_REPEATS,
     share: float = 1.0,
     seed: int = SEED,
+    row_key: str | None = None,
 ) -> DataFrame:
     """Every document with the number of its words that the mix takes.
 
@@ -117,12 +118,15 @@ def mix_sources(
     source_size, target, taken (words, repetitions counted), copies (how often
     the mix has the document) and source.  Null and empty texts have size 0
     and no copies; repeated rows are each a document; an empty table gives an
-    empty result.  The same rows give the same mix.
+    empty result.  The same rows give the same mix.  If ``row_key`` names a column
+    of unique numbers, the result has it too, as row_key.
 
     The driver holds one row per source.  Planning takes one row per source
     and size; only documents are ranked, in hashed buckets of bounded size.
     """
-    sized = materialise(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    keys = ["row_key"] if row_key else []
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *(F.col(row_key).alias(k) for k in keys))
+    sized = materialise(sized, "mix-sizes")
     histogram = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
     totals = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -160,7 +164,7 @@ def mix_sources(
         F.col("source").alias("b_source"), F.col("size").alias("b_size"), F.col("bucket").alias("b_bucket"),
         F.coalesce(F.sum("in_bucket").over(earlier), F.lit(0)).alias("before"),
     )
-    rank = F.row_number().over(Window.partitionBy(*group, "bucket").orderBy("draw", "doc_id"))
+    rank = F.row_number().over(Window.partitionBy(*group, "bucket").orderBy("draw", "doc_id", *keys))
     chosen = F.col("before") + F.col("rank") <= F.col("extra")
     copies = F.when(F.col("size") > 0, F.col("repeats") + chosen.cast("long")).otherwise(0)
     return (
@@ -172,16 +176,18 @@ def mix_sources(
         )
         .select(
             "doc_id", "size", "source_size", "target",
-            (F.col("size") * copies).alias("taken"), copies.alias("copies"), "source",
+            (F.col("size") * copies).alias("taken"), copies.alias("copies"), "source", *keys,
         )
     )
 
 
 def draw_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents that the mix takes, with all their columns and how often it has each (``copies``)."""
-    mix = mix_sources(docs, **options).filter("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.col("copies").alias("mixed_copies"))
-    mixed = docs.join(mix, docs["doc_id"] == mix["mixed_id"])
-    return mixed.select(*(docs[c] for c in docs.columns if c != "copies"), mix["mixed_copies"].alias("copies"))
+    docs, key = number_rows(docs, "mix-rows")
+    mix = mix_sources(docs, row_key=key, **options).filter("copies > 0")
+    mix = mix.select(F.col("row_key").alias("mixed_row"), F.col("copies").alias("mixed_copies"))
+    mixed = docs.join(mix, docs[key] == mix["mixed_row"])
+    return mixed.select(*(docs[c] for c in docs.columns if c not in ("copies", key)), mix["mixed_copies"].alias("copies"))
 
 
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:

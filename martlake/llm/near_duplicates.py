@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm.components import connected_components
 from martlake.llm.kernels import mix, slices, windows
-from martlake.llm.stages import bound_batches, materialise, read_documents
+from martlake.llm.stages import bound_batches, materialise, number_rows, read_documents
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -365,9 +365,22 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The document with the smallest doc_id of each group, with all its columns; its repeated rows all stay."""
-    kept = near_duplicate_groups(docs, **options).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """One row of each group, with all its columns: the one with the smallest doc_id, or any if no row has an id.
+
+    Rows are compared as rows, so repeated ones count as copies too.  Texts
+    without shingles are copies only of rows with the same doc_id.
+    """
+    docs, key = number_rows(docs, "near-rows")
+    groups = near_duplicate_groups(docs.select(F.col(key).alias("doc_id"), "text"), **options)
+    ids = docs.select(F.col(key).alias("row"), F.col("doc_id").alias("id"))
+    blank = (F.col("n_shingles") == 0) & F.col("id").isNotNull()
+    kept = (
+        groups.join(ids, F.col("doc_id") == F.col("row"))
+        .groupBy(F.when(~blank, F.col("component_id")).alias("component"), F.when(blank, F.col("id")).alias("blank_id"))
+        .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("best"))
+        .select(F.col("best.row").alias("kept_row"))
+    )
+    return docs.join(kept, docs[key] == kept["kept_row"], "left_semi").drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

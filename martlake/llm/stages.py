@@ -26,6 +26,14 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """A written copy of ``df`` with a unique number in every row, and the new column's name, which no other column has."""
+    key, taken = "row_id", {c.lower() for c in df.columns}
+    while key in taken:
+        key += "_"
+    return materialise(df.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Bound the batches that Python workers receive, by bytes as well as by rows."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from martlake.llm import decontamination, languages, mixing, near_duplicates, repetition, secrets, substrings, toxicity
+from tests.llm.conftest import prose
 
 NO_MODEL = (np.zeros(0, np.int64), np.zeros(0), -4.0)
 PER_ROW = {
@@ -41,6 +42,22 @@ def test_benchmark_of_odd_rows(spark, odd_docs):
     assert decontamination.find_leaks(odd_docs, items.filter("false")).collect() == []
 
 
+def test_repeated_rows_are_copies(spark):
+    text = " ".join(prose(5, 60))
+    rows = [(i, " ".join(prose(100 + i, 40)), "a") for i in range(20)] * 3 + [(None, text, "b"), (None, text, "b"), (30, "", "b"), (30, "", "b"), (31, "", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert Counter(r["doc_id"] for r in kept) == Counter([*range(20), None, 30, 31])
+
+
+def test_mix_draws_each_repeated_row_for_itself(spark):
+    rows = [(i // 4, " ".join(prose(i // 4, 10)), "a") for i in range(80)] + [(None, " ".join(prose(99, 10)), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = mixing.draw_mix(docs, share=0.5).collect()
+    assert sum(r["copies"] for r in drawn) == 40
+    assert sum(r["copies"] for r in mixing.draw_mix(docs, share=2.0).collect() if r["doc_id"] is None) >= 1
+
+
 def test_pipeline_stages(spark, odd_docs, tmp_path):
     spark.createDataFrame([(1, "nothing of this benchmark item is in any text")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for docs in (odd_docs, odd_docs.filter("false")):
