@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm.kernels import IS_SPACE, Texts, slices
+from martlake.llm.kernels import IS_CONTINUATION, Texts, slices
 from martlake.llm.stages import bound_batches, held_out, materialise, read_documents
 
 # Characters of the language model: 0 between words, a-z, and five classes of other letters.
@@ -39,12 +39,14 @@ LOOKALIKES = {
 GAPS = " .-_*"
 SUBSTITUTION_COST = 0.7
 REPETITION_COST = 0.3
-IS_LOOKALIKE = np.zeros(256, bool)
-IS_LOOKALIKE[[ord(c) for c in LOOKALIKES]] = True
+# Signs at the end of a word may also be mere decoration.
+DECORATION_COST = 0.7
+SIGNS = "0123456789@$!|+"
+IS_SIGN, IS_DIGIT, IS_GAP = (np.isin(np.arange(256), list(x.encode())) for x in (SIGNS, "0123456789", GAPS))
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-_*]){3,}[^\W_](?![^\W_])")
-MIXED = re.compile(r"[^\W\d_][0-9@$!|+]+[^\W_]|[0-9@$!|+][^\W\d_]|([^\W\d_])\1\1", re.IGNORECASE)
+MIXED = re.compile(r"[^\W\d_][0-9@$!|+]|[0-9@$!|+][^\W\d_]|([^\W\d_])\1\1", re.IGNORECASE)
 
 # Words and their first 4, 5 and 6 bytes are features, hashed into this many buckets.
 FEATURE_BITS = 22
@@ -106,9 +108,18 @@ class Restorer:
         self.restore_word = lru_cache(maxsize=1 << 16)(self._restore_word)
 
     def _restore_word(self, word: str) -> str:
-        """The most likely reading: each state is the last three symbols and whether the last letter can be drawn out."""
+        """The most likely reading: each state is the last three symbols and whether the last letter can be drawn out.
+
+        Signs at the end of the word are letters up to some point, and decoration from there on.
+        """
+        stem = len(word.rstrip(SIGNS)) or len(word)
+        readings = []
         states = {(0, 0, 0, ""): (0.0, "")}
-        for char in word.lower():
+        for at, char in enumerate(word):
+            if at >= stem:
+                readings.append((self._ended(states)[0] - DECORATION_COST, at, self._ended(states)[1]))
+                if char not in LOOKALIKES:
+                    break
             options = [(letter, SUBSTITUTION_COST) for letter in LOOKALIKES.get(char, "")]
             if char.isalpha():
                 options.append((char, 0.0))
@@ -126,41 +137,52 @@ class Restorer:
                     if state not in reached or value > reached[state][0]:
                         reached[state] = (value, read)
             states = reached
-        return max((score + float(self.model[a, b, c, 0]), text) for (a, b, c, _), (score, text) in states.items())[1]
+        else:
+            readings.append((self._ended(states)[0], len(word), self._ended(states)[1]))
+        _, end, text = max(readings)
+        return word[:stem] if end == stem < len(word) and not MIXED.search(word[:stem]) else text
+
+    def _ended(self, states: dict[tuple, tuple[float, str]]) -> tuple[float, str]:
+        """The best score and text if the word ends here."""
+        return max((score + float(self.model[a, b, c, 0]), text) for (a, b, c, _), (score, text) in states.items())
 
     def restore(self, text: str) -> str:
         """The text with every disguised word replaced by its most likely reading."""
-        text = SPACED.sub(lambda m: self.restore_word(m[0]), text)
-        return WORD.sub(lambda m: self.restore_word(m[0].strip(".,;:?!\"'()")) if MIXED.search(m[0]) else m[0], text)
+        text = SPACED.sub(lambda m: self.restore_word(m[0].lower()), text)
+        return WORD.sub(lambda m: self.restore_word(m[0].lower().strip(".,;:?\"'()")) if MIXED.search(m[0]) else m[0], text)
 
 
 def disguised(texts: Texts) -> np.ndarray:
-    """Documents that may hold a disguised word: a sign within one, a letter three times, or letters standing alone."""
-    data, n = texts.data, len(texts.data)
-    if n < 5:
-        return np.ones(len(texts), bool)
-    letter, sign = IS_LETTER[data], IS_LOOKALIKE[data]
-    found = np.zeros(n, bool)
-    found[:-1] |= sign[:-1] & letter[1:]
-    found[:-2] |= letter[:-2] & (data[:-2] | 32 == data[1:-1] | 32) & (data[1:-1] | 32 == data[2:] | 32)
-    gap = IS_SPACE[data] | np.isin(data, np.frombuffer(GAPS.encode(), np.uint8))
-    alone = letter[:-2] & gap[1:-1] & letter[2:]
-    found[: n - 4] |= alone[:-2] & alone[2:]
-    return np.diff(np.append(0, np.cumsum(found))[texts.offsets]) > 0
+    """Lower-case documents that may hold a disguised word: all in which SPACED or MIXED find something, and few others."""
+    data = texts.data
+    at = np.flatnonzero(~IS_CONTINUATION[data])
+    n = len(at)
+    # A character is known by its first and last byte, nearly always; zeros follow the text.
+    first, last = np.zeros(n + 6, np.uint8), np.zeros(n + 6, np.uint8)
+    first[:n], last[:n] = data[at], data[np.append(at[1:], len(data))[:n] - 1]
+    letter, sign, gap = IS_LETTER[first], IS_SIGN[first], IS_GAP[first]
+    found = (letter[:n] & sign[1 : n + 1]) | (sign[:n] & letter[1 : n + 1])
+    same = letter[:-1] & (first[:-1] == first[1:]) & (last[:-1] == last[1:])
+    found |= same[:n] & same[1 : n + 1]
+    single = letter | IS_DIGIT[first]
+    alone = single[:-2] & gap[1:-1] & single[2:]
+    found |= alone[:n] & alone[2 : n + 2] & alone[4 : n + 4]
+    return np.diff(np.append(0, np.cumsum(found))[np.searchsorted(at, texts.offsets)]) > 0
 
 
 def restored_slices(restorer: Restorer, column: pa.Array) -> Iterator[tuple[int, Texts]]:
     """Lower-case restored documents, some at a time, with the row of the first."""
+    column = pc.utf8_lower(column)
     for texts in slices(column):
-        rows = column.slice(texts.first, len(texts))
         flagged = np.flatnonzero(disguised(texts))
-        if len(flagged):
-            values = rows.to_pylist()
-            for i in flagged:
-                values[i] = restorer.restore(values[i] or "")
-            rows = pa.array(values, pa.string())
-        for lowered in slices(pc.utf8_lower(rows), 1 << 30):
-            yield texts.first + lowered.first, lowered
+        if not len(flagged):
+            yield texts.first, texts
+            continue
+        values = column.slice(texts.first, len(texts)).to_pylist()
+        for i in flagged:
+            values[i] = restorer.restore(values[i] or "")
+        for restored in slices(pa.array(values, pa.string()), 1 << 30):
+            yield texts.first + restored.first, restored
 
 
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
