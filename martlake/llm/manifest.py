@@ -154,7 +154,9 @@ def prove_rows(records: DataFrame) -> DataFrame:
     leaves of their own.  An empty table gives no rows.
     """
     spark = records.sparkSession
-    leaves = number_within(records.select("doc_id", "source", "leaf", "seen"), "source", "doc_id", "leaf", "seen").select(
+    # Sorting looks at its input twice; the texts are read and hashed once.
+    digests = materialise(records.select("doc_id", "source", "leaf", "seen"), "digests")
+    leaves = number_within(digests, "source", "doc_id", "leaf", "seen").select(
         F.col("source").alias("tree"), "place", "n", F.col("leaf").alias("digest"), F.lit(1).alias("leaves"), F.struct("doc_id", "seen").alias("kept")
     )
     leaves, upper, subroots = build_tree(leaves, SOURCE_NODE)
