@@ -22,9 +22,8 @@ from pyspark.sql import types as T
 from martlake.llm.stages import materialise, read_documents
 
 RUN = 3
-LEVELS = 4
-# Nodes that are hashed to one within a row's reach.
-BLOCK = RUN**LEVELS
+# Levels that a row reaches over.  A climb takes one join for each so many levels.
+LEVELS = 6
 # A node above more leaves than this is stored once for every so many, so that no join key is hot.
 LEAVES_PER_LANE = 6561
 
@@ -38,17 +37,17 @@ def record_digest(*columns: Column) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
-def hash_runs(digests: list[str], n: int) -> tuple[str, list[list[tuple[bytes, bytes]]]]:
+def hash_runs(digests: list[str], n: int, levels: int) -> tuple[str, list[list[tuple[bytes, bytes]]]]:
     """Hash a block of neighbouring digests to one.
 
     ``n`` is the number of digests in the whole tree at this level: a block
-    that holds them all is hashed until one is left, others as far as a row
-    reaches.  Returns the digest and, for each member, what stands before and
+    that holds them all is hashed until one is left, others over ``levels``
+    levels.  Returns the digest and, for each member, what stands before and
     after it in its run, level by level.
     """
     siblings: list[list[tuple[bytes, bytes]]] = [[] for _ in digests]
     below = [[i] for i in range(len(digests))]
-    for _ in range(LEVELS):
+    for _ in range(levels):
         if n == 1:
             break
         for at, members in enumerate(below):
@@ -85,7 +84,7 @@ def _lanes(leaves: Column) -> Column:
     return F.ceil(leaves / LEAVES_PER_LANE)
 
 
-def fold_blocks(nodes: DataFrame, stage: int, top: str | None) -> DataFrame:
+def fold_blocks(nodes: DataFrame, stage: int, top: str, levels: int) -> DataFrame:
     """Hash nodes in blocks; one row per block, its members with their siblings and parent.
 
     ``nodes`` have tree, place, n, digest, leaves and ``kept`` (a struct that
@@ -93,13 +92,14 @@ def fold_blocks(nodes: DataFrame, stage: int, top: str | None) -> DataFrame:
     expression.
     """
     hashed = F.udf(hash_runs, f"struct<digest: string, siblings: array<{SIBLINGS}>>", useArrow=True)
-    block = F.floor(F.col("place") / BLOCK)
+    size = RUN**levels
+    block = F.floor(F.col("place") / size)
     blocks = nodes.groupBy("tree", "n", block.alias("block")).agg(
         F.array_sort(F.collect_list(F.struct("place", "digest", "leaves", "kept"))).alias("members"), F.sum("leaves").alias("leaves")
     )
-    parent = F.when(F.col("n") <= BLOCK, F.expr(top)).otherwise(F.concat_ws(":", F.lit(stage + 1), "block", "tree"))
-    return blocks.withColumn("hashed", hashed("members.digest", "n")).select(
-        "tree", F.col("block").alias("place"), F.ceil(F.col("n") / BLOCK).alias("n"), "hashed.digest", "leaves",
+    parent = F.when(F.col("n") <= size, F.expr(top)).otherwise(F.concat_ws(":", F.lit(stage + 1), "block", "tree"))
+    return blocks.withColumn("hashed", hashed("members.digest", "n", F.lit(levels))).select(
+        "tree", F.col("block").alias("place"), F.ceil(F.col("n") / size).alias("n"), "hashed.digest", "leaves",
         parent.alias("parent"), _lanes(F.col("leaves")).alias("parent_lanes"),
         F.arrays_zip(F.col("members"), F.col("hashed.siblings").alias("siblings")).alias("members"),
     )
@@ -109,11 +109,11 @@ def _members(blocks: DataFrame) -> DataFrame:
     return blocks.select("parent", "parent_lanes", F.explode("members").alias("m")).select("m.members.*", "m.siblings", "parent", "parent_lanes")
 
 
-def build_tree(nodes: DataFrame, top: str) -> tuple[DataFrame, list[DataFrame], DataFrame]:
+def build_tree(nodes: DataFrame, top: str, levels: int) -> tuple[DataFrame, list[DataFrame], DataFrame]:
     """Hash each tree to one node.  Returns the first members, the rows of the nodes above them, and the last nodes."""
     stage, first, upper, last = 0, None, [], []
     while True:
-        blocks = materialise(fold_blocks(nodes, stage, top), "manifest")
+        blocks = materialise(fold_blocks(nodes, stage, top, levels), "manifest")
         if first is None:
             first = _members(blocks)
         else:
@@ -142,7 +142,7 @@ WITH RECURSIVE climb AS (
 SELECT doc_id, leaf, subroot, sha2(lower(hex(proof)), 256) AS proof_sha256, folded AS folded_root FROM climb WHERE node IS NULL"""
 
 
-def prove_rows(records: DataFrame) -> DataFrame:
+def prove_rows(records: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Build the tree over all records and prove each one.
 
     ``records`` have doc_id and source, ``leaf`` (the digest that the tree is
@@ -159,15 +159,27 @@ def prove_rows(records: DataFrame) -> DataFrame:
     leaves = number_within(digests, "source", "doc_id", "leaf", "seen").select(
         F.col("source").alias("tree"), "place", "n", F.col("leaf").alias("digest"), F.lit(1).alias("leaves"), F.struct("doc_id", "seen").alias("kept")
     )
-    leaves, upper, subroots = build_tree(leaves, SOURCE_NODE)
+    leaves, upper, subroots = build_tree(leaves, SOURCE_NODE, levels)
     sources = number_within(subroots.select(F.lit(0).alias("all"), "tree", "digest", "leaves"), "all", "tree").select(
         F.lit("sources").alias("tree"), "place", "n", "digest", "leaves",
         F.struct(F.expr(SOURCE_NODE).alias("node"), F.col("digest").alias("subroot")).alias("kept"),
     )
-    subroots, above, last = build_tree(sources, "CAST(NULL AS STRING)")
-    nodes = subroots.select("kept.*", "siblings", "parent", "parent_lanes", "leaves")
-    for rows in [*upper, *above]:
-        nodes = nodes.unionByName(rows.select("kept.*", "siblings", "parent", "parent_lanes", "leaves"), allowMissingColumns=True)
+    subroots, above, last = build_tree(sources, "CAST(NULL AS STRING)", levels)
+    columns = ["node", "subroot", "siblings", "parent", "parent_lanes", "leaves"]
+    sources = subroots.select("kept.*", "siblings", "parent", "parent_lanes", "leaves").select(columns)
+    within = reduce(DataFrame.unionByName, upper) if upper else None
+    nodes = [sources, *(rows.select("kept.node", F.lit(None).cast("string").alias("subroot"), *columns[2:]) for rows in above)]
+    if within is not None:
+        # The last step within a source takes the first one among the sources with it, which spares all rows a join.
+        s = sources.select(F.struct(*columns).alias("s"))
+        reach = within.select("kept.node", *columns[2:]).join(s, F.col("parent") == F.col("s.node"), "left")
+        last_step = F.col("s").isNotNull()
+        nodes.append(reach.select(
+            "node", "s.subroot", F.when(last_step, F.concat("siblings", "s.siblings")).otherwise(F.col("siblings")).alias("siblings"),
+            F.when(last_step, F.col("s.parent")).otherwise(F.col("parent")).alias("parent"),
+            F.when(last_step, F.col("s.parent_lanes")).otherwise(F.col("parent_lanes")).alias("parent_lanes"), "leaves",
+        ))
+    nodes = reduce(DataFrame.unionByName, nodes)
     nodes = materialise(nodes.withColumn("lane", F.explode(F.sequence(F.lit(0), _lanes(F.col("leaves")) - 1))), "manifest-nodes")
     root = last.first()
     leaves = leaves.select("kept.*", F.col("digest").alias("leaf"), "place", "siblings", "parent", "parent_lanes")

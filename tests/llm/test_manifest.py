@@ -42,12 +42,15 @@ def expected(rows: list[tuple]) -> Counter:
     return found
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 3, None: 1, "": 2}, {"b": 81, "é": 82, "z": 4}, {"hot": 7000, "a": 250, None: 90}, {f"s{i}": 1 + i % 3 for i in range(100)}])
-def test_proofs_equal_a_plain_tree(spark, sizes):
+SIZES = [{"a": 1}, {"a": 3, None: 1, "": 2}, {"b": 9, "é": 10, "z": 4}, {"hot": 7000, "a": 250, None: 90}, {f"s{i}": 1 + i % 3 for i in range(100)}]
+
+
+@pytest.mark.parametrize("sizes, levels", [(SIZES[0], 6), (SIZES[1], 6), (SIZES[2], 2), (SIZES[3], 2), (SIZES[3], 6), (SIZES[4], 2)])
+def test_proofs_equal_a_plain_tree(spark, sizes, levels):
     rows = [(i, source, h(str(i), str(source))) for source, n in sizes.items() for i in range(n)]
     records = spark.createDataFrame(rows, "doc_id long, source string, leaf string").repartition(5)
     changed = F.col("doc_id") % 2 == 0
-    found = manifest.prove_rows(records.withColumn("seen", F.when(changed, F.sha2("leaf", 256)).otherwise(F.col("leaf")))).collect()
+    found = manifest.prove_rows(records.withColumn("seen", F.when(changed, F.sha2("leaf", 256)).otherwise(F.col("leaf"))), levels).collect()
     assert Counter(tuple(r)[:5] for r in found) == expected(rows)
     assert all(r["verified"] == (r["doc_id"] % 2 == 1) == (r["folded_root"] == r["root"]) for r in found)
 
