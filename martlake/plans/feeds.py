@@ -8,15 +8,13 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.operators import feeds, versions
 from martlake.schemas import DOCUMENT_SALES, LANDING
 from martlake.session import new_work_dir
 from martlake.sinks import feeds as feed_sinks
-from martlake.sinks import files
+from martlake.sinks import files, monthly
 from martlake.sources.feeds import feed_of_root, read_feed_snapshot
 from martlake.sources.tables import read_table
 
@@ -122,54 +120,15 @@ def mongo_documents_to_json_feed(spark: SparkSession, root: str) -> DataFrame:
     return back.select(F.from_json("value", DOCUMENT_SALES).alias("_v")).select("_v.*")
 
 
-APPLIED = "_applied_offsets"
-
-
 def upsert_landing(spark: SparkSession, landing: str, msgs: DataFrame) -> DataFrame:
-    """Merge the feed's typed sales into the landing folder, replacing it in one step.
-
-    The highest offset merged per topic and partition is committed inside
-    the new landing folder (a hidden sub-folder), in the same rename as the
-    rows; a rerun skips messages at or below it, so merging the same feed
-    again changes nothing, rows without an id included.
-    """
-    from pyspark.sql import functions as F
-
-    from martlake.sinks import fs
-
-    applied_path = f"{files.current(spark, landing).rstrip('/')}/{APPLIED}"
-    fed = feeds.typed_sales(msgs, keep_meta=True)
-    if fs.exists(spark, applied_path):
-        applied = spark.read.parquet(applied_path)
-        fed = fed.join(applied, ["topic", "msg_partition"], "left").filter(
-            F.col("applied_offset").isNull() | (F.col("msg_offset") > F.col("applied_offset"))
-        ).drop("applied_offset")
-        previous = applied
-    else:
-        previous = None
-    offsets = fed.groupBy("topic", "msg_partition").agg(F.max("msg_offset").alias("applied_offset"))
-    if previous is not None:
-        offsets = offsets.unionByName(previous).groupBy("topic", "msg_partition").agg(
-            F.max("applied_offset").alias("applied_offset")
-        )
-    merged = versions.upsert_landed_sales(files.read_folder(spark, landing, LANDING), fed)
-
-    parent, name = landing.rstrip("/").rsplit("/", 1)
-    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
-    try:
-        merged.write.mode("errorifexists").parquet(staging)
-        offsets.write.mode("errorifexists").parquet(f"{staging}/{APPLIED}")
-    except Exception:
-        fs.remove_own(spark, staging)
-        raise
-    files.swap_in(spark, staging, landing)
+    """Merge the messages' sales into a landing folder and return it; merging them again changes nothing."""
+    monthly.merge(spark, landing, feeds.typed_sales(msgs, keep_meta=True))
     return files.read_folder(spark, landing, LANDING)
 
 
 def upsert_landed_sales(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into a copy of the landing table so each sale id holds its latest version."""
-    work = new_work_dir(spark, "upsert")
-    landing = f"{work}/landed_sales"
+    landing = f"{new_work_dir(spark, 'upsert')}/landed_sales"
     read_table(spark, root, "landed_sales").write.parquet(landing)
     return upsert_landing(spark, landing, messages(spark, root))
 

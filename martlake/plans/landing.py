@@ -7,47 +7,35 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martlake.operators.dimensions import conform_dimension
+from martlake.operators.feeds import typed_sales
 from martlake.plans import marts
-from martlake.plans.feeds import messages
+from martlake.plans.feeds import UPSERT_LANDED_SALES_SQL, messages
 from martlake.schemas import DIMENSIONS, LANDING
 from martlake.session import new_work_dir
-from martlake.sinks import files
+from martlake.sinks import files, monthly
 from martlake.sources.tables import read_table
 
-# About 128 MB of landed sales.
-ROWS_PER_FILE = 4_000_000
-COMPACTED = T.StructType([*LANDING.fields, T.StructField("order_month", T.StringType())])
-
-
-def compact_sales(spark: SparkSession, sales: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite landed sales as a table partitioned by order month, each month in as few files as its size needs.
-
-    The rows go to a staging folder first, so readers see the old table or
-    the new one, and a run that fails leaves the old one.
-    """
-    sales = sales.select(*LANDING.names, F.date_format("order_date", "yyyy-MM").alias("order_month"))
-    month = F.coalesce("order_month", F.lit(""))
-    # One row per month; a large month is dealt over several files by a hash of its rows.
-    sizes = sales.groupBy(month.alias("month")).agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
-    part = F.pmod(F.xxhash64(*LANDING.names), F.col("files"))
-    dealt = sales.join(F.broadcast(sizes), month == F.col("month")).repartition("month", part).select(*COMPACTED.names)
-    staging = new_work_dir(spark, "compacted")
-    dealt.write.partitionBy("order_month").parquet(staging)
-    files.swap_in(spark, staging, target)
-    return read_compacted(spark, target)
-
-
-def read_compacted(spark: SparkSession, path: str) -> DataFrame:
-    """A compacted landing; filters on ``order_month`` skip whole folders."""
-    return spark.read.schema(COMPACTED).parquet(files.current(spark, path)).select(*COMPACTED.names)
+def copy_landing(spark: SparkSession, root: str, name: str) -> str:
+    """A copy of the landed sales in a fresh folder, for jobs that change the landing."""
+    landing = f"{new_work_dir(spark, name)}/landed_sales"
+    read_table(spark, root, "landed_sales").write.parquet(landing)
+    return landing
 
 
 def compact_landing(spark: SparkSession, root: str) -> DataFrame:
     """The landed sales, rewritten into few files per order month."""
-    return compact_sales(spark, read_table(spark, root, "landed_sales"), f"{new_work_dir(spark, 'compact')}/landed_sales")
+    landing = copy_landing(spark, root, "compact")
+    monthly.compact(spark, landing)
+    return monthly.read_by_month(spark, landing)
+
+
+def merge_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed into a landing of each sale's latest version, and tell what happened to each month."""
+    landing = copy_landing(spark, root, "merge-months")
+    monthly.collapse(spark, landing)
+    return monthly.merge_report(spark, landing, typed_sales(messages(spark, root), keep_meta=True))
 
 
 def employee_versions(employee: DataFrame, feed: DataFrame) -> DataFrame:
@@ -120,3 +108,22 @@ def profile_columns(table: DataFrame, name: str) -> DataFrame:
 def catalog_named_views(spark: SparkSession, root: str) -> DataFrame:
     """Register all views and profile every column of each."""
     return reduce(DataFrame.unionByName, (profile_columns(spark.table(v), v) for v in register_views(spark, root)))
+
+
+# Reference SQL (DuckDB dialect): the collapsed landing, the merged one, and each month's rows in both.
+_ROW = ", ".join(LANDING.names)
+MERGE_SALES_BY_MONTH_SQL = f"""
+WITH old AS (
+  SELECT {_ROW} FROM landed_sales WHERE id IS NULL
+  UNION ALL
+  SELECT {_ROW} FROM (SELECT *, row_number() OVER (
+    PARTITION BY id ORDER BY coalesce(modified_at, created_at) DESC NULLS LAST, order_date DESC NULLS LAST) AS rn
+    FROM landed_sales WHERE id IS NOT NULL) WHERE rn = 1),
+new AS (SELECT {_ROW} FROM ({UPSERT_LANDED_SALES_SQL.replace("FROM landed_sales", "FROM old")})),
+changed AS (
+  (SELECT * FROM old EXCEPT ALL SELECT * FROM new) UNION ALL (SELECT * FROM new EXCEPT ALL SELECT * FROM old)),
+months AS (
+  SELECT order_date, 1 AS b, 0 AS a, 0 AS c FROM old UNION ALL SELECT order_date, 0, 1, 0 FROM new UNION ALL SELECT order_date, 0, 0, 1 FROM changed)
+SELECT strftime(timezone('UTC', order_date), '%Y-%m') AS order_month, CAST(sum(b) AS BIGINT) AS rows_before, CAST(sum(a) AS BIGINT) AS rows_after,
+       sum(c) > 0 AS rewritten
+FROM months GROUP BY 1"""

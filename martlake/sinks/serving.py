@@ -69,6 +69,11 @@ def serving_columns(schema: T.StructType, keys: list[str]) -> list[tuple[int, st
     return out
 
 
+def bare_type(serving: str) -> str:
+    """A serving type without its Nullable wrapper, which depends on the sort key only."""
+    return serving.removeprefix("Nullable(").removesuffix(")") if serving.startswith("Nullable(") else serving
+
+
 def default_fill(data_type: T.DataType):
     """A stand-in for a NULL key of the given type."""
     if isinstance(data_type, T.StringType):
@@ -138,7 +143,7 @@ class ParquetServingStore:
         path = self.table_path(table)
         if mode == "overwrite":
             files.swap_in(spark, staging, path)
-        elif not fs.rename(spark, staging, f"{files.current(spark, path)}/batch-publish-{uuid.uuid4().hex[:12]}"):
+        elif not fs.rename(spark, staging, f"{path}/batch-publish-{uuid.uuid4().hex[:12]}"):
             raise RuntimeError(f"could not append to {path}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -168,7 +173,13 @@ class JdbcServingStore:
     def create_table_if_absent(self, spark: SparkSession, table: str, columns, keys: list[str]) -> list:
         """Create the table if needed; returns the columns that it has."""
         self._execute(spark, create_table_ddl(table, columns, keys))
-        return serving_columns(self.read(spark, table).schema, keys)
+        return self.declared_columns(spark, table)
+
+    def declared_columns(self, spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
+        """(position, column, serving type) as the store has them."""
+        query = f"(SELECT position, name, type FROM system.columns WHERE database = currentDatabase() AND table = '{table}') c"
+        rows = spark.read.jdbc(self.url, query, properties=self.properties).collect()
+        return sorted((int(r["position"]), r["name"], r["type"]) for r in rows)
 
     def write_staged(self, spark: SparkSession, staging: str, table: str, keys: list[str], mode: str) -> None:
         """Append the staged rows, or load them into a second table and exchange the two in one step."""
@@ -225,8 +236,8 @@ def publish_table(
         if not fill_values or any(k not in fill_values for k in keys):
             refuse_null_keys(spark.read.parquet(staging), keys)
         declared = store.create_table_if_absent(spark, table, columns, keys)
-        if [c[1] for c in declared] != [c[1] for c in columns]:
-            raise ValueError(f"serving table {table} exists with other columns; it is never altered")
+        if [(c[1], bare_type(c[2])) for c in declared] != [(c[1], bare_type(c[2])) for c in columns]:
+            raise ValueError(f"serving table {table} exists with other columns or types; it is never altered")
         store.write_staged(spark, staging, table, keys, mode)
     except Exception:
         fs.remove_own(spark, staging)

@@ -23,5 +23,4 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     batches sit in sub-folders; both are read whole.
     """
     pin_utc(spark)
-    schema = schema or TABLES[name]
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(files.current(spark, table_path(root, name)))
+    return files.read_folder(spark, table_path(root, name), schema or TABLES[name])

@@ -5,12 +5,18 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from martlake.operators import feeds
 from martlake.plans import dimensions, landing, marts
-from martlake.sinks import files
+from martlake.plans.feeds import upsert_landed_sales
+from martlake.schemas import LANDING
+from martlake.sinks import files, monthly
 from martlake.sources.tables import read_table
 from tests import builders as B
+from tests.conftest import data_dir
+from tests.oracle import check_against_sql
 
 
 def same(a, b) -> bool:
@@ -18,16 +24,105 @@ def same(a, b) -> bool:
 
 
 def test_compaction_keeps_rows_and_bounds_files(spark, small_root, scratch):
-    sales = read_table(spark, small_root, "landed_sales").repartition(50)
-    table = f"{scratch}/landed"
-    first = landing.compact_sales(spark, sales, table, rows_per_file=100)
+    sales, table = read_table(spark, small_root, "landed_sales"), f"{scratch}/landed"
+    sales.repartition(50).write.parquet(table)
+    monthly.compact(spark, table, rows_per_file=100)
+    first = monthly.read_by_month(spark, table)
     assert same(first.drop("order_month"), sales)
-    assert first.filter(~F.col("order_month").eqNullSafe(F.date_format("order_date", "yyyy-MM"))).isEmpty()
     months = {r["order_month"]: r["count"] for r in first.groupBy("order_month").count().collect()}
-    for folder, _, names in os.walk(files.current(spark, table).removeprefix("file:")):
-        if "order_month=" in folder:
-            assert len([n for n in names if n.endswith(".parquet")]) <= -(-months[folder.split("=")[1]] // 100)
-    assert same(landing.compact_sales(spark, first.drop("order_month"), table), first)
+    for folder, names in month_files(spark, table).items():
+        assert len(names) <= -(-months[monthly.month_of(folder)] // 100)
+    monthly.compact(spark, table)
+    assert same(monthly.read_by_month(spark, table), first)
+    some = [None, "2025-03"]
+    assert same(monthly.read_by_month(spark, table, some), first.filter("order_month IS NULL OR order_month = '2025-03'"))
+
+
+def month_files(spark, table: str) -> dict[str, list[str]]:
+    found = {}
+    for folder in files.current(spark, table).folders:
+        found[folder] = sorted(n for n in os.listdir(f"{table}/{folder}") if n.endswith(".parquet"))
+    return found
+
+
+# Made-up sales: one per month, one without an id, and messages that change them.
+def landing_of_three_months(spark, table: str) -> None:
+    when = [B.ts(f"2025-0{m}-10 10:00:00") for m in (1, 2, 3)]
+    rows = [dict(id=f"S{i}", order_date=t, created_at=t) for i, t in enumerate(when)]
+    B.sales(spark, [*rows, dict(id=None, order_date=when[0])]).write.parquet(table)
+
+
+def update(sale: str | None, offset: int, day: str, **changed):
+    payload = dict(id=sale, quantity=5, order_date=f"{day} 10:00:00", created_at=f"{day} 10:00:00", modified_at="2025-06-01 00:00:00") | changed
+    return feeds.POSTGRES, offset, json.dumps({"payload": payload})
+
+
+def test_a_merge_rewrites_only_months_that_change(spark, scratch):
+    table = f"{scratch}/landed"
+    landing_of_three_months(spark, table)
+    monthly.collapse(spark, table)
+    before = month_files(spark, table)
+    # S0 moves from January to March, where a sale without an id arrives too.
+    fed = feeds.typed_sales(B.messages(spark, [update("S0", 0, "2025-03-05"), update(None, 1, "2025-03-06")]), keep_meta=True)
+    report = {r["order_month"]: tuple(r)[1:] for r in monthly.merge_report(spark, table, fed).collect()}
+    assert report == {"2025-01": (2, 1, True), "2025-02": (1, 1, False), "2025-03": (1, 3, True)}
+    after = month_files(spark, table)
+    assert [k for k in after if "2025-02" in k] == [k for k in before if "2025-02" in k] and {k: after[k] for k in after if k in before}.items() <= before.items()
+    assert sorted(str(r["id"]) for r in files.read_folder(spark, table, LANDING).collect()) == ["None", "None", "S0", "S1", "S2"]
+    assert monthly.merge(spark, table, fed) == [] and month_files(spark, table) == after
+    monthly.compact(spark, table)
+    assert monthly.merge(spark, table, fed) == [] and files.read_folder(spark, table, LANDING).count() == 5
+
+
+@pytest.mark.parametrize("rewrite", ["compact", "merge"])
+def test_a_batch_that_arrives_during_a_rewrite_is_kept_once(spark, scratch, monkeypatch, rewrite):
+    table = f"{scratch}/landed"
+    landing_of_three_months(spark, table)
+    late = B.sales(spark, [dict(id="late", order_date=B.ts("2025-02-20 00:00:00"))])
+    fed = feeds.typed_sales(B.messages(spark, [update("S1", 0, "2025-02-10")]), keep_meta=True)
+    run = {"compact": lambda: monthly.compact(spark, table), "merge": lambda: monthly.merge(spark, table, fed)}[rewrite]
+    files.append_batch_once(spark, B.sales(spark, [dict(id="early")]), table, 0, "s")
+    switch = files.switch
+
+    def commit_first(*args):
+        files.append_batch_once(spark, late, table, 1, "s")
+        switch(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "switch", commit_first)
+        run()
+    ids = ["None", "S0", "S1", "S2", "early", "late"]
+    for _ in range(2):
+        assert sorted(str(r["id"]) for r in files.read_folder(spark, table, LANDING).collect()) == ids
+        assert not files.append_batch_once(spark, late, table, 1, "s")
+        run()
+    assert files.batches(spark, table, files.current(spark, table)) == []
+
+
+def test_two_rewrites_at_once_do_not_undo_each_other(spark, scratch, monkeypatch):
+    table = f"{scratch}/landed"
+    landing_of_three_months(spark, table)
+    move_in = files.move_in
+
+    def compact_first(*args):
+        monkeypatch.setattr(files, "move_in", move_in)
+        monthly.compact(spark, table)
+        return move_in(*args)
+
+    monkeypatch.setattr(files, "move_in", compact_first)
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        monthly.compact(spark, table)
+    assert files.read_folder(spark, table, LANDING).count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merge_by_month_equals_its_sql(spark, folder):
+    root = os.path.join(data_dir(), folder)
+    if not os.path.exists(root):
+        pytest.skip(f"no {folder} tables")
+    found = landing.merge_sales_by_month(spark, root)
+    check_against_sql(found, root, landing.MERGE_SALES_BY_MONTH_SQL)
+    assert found.agg(F.sum("rows_after")).first()[0] == upsert_landed_sales(spark, root).count()
 
 
 def test_employee_history(spark, small_root):

@@ -45,6 +45,8 @@ def test_publish_requires_a_key_and_never_alters_a_table(spark, scratch):
     publish_table(spark, df, store, "t", "id", mode="overwrite")
     with pytest.raises(ValueError, match="never altered"):
         publish_table(spark, df.withColumn("w", F.lit(1)), store, "t", "id", mode="overwrite")
+    with pytest.raises(ValueError, match="never altered"):
+        publish_table(spark, df.withColumn("id", F.col("id").cast("string")), store, "t", "id", mode="overwrite")
     assert store.read(spark, "t").columns == ["id", "v"]
 
 
@@ -78,14 +80,15 @@ def test_jdbc_overwrite_loads_before_it_swaps(spark, scratch, monkeypatch):
     store, steps = JdbcServingStore("jdbc:none"), []
     rows = spark.createDataFrame([(1, "a")], "id bigint, v string")
     monkeypatch.setattr(JdbcServingStore, "_execute", lambda self, _, sql: steps.append(sql.split(" (")[0]))
-    monkeypatch.setattr(JdbcServingStore, "read", lambda self, *_: rows)
+    monkeypatch.setattr(JdbcServingStore, "declared_columns", lambda self, *_: [(1, "id", "Int64"), (2, "v", "Nullable(String)")])
     monkeypatch.setattr(type(rows.write), "jdbc", lambda self, url, table, **_: steps.append(f"load {table}"))
     publish_table(spark, rows, store, "t", "id", mode="overwrite", staging_root=scratch)
     second = steps[2].removeprefix("load ")
     assert steps == ["CREATE TABLE IF NOT EXISTS `t`", f"CREATE TABLE IF NOT EXISTS {second}", f"load {second}",
                      f"EXCHANGE TABLES {second} AND `t`", f"DROP TABLE {second}"]
-    with pytest.raises(ValueError, match="never altered"):
-        publish_table(spark, rows.withColumn("w", F.lit(1)), store, "t", "id", mode="overwrite", staging_root=scratch)
+    for changed in (rows.withColumn("w", F.lit(1)), rows.withColumn("v", F.lit(1))):
+        with pytest.raises(ValueError, match="never altered"):
+            publish_table(spark, changed, store, "t", "id", mode="overwrite", staging_root=scratch)
 
 
 def test_append_batch_once_is_idempotent_per_stream(spark, scratch):
