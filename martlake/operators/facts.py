@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions.money import net_amount
@@ -11,15 +11,19 @@ from martlake.schemas import FACT_SALES, SALES_FIELDS
 SUCCESS = 2
 
 
-def completed(sales: DataFrame) -> DataFrame:
-    """Sales whose order and payment succeeded and whose shipping succeeded or does not apply."""
-    return sales.filter(
+def is_completed() -> Column:
+    """Whether a sale's order and payment succeeded and its shipping succeeded or does not apply."""
+    return (
         (F.col("order_status") == SUCCESS)
         & (F.col("payment_status") == SUCCESS)
         & ((F.col("shipping_status") == SUCCESS) | F.col("shipping_status").isNull())
     )
 
 
+def completed(sales: DataFrame) -> DataFrame:
+    return sales.filter(is_completed())
+
+
 def fact_sales(
     sales: DataFrame,
     product: DataFrame,

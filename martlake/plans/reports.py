@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.operators import audits, finance, ledger
+from martlake.operators import audits, finance, forecast, ledger
 from martlake.plans import marts
 from martlake.policy import DEFAULT_POLICY, Policy
+from martlake.session import checkpoint_root
 from martlake.sources.tables import read_table
 
 
@@ -48,3 +51,9 @@ def branch_staffing(spark: SparkSession, root: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """The ten companions of each product."""
     return audits.products_bought_together(marts.fact_sales(spark, root))
+
+
+def forecast_branch_demand(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 11, 20)) -> DataFrame:
+    """Daily units per branch for four weeks, forecast from the sales before them."""
+    checkpoint_root(spark)
+    return forecast.forecast_branch_demand(marts.fact_sales(spark, root), read_table(spark, root, "promotions"), start)

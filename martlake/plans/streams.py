@@ -16,6 +16,7 @@ from martlake.sinks import feeds as feed_sinks
 from martlake.sinks import files
 from martlake.sources.feeds import feed_of_root, read_feed_snapshot
 from martlake.sources.tables import read_table
+from martlake.streaming import board
 from martlake.streaming import sales as S
 
 ONCE = S.Trigger(available_now=True)
@@ -66,6 +67,15 @@ def streaming_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(FACT_SALES).parquet(f"{work}/fact")
 
 
+def live_branch_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The board of completed sales per branch and hour, once every message has arrived."""
+    work = new_work_dir(spark, "live-board")
+    board.live_branch_sales_stream(
+        spark, feed_of_root(root), read_table(spark, root, "product"), f"{work}/board", f"{work}/checkpoint", ONCE
+    )
+    return board.read_board(spark, f"{work}/board")
+
+
 # Reference SQL (DuckDB dialect): what each stream has written once every
 # available message is processed.
 def _fact_over_typed_feed() -> str:
@@ -84,3 +94,9 @@ FAN_OUT_SALES_STREAM_SQL = (
 )
 LAND_PARTITIONED_SALES_STREAM_SQL = feeds.TAG_AND_BUCKET_SALES_SQL
 STREAMING_FACT_SALES_SQL = _fact_over_typed_feed()
+LIVE_BRANCH_SALES_SQL = f"""
+SELECT s.branch_id, date_trunc('hour', s.order_date) AS order_hour, count(*) AS sales,
+       CAST(sum(s.quantity) AS BIGINT) AS unit_sold, CAST(sum(CAST(s.quantity AS BIGINT) * p.price) AS BIGINT) AS gmv
+FROM ({feeds.LATEST_SALES_BY_ID_SQL}) s LEFT JOIN product p ON s.product_id = p.id
+WHERE s.order_status = 2 AND s.payment_status = 2 AND (s.shipping_status = 2 OR s.shipping_status IS NULL)
+GROUP BY 1, 2"""
