@@ -58,10 +58,10 @@ def finance_cells(fact: DataFrame, fixed_costs: DataFrame) -> DataFrame:
         ),
     )
     from_costs = fixed_costs.select("branch_id", F.to_date("date").alias("day"), *_measures(fact_rows=0, outcome=F.col("amount")))
-    return _sum_measures(from_sales.unionByName(from_costs), ["branch_id", "day"])
+    return sum_measures(from_sales.unionByName(from_costs), ["branch_id", "day"])
 
 
-def _sum_measures(df: DataFrame, keys: list[str | Column]) -> DataFrame:
+def sum_measures(df: DataFrame, keys: list[str | Column]) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.sum("unit_sold").alias("unit_sold"),
         F.sum("gmv").alias("gmv"),
@@ -96,7 +96,7 @@ def finance_report(
 
     if not keys:
         # All-time totals: exactly one row, whether or not there were sales.
-        totals = _sum_measures(df, [])
+        totals = sum_measures(df, [])
         return totals.select(
             "unit_sold",
             F.col("outcome").cast("double").alias("outcome"),
@@ -106,7 +106,7 @@ def finance_report(
             (_gross(F.col("gross_x100")) - F.col("outcome")).cast("double").alias("net_profit"),
         )
 
-    grouped = _sum_measures(df, keys).filter(F.col("fact_rows") > 0)
+    grouped = sum_measures(df, keys).filter(F.col("fact_rows") > 0)
     known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
     def measure(c: Column) -> Column:

@@ -244,6 +244,11 @@ def _enlarged_landing() -> str:
     return f"SELECT * FROM landed_sales UNION ALL BY NAME SELECT * FROM ({TYPE_SALES_SQL})"
 
 
+def over_enlarged_landing(sql: str) -> str:
+    """A statement over the landing, stated over the landing with the fed sales instead."""
+    return sql.replace("FROM landed_sales s", f"FROM ({_enlarged_landing()}) s")
+
+
 REFRESH_MARTS_SQL = _counts_sql()
 INCREMENTAL_DAILY_REFRESH_SQL = _counts_sql(_enlarged_landing())
 
