@@ -55,7 +55,7 @@ def land_dimension(messages: DataFrame, table: str, snapshot: DataFrame | None =
 
 
 # Reference SQL (DuckDB dialect): each dimension refreshed from its topic.
-def _dimension_sql(table: str) -> str:
+def decoded_sql(table: str) -> str:
     from pyspark.sql import types as T
 
     cols = []
@@ -72,11 +72,15 @@ def _dimension_sql(table: str) -> str:
                 type(f.dataType).__name__
             ]
             cols.append(f"TRY_CAST({leaf} AS {sql_type}) AS {f.name}")
+    return f"SELECT {', '.join(cols)}, msg_time, msg_offset FROM feed_messages WHERE topic = '{topic_of(table)}'"
+
+
+def _dimension_sql(table: str) -> str:
     names = ", ".join(f.name for f in DIMENSIONS[table].fields)
     latest = f"""
 SELECT {names} FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_time DESC, msg_offset DESC) AS rn
-  FROM (SELECT {", ".join(cols)}, msg_time, msg_offset FROM feed_messages WHERE topic = '{topic_of(table)}')
+  FROM ({decoded_sql(table)})
   WHERE id IS NOT NULL)
 WHERE rn = 1"""
     if table in CODE_TABLES:

@@ -255,7 +255,7 @@ def _merged_sql(meta: bool = False) -> str:
     return "\nUNION ALL\n".join(_normalize_sql(s, meta) for s in SALES_TOPICS)
 
 
-def _typed_sql(meta: bool = False) -> str:
+def typed_sql(meta: bool = False) -> str:
     extra = ", topic, msg_partition, msg_offset, msg_time" if meta else ""
     times = ", ".join(f"try_strptime({t}, '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS {t}" for t in SALES_TIME_FIELDS)
     return f"""
@@ -276,7 +276,7 @@ NORMALIZE_ORACLE_SALES_SQL = _normalize_sql(ORACLE)
 NORMALIZE_SQLSERVER_SALES_SQL = _normalize_sql(SQLSERVER)
 NORMALIZE_MONGO_SALES_SQL = _normalize_sql(MONGO)
 MERGE_SALES_FEEDS_SQL = _merged_sql()
-TYPE_SALES_SQL = _typed_sql()
+TYPE_SALES_SQL = typed_sql()
 AUDIT_NULL_SALE_IDS_SQL = f"SELECT * FROM ({MERGE_SALES_FEEDS_SQL}) WHERE id IS NULL"
 QUARANTINE_MALFORMED_MESSAGES_SQL = (
     f"SELECT topic, msg_partition, msg_offset, msg_value, msg_time FROM {_SQL_SAFE} "
@@ -291,7 +291,7 @@ LATEST_SALES_BY_ID_SQL = f"""
 SELECT * EXCLUDE (topic, msg_partition, msg_offset, msg_time, rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_time DESC, topic DESC,
                                  msg_partition DESC, msg_offset DESC) AS rn
-  FROM ({_typed_sql(meta=True)}) WHERE id IS NOT NULL)
+  FROM ({typed_sql(meta=True)}) WHERE id IS NOT NULL)
 WHERE rn = 1"""
 FLATTEN_MONGO_DOCUMENTS_SQL = f"""
 WITH d AS (
@@ -309,5 +309,5 @@ FROM d WHERE coalesce(json_type(doc) = 'OBJECT', false)"""
 ARRIVAL_LAG_SQL = f"""
 SELECT topic, datediff('day', CAST(timezone('UTC', order_date) AS DATE), CAST(timezone('UTC', msg_time) AS DATE)) AS lag_days,
        count(*) AS messages, count(DISTINCT id) AS sale_ids
-FROM ({_typed_sql(meta=True)})
+FROM ({typed_sql(meta=True)})
 GROUP BY 1, 2"""

@@ -137,7 +137,7 @@ def upsert_landed_sales(spark: SparkSession, root: str) -> DataFrame:
 WRITE_KEYED_SALES_FEED_SQL = f"SELECT id AS key_id, * FROM ({feeds.MERGE_SALES_FEEDS_SQL})"
 MONGO_DOCUMENTS_TO_JSON_FEED_SQL = feeds.FLATTEN_MONGO_DOCUMENTS_SQL
 UPSERT_LANDED_SALES_SQL = f"""
-WITH fed AS ({feeds._typed_sql(meta=True)}),
+WITH fed AS ({feeds.typed_sql(meta=True)}),
 candidates AS (
   SELECT *, 0 AS from_feed, CAST(NULL AS TIMESTAMPTZ) AS t, CAST(NULL AS BIGINT) AS o FROM landed_sales
   UNION ALL BY NAME

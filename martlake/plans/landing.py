@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.operators.dimensions import conform_dimension
+from martlake.operators.dimensions import conform_dimension, decoded_sql
 from martlake.operators.feeds import typed_sales
 from martlake.plans import marts
 from martlake.plans.feeds import UPSERT_LANDED_SALES_SQL, messages
@@ -68,6 +69,30 @@ def employee_history(spark: SparkSession, root: str) -> DataFrame:
     return files.read_folder(spark, target)
 
 
+def payroll(history: DataFrame, first: dt.date, months: int) -> DataFrame:
+    """The salary of every employee on each payday, as the version in force that day has it.
+
+    Paydays are the first of ``months`` months from ``first``.  Each version
+    lists the paydays in its own period, so no table of dates is joined.
+    """
+    start, last = F.lit(first), F.add_months(F.lit(first), months - 1)
+    # The first payday at or after the start of the version, and the last one before its end.
+    begins = F.to_date("valid_from")
+    next_month = F.add_months(F.trunc("valid_from", "month"), 1)
+    from_ = F.when(F.col("valid_from") == F.trunc("valid_from", "month").cast("timestamp"), begins).otherwise(next_month)
+    until = F.trunc(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), "month")
+    # Both ends skip NULLs: such a version is open on that side.
+    from_, until = F.greatest(from_, start), F.least(until, last)
+    paydays = F.when(from_ <= until, F.sequence(from_, until, F.expr("INTERVAL 1 MONTH")))
+    return history.filter("active").select(F.explode(paydays).alias("date"), F.col("id").alias("employee_id"), "version", "branch_id", "name", "salary")
+
+
+def payroll_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Salaries on the paydays of 2025 and 2026."""
+    history = employee_versions(read_table(spark, root, "employee"), messages(spark, root))
+    return payroll(history, dt.date(2025, 1, 1), 24)
+
+
 def _landed(table: str) -> Callable[[SparkSession, str], DataFrame]:
     return lambda spark, root: read_table(spark, root, table)
 
@@ -127,3 +152,26 @@ months AS (
 SELECT strftime(timezone('UTC', order_date), '%Y-%m') AS order_month, CAST(sum(b) AS BIGINT) AS rows_before, CAST(sum(a) AS BIGINT) AS rows_after,
        sum(c) > 0 AS rewritten
 FROM months GROUP BY 1"""
+
+# Versions of each employee: the table's row, then the messages by time, without those equal to the one before.
+_EMPLOYEE = ", ".join(DIMENSIONS["employee"].names)
+EMPLOYEE_HISTORY_SQL = f"""
+WITH known AS (
+  SELECT {_EMPLOYEE}, CAST(NULL AS TIMESTAMPTZ) AS t FROM employee
+  UNION ALL
+  SELECT {_EMPLOYEE}, msg_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, msg_time ORDER BY msg_offset DESC) AS rn FROM ({decoded_sql("employee")}) WHERE id IS NOT NULL)
+  WHERE rn = 1),
+compared AS (
+  SELECT *, row_number() OVER by_time AS rn, lag(row({_EMPLOYEE})) OVER by_time AS before
+  FROM known WINDOW by_time AS (PARTITION BY id ORDER BY t NULLS FIRST))
+SELECT {_EMPLOYEE}, CAST(row_number() OVER by_time AS INTEGER) AS version, t AS valid_from, lead(t) OVER by_time AS valid_to,
+       lead(t) OVER by_time IS NULL AS is_current
+FROM compared WHERE rn = 1 OR row({_EMPLOYEE}) IS DISTINCT FROM before
+WINDOW by_time AS (PARTITION BY id ORDER BY t NULLS FIRST)"""
+PAYROLL_IN_FORCE_SQL = f"""
+SELECT CAST(timezone('UTC', p.payday) AS DATE) AS date, h.id AS employee_id, h.version, h.branch_id, h.name, h.salary
+FROM (SELECT unnest(generate_series(TIMESTAMPTZ '2025-01-01 00:00:00+00', TIMESTAMPTZ '2026-12-01 00:00:00+00', INTERVAL 1 MONTH)) AS payday) p
+JOIN ({EMPLOYEE_HISTORY_SQL}) h
+  ON (h.valid_from IS NULL OR h.valid_from <= p.payday) AND (h.valid_to IS NULL OR h.valid_to > p.payday)
+WHERE h.active"""

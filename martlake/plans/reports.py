@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlake.operators import audits, finance, forecast, ledger
+from martlake.operators import audits, finance, forecast, ledger, percentiles
 from martlake.plans import marts
 from martlake.policy import DEFAULT_POLICY, Policy
-from martlake.session import checkpoint_root
+from martlake.session import checkpoint_root, new_work_dir
+from martlake.sinks import files
 from martlake.sources.tables import read_table
 
 
@@ -57,3 +59,10 @@ def forecast_branch_demand(spark: SparkSession, root: str, start: dt.date = dt.d
     """Daily units per branch for four weeks, forecast from the sales before them."""
     checkpoint_root(spark)
     return forecast.forecast_branch_demand(marts.fact_sales(spark, root), read_table(spark, root, "promotions"), start)
+
+
+def sales_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary per day, and answer each day, each month and the year 2025 from the summaries."""
+    target = f"{new_work_dir(spark, 'percentiles')}/daily_summaries"
+    files.replace_table(spark, percentiles.daily_summaries(marts.fact_sales(spark, root)), target)
+    return percentiles.percentiles(files.read_folder(spark, target), percentiles.spans_of(F.col("day"), 2025))
