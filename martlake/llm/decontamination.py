@@ -22,14 +22,17 @@ from martlake.llm.kernels import BASE, mix, slices
 from martlake.llm.stages import bound_batches, materialise, read_documents
 
 # Words under a 1 are hashed, words under a 0 may differ.
-MASKS = ("11101001101", "1101100101011", "1111111")
+# Light masks find short items with several changes; what they hit by chance is sorted out by counting.
+MASKS = ("1111", "11011", "1010011")
 MIN_ITEM_WORDS = 5
 # A document leaks an item if at least this part of the item's words stands in it in place.
 LEAKED_PERCENT = 50
 MIN_MATCHED_WORDS = 7
 # Benchmarks are searched for in blocks of about this many words, which bounds what tasks are sent.
 BLOCK_WORDS = 1_000_000
-FILTER_BITS = 22
+# Bits of the seed filter for each seed, and hits that are compared at once.
+FILTER_SPREAD = 16
+HIT_WORDS = 1 << 20
 
 LEAKS = "doc_id long, item_id long, matched_words int, item_words int, first_word int, end_word int"
 
@@ -44,6 +47,17 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start and length, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def words_needed(length: int | np.ndarray) -> int | np.ndarray:
+    """Words of an item that must stand in a text in place."""
+    return np.maximum(np.minimum(MIN_MATCHED_WORDS, length), -(-LEAKED_PERCENT * length // 100))
+
+
 class Benchmark:
     """Seeds of some benchmark items, ready to be looked up."""
 
@@ -53,40 +67,62 @@ class Benchmark:
         for texts in slices(column):
             hashes, firsts = texts.word_hashes(lower=True)
             self.words += [hashes[a:b] for a, b in zip(firsts[:-1], firsts[1:])]
-        # Items that no mask fits are looked for as a whole.
-        shortest = min(map(len, MASKS))
-        self.masks = [*MASKS, *sorted({"1" * len(w) for w in self.words if MIN_ITEM_WORDS <= len(w) < shortest})]
-        seeds, items_, places = [], [], []
-        for i, words in enumerate(self.words):
-            for mask in self.masks if len(words) >= MIN_ITEM_WORDS else ():
-                if len(mask) >= shortest or len(mask) == len(words):
-                    found = seed_hashes(words, mask)
-                    seeds.append(found), items_.append(np.full(len(found), i)), places.append(np.arange(len(found)))
-        self.seeds, self.items, self.places = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (seeds, items_, places))
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.flat = np.concatenate(self.words) if self.words else np.zeros(0, np.uint64)
+        long_enough = [i for i, words in enumerate(self.words) if len(words) >= MIN_ITEM_WORDS]
+        found = [(seed_hashes(self.words[i], mask), i) for i in long_enough for mask in MASKS]
+        self.seeds = np.concatenate([seeds for seeds, _ in found]) if found else np.zeros(0, np.uint64)
+        items_ = np.repeat([i for _, i in found], [len(seeds) for seeds, _ in found]).astype(np.int64)
+        places = expand(np.zeros(len(found), np.int64), np.array([len(seeds) for seeds, _ in found], np.int64))
         order = np.argsort(self.seeds)
-        self.seeds, self.items, self.places = self.seeds[order], self.items[order].astype(int), self.places[order].astype(int)
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[self.seeds >> np.uint64(64 - FILTER_BITS)] = True
-
-    def hits(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(position, item, position in the item) of every seed that ``words`` share with an item."""
-        for mask in self.masks:
+        self.seeds, self.items, self.places = self.seeds[order], items_[order], places[order]
+        self.shift = np.uint64(64 - max(10, int(FILTER_SPREAD * len(self.seeds)).bit_length()))
+        self.filter = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.filter[self.seeds >> self.shift] = True
+
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Position, item and position in the item of every seed that ``words`` share with an item."""
+        rows = []
+        for mask in MASKS:
             found = seed_hashes(words, mask)
-            maybe = np.flatnonzero(self.filter[found >> np.uint64(64 - FILTER_BITS)])
+            maybe = np.flatnonzero(self.filter[found >> self.shift])
             low, high = np.searchsorted(self.seeds, found[maybe]), np.searchsorted(self.seeds, found[maybe], side="right")
-            for at, a, b in zip(maybe[high > low], low[high > low], high[high > low]):
-                for k in range(a, b):
-                    yield int(at), int(self.items[k]), int(self.places[k])
+            seed = expand(low, high - low)
+            rows.append((np.repeat(maybe, high - low), self.items[seed], self.places[seed]))
+        return tuple(np.concatenate(x) for x in zip(*rows))
+
+    def likely(self, words: np.ndarray, firsts: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
+        """Documents with the hits that can add up to a leak: the item's words in place, over all shifts, are enough."""
+        at, item, place = self.hits(words)
+        doc = np.searchsorted(firsts, at, side="right") - 1
+        # Hits of one item at one shift belong together.
+        shifts = np.stack([doc, item, at - firsts[doc] - place], axis=1)
+        shifts, of_hit = np.unique(shifts, axis=0, return_inverse=True)
+        doc_, item_, shift = shifts.T
+        equal = np.zeros(len(shifts), np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.lengths[item_]) // HIT_WORDS)) + 1
+        for part in np.split(np.arange(len(shifts)), cuts):
+            lengths = self.lengths[item_[part]]
+            owner = np.repeat(part, lengths)
+            in_text = expand(firsts[doc_[part]] + shift[part], lengths)
+            inside = (in_text >= firsts[doc_[owner]]) & (in_text < firsts[doc_[owner] + 1])
+            same = words[np.where(inside, in_text, 0)] == self.flat[expand(self.starts[item_[part]], lengths)]
+            equal += np.bincount(owner[inside & same], minlength=len(shifts))
+        _, pair = np.unique(shifts[:, :2], axis=0, return_inverse=True)
+        enough = np.bincount(pair, equal)[pair] >= words_needed(self.lengths[item_])
+        by_doc = defaultdict(list)
+        for k in np.flatnonzero(enough[of_hit]):
+            by_doc[int(doc[k])].append((int(at[k] - firsts[doc[k]]), int(item[k]), int(place[k])))
+        return by_doc
 
 
 def aligned_words(equal: np.ndarray, hit: int) -> tuple[int, int]:
-    """The stretch around ``hit`` worth keeping: a match gains 1, a difference costs 1, and the sum is greatest."""
+    """The stretch around ``hit`` worth keeping: a match gains 1, a difference costs 1, and the sum is greatest; the longest of several."""
     gain = np.where(equal, 1, -1)
-    right = np.cumsum(gain[hit:])
-    left = np.cumsum(gain[:hit][::-1])
-    end = hit + int(right.argmax()) + 1
-    start = hit - (int(left.argmax()) + 1 if len(left) and left.max() > 0 else 0)
-    return start, end
+    right = np.cumsum(gain[hit:])[::-1]
+    left = np.append(0, np.cumsum(gain[:hit][::-1]))[::-1]
+    return int(left.argmax()), hit + len(right) - int(right.argmax())
 
 
 def leaks(words: np.ndarray, hits: list[tuple[int, int, int]], benchmark: Benchmark) -> Iterator[tuple[int, int, int, int, int]]:
@@ -108,7 +144,7 @@ def leaks(words: np.ndarray, hits: list[tuple[int, int, int]], benchmark: Benchm
             found[a + start : a + end] |= equal[start:end]
             first, last = min(first, a + start + shift), max(last, a + end + shift)
         matched = int(found.sum())
-        if matched >= min(MIN_MATCHED_WORDS, len(text)) and 100 * matched >= LEAKED_PERCENT * len(text):
+        if matched >= words_needed(len(text)):
             yield item, matched, len(text), first, last
 
 
@@ -117,12 +153,10 @@ def _leaks_of(benchmark: Benchmark, ids: pa.Array, column: pa.Array) -> pa.Recor
     rows = []
     for texts in slices(column):
         words, firsts = texts.word_hashes(lower=True)
-        by_doc = defaultdict(list)
-        for at, item, place in benchmark.hits(words):
-            doc = int(np.searchsorted(firsts, at, side="right")) - 1
-            by_doc[doc].append((at - int(firsts[doc]), item, place))
+        if not len(words) or not len(benchmark.seeds):
+            continue
         # A mask may reach into the next document; the comparison word by word does not.
-        for doc, hits in by_doc.items():
+        for doc, hits in benchmark.likely(words, firsts).items():
             for item, *figures in leaks(words[firsts[doc] : firsts[doc + 1]], hits, benchmark):
                 rows.append((ids[texts.first + doc].as_py(), benchmark.ids[item], *figures))
     names = [field.split()[0] for field in LEAKS.split(", ")]
@@ -163,8 +197,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``text``; other columns are ignored.  Returns a row per document and item:
     doc_id, item_id, matched_words, item_words, and the words of the document
     from first to end (exclusive) between which they lie.  A-Z counts as lower
-    case.  Null and empty texts leak nothing, and items of fewer than
-    MIN_ITEM_WORDS words are ignored: they occur by chance.  Repeated rows
+    case.  An item counts if half of its words, and seven, stand in the text in
+    place; one of up to seven words only if none is changed.  Null and empty
+    texts leak nothing, and items of fewer than MIN_ITEM_WORDS words are
+    ignored: they occur by chance.  Repeated rows
     give repeated results.  Documents are read once per block of the benchmark.
     """
     bound_batches(docs.sparkSession)
@@ -173,7 +209,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows whose text leaks no benchmark item, with all their columns."""
+    """The rows whose text leaks no benchmark item, with all their columns; rows with null or empty texts stay."""
     bound_batches(docs.sparkSession)
     for items in _blocks(benchmark):
         docs = docs.mapInArrow(partial(_clean, items), docs.schema)

@@ -20,8 +20,10 @@ from martlake.llm.stages import WORD_PATTERN, materialise, number_rows, read_doc
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEED = 17
-# The knapsack fits at most this many words exactly; proportional shares leave less than that.
+# The knapsack fits this many words exactly, whatever the sizes.  Where a source has few sizes it fits more:
+# its table of sums, a bit per word and step, may have this many bits.
 KNAPSACK_WORDS = 1 << 16
+KNAPSACK_BITS = 1 << 30
 # Documents of one source and size are ranked in hashed buckets of about this many rows.
 BUCKET_ROWS = 2000
 
@@ -52,33 +54,24 @@ def share_budget(sizes: list[int], weights: list[float], total: float, max_repea
     return targets
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take so that they add up to ``budget`` or just below.
-
-    ``sizes`` are distinct and positive.  Each size gives its proportional
-    share; single documents, largest first, bring the rest below
-    ``KNAPSACK_WORDS``; a bounded knapsack then finds the largest sum that fits.
-    """
-    total = int((sizes * counts).sum())
-    if budget >= total:
-        return counts.copy()
-    taken = np.floor(counts * (budget / total)).astype(np.int64)
-    rest = budget - int((sizes * taken).sum())
+def _fill(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, rest: int, exact: int) -> np.ndarray:
+    """Take more documents, ``rest`` words at most: single ones, largest first, until a knapsack can fit what is left."""
     order = np.argsort(-sizes)
-    while rest > KNAPSACK_WORDS:
-        before = rest
-        for i in order:
-            if taken[i] < counts[i] and sizes[i] <= rest - KNAPSACK_WORDS // 2:
-                taken[i] += 1
-                rest -= int(sizes[i])
-        if rest == before:
-            break
-    rest_fits = min(rest, KNAPSACK_WORDS)
-    # reach: bit s is set if the items so far can add up to s.
-    reach, mask, steps = 1, (1 << (rest_fits + 1)) - 1, []
+    # Room is left for the knapsack at first; then any document that fits will do.
+    for room in (exact // 2, 0):
+        before = None
+        while rest > exact and rest != before:
+            before = rest
+            for i in order:
+                if rest > exact and taken[i] < counts[i] and sizes[i] <= rest - room:
+                    taken[i] += 1
+                    rest -= int(sizes[i])
+    rest = min(rest, exact)
+    # reach: bit s is set if the documents so far can add up to s.
+    reach, mask, steps = 1, (1 << (rest + 1)) - 1, []
     for i in order[::-1]:
-        spare, chunk = min(int(counts[i] - taken[i]), rest_fits // int(sizes[i])), 1
-        while spare > 0 and not reach >> rest_fits & 1:
+        spare, chunk = min(int(counts[i] - taken[i]), rest // int(sizes[i])), 1
+        while spare > 0 and not reach >> rest & 1:
             n = min(chunk, spare)
             steps.append((i, n, reach))
             reach |= reach << (n * int(sizes[i])) & mask
@@ -91,6 +84,26 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     return taken
 
 
+def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each size to take so that they add up to ``budget`` or just below.
+
+    ``sizes`` are distinct and positive.  Each size gives its proportional
+    share, and a bounded knapsack finds the largest sum that fits into the
+    rest.  Where that misses the budget and the knapsack can take all of it,
+    the shares are given up for the nearest sum there is.
+    """
+    total = int((sizes * counts).sum())
+    if budget >= total:
+        return counts.copy()
+    steps = sum(int(n).bit_length() for n in counts)
+    exact = max(KNAPSACK_WORDS, KNAPSACK_BITS // steps)
+    taken = np.floor(counts * (budget / total)).astype(np.int64)
+    taken = _fill(sizes, counts, taken, budget - int((sizes * taken).sum()), exact)
+    if int((sizes * taken).sum()) < budget <= exact:
+        taken = _fill(sizes, counts, np.zeros_like(taken), budget, exact)
+    return taken
+
+
 def plan_source(pdf: pd.DataFrame) -> pd.DataFrame:
     """The number of documents to take once more, for each size of one source."""
     positive = pdf[pdf["size"] > 0]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import uuid
 import zlib
@@ -30,6 +31,8 @@ COMPRESSION_LEVEL = 4
 # Ranges closer than this are read as one; a read is cut at the other size.
 GAP_BYTES = 64 << 10
 READ_BYTES = 4 << 20
+# Compressed bytes that one task reads.
+TASK_BYTES = 16 << 20
 
 INDEX = "page_id long, url string, payload_digest string, record_type string, file string, offset long, length long"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -164,7 +167,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     Filter the index first to read part of an archive.  Each payload is
     checked against its digest; a damaged record ends the job.
     """
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is tiny beside what it points to, so the number of tasks goes by the bytes to be read.
+    tasks = max(1, math.ceil((index.agg(F.sum("length")).first()[0] or 0) / TASK_BYTES))
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(partial(_read, folder), f"{RECORDS}, payload binary")
 
 

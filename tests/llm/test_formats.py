@@ -34,6 +34,23 @@ def test_budget_is_fitted_exactly_where_possible(seed):
         assert budget < 3000 or total == budget
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_budget_is_fitted_as_well_as_by_any_subset(seed):
+    draw = np.random.default_rng(seed)
+    # Small sizes, and a few very long documents.
+    sizes = np.unique(draw.integers(1, 40, 5) if seed % 2 else draw.integers(60_000, 500_000, 6))
+    counts = draw.integers(1, 4, len(sizes))
+    subsets = np.stack(np.meshgrid(*[np.arange(c + 1) for c in counts]), -1).reshape(-1, len(sizes)) @ sizes
+    for budget in draw.integers(0, (sizes * counts).sum() + 1, 10):
+        taken = mixing.fit_budget(sizes, counts, int(budget))
+        assert (taken <= counts).all() and (taken * sizes).sum() == subsets[subsets <= budget].max()
+
+
+def test_few_very_long_documents():
+    sizes = np.array([100_001, 100_002, 100_003])
+    assert mixing.fit_budget(sizes, np.ones(3, np.int64), 210_000).sum() == 2
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(prose(i, 5 + i % 40)), ["a", "b", None][i % 3]) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -75,7 +92,7 @@ def test_conversations_come_back_from_trees(spark):
             assert tree["positions"][turn["start"] : turn["end"]] == list(range(before, before + turn["end"] - turn["start"]))
 
 
-def test_archives_are_read_by_range(spark):
+def test_archives_are_read_by_range(spark, monkeypatch):
     pages = [(1, "http://a/1", "<p>same</p>"), (2, "http://a/2 \n", "<p>same</p>"), (3, None, None), (4, "u", "é" * 90_000), (-5, "v", ""), (6, "w", "WARC/1.1\r\n\r\n")]
     folder = new_work_dir(spark, "warc-test")
     index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
@@ -86,6 +103,9 @@ def test_archives_are_read_by_range(spark):
         assert rows[i]["record_type"] == "revisit" or bytes(rows[i]["payload"]) == (html or "").encode()
     assert rows[2]["url"] == "http://a/2%20%0A" and rows[3]["url"] is None
     assert [r["page_id"] for r in warc.read_archives(index.filter("page_id = 4"), folder).collect()] == [4]
+    monkeypatch.setattr(warc, "TASK_BYTES", 500)
+    tasks = warc.read_archives(index, folder).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert len({r["task"] for r in tasks}) > 2 and len(tasks) == len(pages)
     assert rows[1]["payload_digest"] == base64.b32encode(hashlib.sha1(b"<p>same</p>").digest()).decode()
 
 
