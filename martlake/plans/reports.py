@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import audits, finance, forecast, ledger, percentiles
+from martlake.operators import audits, finance, forecast, ledger, percentiles, presence
 from martlake.plans import marts
 from martlake.policy import DEFAULT_POLICY, Policy
 from martlake.session import checkpoint_root, new_work_dir
@@ -50,6 +50,11 @@ def branch_staffing(spark: SparkSession, root: str) -> DataFrame:
     return audits.branch_staffing(read_table(spark, root, "employee_schedule"), marts.fact_sales(spark, root))
 
 
+def staff_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Employees present and units sold per branch and hour."""
+    return presence.staff_by_hour(read_table(spark, root, "employee_schedule"), marts.fact_sales(spark, root))
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """The ten companions of each product."""
     return audits.products_bought_together(marts.fact_sales(spark, root))

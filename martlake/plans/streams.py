@@ -7,19 +7,23 @@ folder, with their checkpoints beside the output.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.operators import feeds
-from martlake.schemas import FACT_SALES, LANDING
+from martlake.schemas import FACT_SALES, FEED_MESSAGES, LANDING
 from martlake.session import new_work_dir
 from martlake.sinks import feeds as feed_sinks
 from martlake.sinks import files
 from martlake.sources.feeds import feed_of_root, read_feed_snapshot
 from martlake.sources.tables import read_table
-from martlake.streaming import board
+from martlake.streaming import board, replay
 from martlake.streaming import sales as S
 
 ONCE = S.Trigger(available_now=True)
+STOP_AT = dt.datetime(2025, 12, 20, tzinfo=dt.timezone.utc)
 
 
 def ingest_sales_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -76,6 +80,16 @@ def live_branch_sales(spark: SparkSession, root: str) -> DataFrame:
     return board.read_board(spark, f"{work}/board")
 
 
+def resume_feed_by_offsets(spark: SparkSession, root: str, moment: dt.datetime = STOP_AT) -> DataFrame:
+    """Copy the feed up to the offsets of ``moment``, then go on from where that run stopped; ``run`` tells which one read a message."""
+    work, feed = new_work_dir(spark, "resume-feed"), feed_of_root(root)
+    stored, stop = f"{work}/offsets.json", replay.offsets_at(read_feed_snapshot(spark, feed), moment)
+    replay.copy_feed(spark, feed, f"{work}/run-1", f"{work}/checkpoint-1", stored, end=stop)
+    replay.copy_feed(spark, feed, f"{work}/run-2", f"{work}/checkpoint-2", stored, start=replay.stored_offsets(spark, stored))
+    first, second = (files.read_folder(spark, f"{work}/run-{n}", FEED_MESSAGES).withColumn("run", F.lit(n)) for n in (1, 2))
+    return first.unionByName(second)
+
+
 # Reference SQL (DuckDB dialect): what each stream has written once every
 # available message is processed.
 def _fact_over_typed_feed() -> str:
@@ -100,3 +114,9 @@ SELECT s.branch_id, date_trunc('hour', s.order_date) AS order_hour, count(*) AS
 FROM ({feeds.LATEST_SALES_BY_ID_SQL}) s LEFT JOIN product p ON s.product_id = p.id
 WHERE s.order_status = 2 AND s.payment_status = 2 AND (s.shipping_status = 2 OR s.shipping_status IS NULL)
 GROUP BY 1, 2"""
+RESUME_FEED_BY_OFFSETS_SQL = """
+WITH stop AS (
+  SELECT topic, msg_partition, min(msg_offset) AS at FROM feed_messages
+  WHERE msg_time >= TIMESTAMPTZ '2025-12-20 00:00:00+00' GROUP BY ALL)
+SELECT m.topic, m.msg_partition, m.msg_offset, m.msg_key, m.msg_value, m.msg_time, CASE WHEN m.msg_offset >= stop.at THEN 2 ELSE 1 END AS run
+FROM feed_messages m LEFT JOIN stop USING (topic, msg_partition)"""
