@@ -1,11 +1,11 @@
-"""Steps shared by the corpus operators: intermediate tables and text scans."""
+"""Steps shared by the corpus operators: numbered rows and text scans."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.session import new_work_dir
+from martlake.sinks.staged import materialise
 
 # Words everywhere in this package are runs of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -15,17 +15,6 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ARROW_BATCH_BYTES = 4 << 20
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
-
-    The copy outlives any executor, cuts the lineage, and is computed once
-    however often it is used.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """A written copy of ``df`` with a unique number in every row, and the new column's name, which no other column has."""
     key, taken = "row_id", {c.lower() for c in df.columns}

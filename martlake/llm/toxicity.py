@@ -41,6 +41,8 @@ SUBSTITUTION_COST = 0.7
 REPETITION_COST = 0.3
 # Signs at the end of a word may also be mere decoration.
 DECORATION_COST = 0.7
+# Longer words are decoded anew each time.
+REMEMBERED = 64
 SIGNS = "0123456789@$!|+"
 IS_SIGN, IS_DIGIT, IS_GAP = (np.isin(np.arange(256), list(x.encode())) for x in (SIGNS, "0123456789", GAPS))
 
@@ -105,25 +107,32 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model
-        self.restore_word = lru_cache(maxsize=1 << 16)(self._restore_word)
+        self.restore_short = lru_cache(maxsize=1 << 16)(self._restore_word)
+
+    def restore_word(self, word: str) -> str:
+        """The most likely reading of a word; only short words recur and are remembered."""
+        return self.restore_short(word) if len(word) <= REMEMBERED else self._restore_word(word)
 
     def _restore_word(self, word: str) -> str:
         """The most likely reading: each state is the last three symbols and whether the last letter can be drawn out.
 
         Signs at the end of the word are letters up to some point, and decoration from there on.
+        A state's text is its last letter and a link to what came before, so the time grows
+        with the length of the word.
         """
         stem = len(word.rstrip(SIGNS)) or len(word)
         readings = []
-        states = {(0, 0, 0, ""): (0.0, "")}
+        states = {(0, 0, 0, ""): (0.0, None)}
         for at, char in enumerate(word):
             if at >= stem:
-                readings.append((self._ended(states)[0] - DECORATION_COST, at, self._ended(states)[1]))
+                score, text = self._ended(states)
+                readings.append((score - DECORATION_COST, at, text))
                 if char not in LOOKALIKES:
                     break
             options = [(letter, SUBSTITUTION_COST) for letter in LOOKALIKES.get(char, "")]
             if char.isalpha():
                 options.append((char, 0.0))
-            reached: dict[tuple, tuple[float, str]] = {}
+            reached: dict[tuple, tuple[float, tuple | None]] = {}
             for (a, b, c, last), (score, text) in states.items():
                 moves = []
                 if char in GAPS or not options:
@@ -132,19 +141,27 @@ class Restorer:
                     if letter == last:
                         moves.append(((a, b, c, last), score - REPETITION_COST, text))
                     d = symbol_of(letter)
-                    moves.append(((b, c, d, letter), score - cost + float(self.model[a, b, c, d]), text + letter))
+                    moves.append(((b, c, d, letter), score - cost + float(self.model[a, b, c, d]), (text, letter)))
                 for state, value, read in moves:
                     if state not in reached or value > reached[state][0]:
                         reached[state] = (value, read)
             states = reached
         else:
-            readings.append((self._ended(states)[0], len(word), self._ended(states)[1]))
-        _, end, text = max(readings)
-        return word[:stem] if end == stem < len(word) and not MIXED.search(word[:stem]) else text
-
-    def _ended(self, states: dict[tuple, tuple[float, str]]) -> tuple[float, str]:
+            score, text = self._ended(states)
+            readings.append((score, len(word), text))
+        _, end, text = max(readings, key=lambda reading: reading[:2])
+        if end == stem < len(word) and not MIXED.search(word[:stem]):
+            return word[:stem]
+        letters = []
+        while text is not None:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
+
+    def _ended(self, states: dict[tuple, tuple[float, tuple | None]]) -> tuple[float, tuple | None]:
         """The best score and text if the word ends here."""
-        return max((score + float(self.model[a, b, c, 0]), text) for (a, b, c, _), (score, text) in states.items())
+        ends = ((score + float(self.model[a, b, c, 0]), text) for (a, b, c, _), (score, text) in states.items())
+        return max(ends, key=lambda end: end[0])
 
     def restore(self, text: str) -> str:
         """The text with every disguised word replaced by its most likely reading."""

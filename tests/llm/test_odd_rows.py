@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from martlake.llm import decontamination, languages, mixing, near_duplicates, repetition, secrets, substrings, toxicity
+from martlake.llm import chat, decontamination, languages, mixing, near_duplicates, repetition, secrets, substrings, toxicity, warc
+from martlake.session import new_work_dir
 from tests.llm.conftest import prose
 
 NO_MODEL = (np.zeros(0, np.int64), np.zeros(0), -4.0)
@@ -66,3 +67,27 @@ def test_pipeline_stages(spark, odd_docs, tmp_path):
             docs = corpus_pipeline.materialise(stage(spark, docs, str(tmp_path)), "stage")
             assert sorted(docs.columns) == sorted(columns), name
     assert docs.filter(F.col("doc_id").isNotNull()).count() == 0
+
+
+def test_conversations_of_odd_rows(spark):
+    # Made-up turns: nulls, equal numbers, repeated rows, and columns that the operator uses inside.
+    rows = [
+        (1, 2, "assistant", None), (1, None, "user", "first"), (1, 2, "assistant", None), (None, 1, None, "lost"), (None, 2, "user", ""),
+        (2, 1, "assistant", "x" * 100_000), (3, 1, "user", "b"), (3, 1, "user", "a"),
+    ]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").selectExpr("*", "0 AS path", "0 AS turns", "0 AS tokens")
+    read = {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in chat.read_conversations(chat.format_conversations(turns)).collect()}
+    assert read == {
+        1: [("user", "first"), ("assistant", ""), ("assistant", "")], None: [("", "lost"), ("user", "")],
+        2: [("assistant", "x" * 100_000)], 3: [("user", "a"), ("user", "b")],
+    }
+    assert chat.summarise_conversations(turns.filter("false")).collect() == []
+
+
+def test_archives_of_odd_rows(spark):
+    rows = [(1, "u", "same"), (1, "u", "same"), (2, None, None), (3, "", "same"), (4, "u", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "0 AS sha1", "0 AS same", "0 AS response_id", "0 AS offset")
+    for table, expected in ((pages, [(1, 3), (1, 3), (2, 4), (3, None), (4, None)]), (pages.filter("false"), [])):
+        folder = new_work_dir(spark, "warc-test")
+        found = warc.read_archives(warc.write_archives(table, folder), folder).collect()
+        assert sorted((r["page_id"], r["refers_to"]) for r in found) == expected
