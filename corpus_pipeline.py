@@ -15,7 +15,7 @@ from martlake.llm.languages import fit_languages, keep_known_languages
 from martlake.llm.mixing import draw_mix
 from martlake.llm.near_duplicates import drop_near_duplicates
 from martlake.llm.secrets import redact_secrets
-from martlake.llm.stages import materialise
+from martlake.sinks.staged import intermediate_tables, materialise
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -53,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
+    """Apply all stages to the ``documents`` table.
+
+    Of the tables written on the way only the last stage's output stays.
+    """
+    docs, output = spark.read.parquet(f"{root}/documents.parquet"), []
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, root), f"corpus-{name.replace(' ', '-')}")
+        with intermediate_tables(spark) as tables:
+            docs = materialise(stage(spark, docs, root), f"corpus-{name.replace(' ', '-')}")
+            tables[:], output = tables[:-1] + output, tables[-1:]
     return docs
