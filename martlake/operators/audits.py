@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,17 +35,22 @@ def late_sales_audit(sales: DataFrame) -> DataFrame:
     )
 
 
+def current_sales(sales: DataFrame) -> DataFrame:
+    """The latest version of each sale id, and every row without an id, with the columns that tell versions apart."""
+    version = F.coalesce("modified_at", "created_at")
+    ties = ["order_status", "payment_status", "shipping_status", "order_date", "branch_id", "product_id", "quantity"]
+    columns = ["id", *ties]
+    versions = sales.select(*columns, version.alias("version"))
+    latest = latest_by_key(versions, "id", [F.col("version"), *map(F.col, ties)], columns)
+    return latest.unionByName(versions.filter("id IS NULL").select(*columns))
+
+
 def unfinished_sales(sales: DataFrame, product: DataFrame) -> DataFrame:
     """Units and value held up in sales that are not completed, per branch and statuses.
 
     Of each sale id only the latest version counts; every row without an id does.
     """
-    version = F.coalesce("modified_at", "created_at")
-    ties = ["order_status", "payment_status", "shipping_status", "order_date", "branch_id", "product_id", "quantity"]
-    columns = ["id", *ties]
-    versions = sales.select(*columns, version.alias("version"))
-    current = latest_by_key(versions, "id", [F.col("version"), *map(F.col, ties)], columns)
-    current = current.unionByName(versions.filter("id IS NULL").select(*columns))
+    current = current_sales(sales)
     done = (
         F.col("order_status").eqNullSafe(SUCCESS) & F.col("payment_status").eqNullSafe(SUCCESS)
         & (F.col("shipping_status").isNull() | (F.col("shipping_status") == SUCCESS))
@@ -59,6 +66,24 @@ def unfinished_sales(sales: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
+def stock_cover(sales: DataFrame, product: DataFrame, first: dt.date, days: int = 28) -> DataFrame:
+    """How long each product's stock lasts at its rate of sale over ``days`` days from ``first``.
+
+    Repeated and updated sales count once, in their latest version.  The days
+    left are NULL without a stock figure or a sale.
+    """
+    day = F.to_date("order_date")
+    sold = (
+        completed(current_sales(sales)).filter((day >= F.lit(first)) & (day < F.date_add(F.lit(first), days)))
+        .groupBy("product_id").agg(F.sum("quantity").alias("unit_sold"))
+    )
+    units = F.coalesce("unit_sold", F.lit(0))
+    return product.join(sold, F.col("id") == F.col("product_id"), "left").select(
+        F.col("id").alias("product_id"), "product_name", "stock", units.alias("unit_sold"),
+        (F.col("stock") * F.lit(float(days)) / F.nullif(units, F.lit(0).cast("long"))).alias("days_left"),
+    )
+
+
 def promotion_uplift(sales: DataFrame, product: DataFrame, promotions: DataFrame) -> DataFrame:
     """Each promotion's day against the same weekday in the four weeks before, promoted days left out."""
     day = F.to_date("order_date")
@@ -156,6 +181,15 @@ SELECT branch_id, order_status, payment_status, shipping_status, count(*) AS sal
        CAST(sum(quantity * price) AS BIGINT) AS value, min(order_date) AS oldest_order
 FROM v LEFT JOIN product p ON p.id = v.product_id
 WHERE (rn = 1 OR v.id IS NULL) AND ({_DONE}) IS NOT TRUE GROUP BY ALL"""
+STOCK_COVER_SQL = f"""
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY coalesce(modified_at, created_at) DESC NULLS LAST,
+    order_status DESC NULLS LAST, payment_status DESC NULLS LAST, shipping_status DESC NULLS LAST, order_date DESC NULLS LAST,
+    branch_id DESC NULLS LAST, product_id DESC NULLS LAST, quantity DESC NULLS LAST) AS rn FROM landed_sales),
+s AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS n FROM v WHERE (rn = 1 OR id IS NULL) AND {_DONE}
+        AND CAST(timezone('UTC', order_date) AS DATE) BETWEEN DATE '2025-11-20' AND DATE '2025-12-17' GROUP BY 1)
+SELECT p.id AS product_id, product_name, stock, coalesce(n, 0) AS unit_sold, stock * 28 / nullif(n, 0) AS days_left
+FROM product p LEFT JOIN s ON s.product_id = p.id"""
 PROMOTION_UPLIFT_SQL = f"""
 WITH days AS (
   SELECT CAST(timezone('UTC', order_date) AS DATE) AS day, sum(quantity) AS unit_sold, sum(quantity * price) AS gmv

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import audits, finance, forecast, ledger, percentiles, presence
+from martlake.operators import audits, finance, forecast, ledger, percentiles, presence, quality
 from martlake.plans import marts
 from martlake.policy import DEFAULT_POLICY, Policy
 from martlake.session import checkpoint_root, new_work_dir
 from martlake.sinks import files
+from martlake.sinks.staged import materialise
 from martlake.sources.tables import read_table
 
 
@@ -39,6 +40,19 @@ def unfinished_sales(spark: SparkSession, root: str) -> DataFrame:
     return audits.unfinished_sales(read_table(spark, root, "landed_sales"), read_table(spark, root, "product"))
 
 
+def stock_cover(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 11, 20)) -> DataFrame:
+    """Days that each product's stock will last at its rate of sale in the four weeks from ``first``."""
+    return audits.stock_cover(read_table(spark, root, "landed_sales"), read_table(spark, root, "product"), first)
+
+
+def check_landed_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Copy faulty landed sales to a quarantine table and print how many rows break each rule; the landing stays as it is."""
+    tables = (read_table(spark, root, t) for t in ("landed_sales", "product", "branch", "customers"))
+    faulty = materialise(quality.faulty_sales(*tables), "quarantined-sales")
+    faulty.select(F.explode("reasons").alias("rule")).groupBy("rule").count().orderBy("rule").show()
+    return faulty
+
+
 def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
     """Each promotion's day against quiet days before it."""
     tables = (read_table(spark, root, t) for t in ("landed_sales", "product", "promotions"))
