@@ -146,6 +146,11 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(metadata)["id"]
 
 
+def batch_name(writer: str, batch_id: int) -> str:
+    """The folder of a table that holds one micro-batch of a stream."""
+    return f"batch-{writer}-{batch_id:012d}"
+
+
 def append_batch_once(
     spark: SparkSession, df: DataFrame, path: str, batch_id: int, writer: str,
     fmt: str = "parquet", **options,
@@ -157,8 +162,7 @@ def append_batch_once(
     False when that batch was committed before (a retry).  A commit that
     fails for another reason raises, and the batch can be retried.
     """
-    name = f"batch-{writer}-{batch_id:012d}"
-    target = f"{path.rstrip('/')}/{name}"
+    target = f"{path.rstrip('/')}/{batch_name(writer, batch_id)}"
     if fs.exists(spark, target):
         return False
     staging = f"{path.rstrip('/')}/_staging-{writer}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"

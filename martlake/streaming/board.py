@@ -1,31 +1,31 @@
 """A live board of completed sales per branch and hour, corrected when sales are updated.
 
-The stream keeps the latest version of every sale id as state.  A new version
-takes the earlier one off the board and puts itself on it, so that an update
-may move a sale to another branch or hour.  Each micro-batch commits the sum of
-these corrections per cell once, and the board is the sum of all batches.
+The stream keeps the versions of every sale id in a table beside its checkpoint.
+A new version takes the earlier one off the board and puts itself on it, so that
+an update may move a sale to another branch or hour.  Each micro-batch commits
+the sum of these corrections per cell once, and the board is the sum of all batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martlake.operators import facts, feeds
 from martlake.session import new_work_dir
-from martlake.sinks import files
+from martlake.sinks import files, fs
 from martlake.sources.feeds import read_feed_stream
 from martlake.streaming.sales import Trigger, _run
 
 # The place of a message in time; a later one replaces an earlier one.
 PLACE = ["sent", "topic", "msg_partition", "msg_offset"]
 MEASURES = ["sales", "units", "unit_values", "gmv", "gmv_values"]
-STATE = f"sent long, topic string, msg_partition int, msg_offset long, cell string, {', '.join(f'{m} long' for m in MEASURES)}"
 CELLS = f"cell string, {', '.join(f'{m} long' for m in MEASURES)}"
+# ``seen`` falls with every batch: of a message that arrives again, what it said first counts.
+VERSION = [*PLACE, "seen", "cell", *MEASURES]
+VERSIONS = f"id string, sent long, topic string, msg_partition int, msg_offset long, seen long, {CELLS}"
 CELL_KEY = "branch_id long, order_hour timestamp"
 
 
@@ -48,21 +48,20 @@ def contributions(messages: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def correct(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Replace a sale's version by a later one; gives what to take off the board and what to add."""
-    held = state.get if state.exists else None
-    latest, places = held, len(PLACE)
-    for batch in batches:
-        for row in batch.drop(columns="id").itertuples(index=False, name=None):
-            if latest is None or row[:places] > tuple(latest[:places]):
-                latest = row
-    if latest is held:
-        return
-    state.update(tuple(latest))
-    before, after = tuple(held[places:]) if held else (None,), tuple(latest[places:])
-    if before != after:
-        changes = [(row[0], *(sign * m for m in row[1:])) for row, sign in ((before, -1), (after, 1)) if row[0] is not None]
-        yield pd.DataFrame(changes, columns=["cell", *MEASURES])
+def corrections(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """What to take off the board and what to add, now that versions have arrived beside the known ones."""
+    held = known.join(arrived.select("id"), "id", "left_semi").withColumn("held", F.lit(True))
+    version = F.struct(*VERSION)
+    latest = held.unionByName(arrived.withColumn("held", F.lit(False))).groupBy("id").agg(
+        F.max(F.when(F.col("held"), version)).alias("before"), F.max(version).alias("after")
+    )
+    moves = [F.struct(F.col(f"{side}.cell"), *[(sign * F.col(f"{side}.{m}")).alias(m) for m in MEASURES]) for side, sign in (("before", -1), ("after", 1))]
+    return latest.filter(~F.col("before").eqNullSafe(F.col("after"))).select(F.inline(F.array(*moves))).filter("cell IS NOT NULL")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per sale id: its latest version."""
+    return versions.groupBy("id").agg(F.max(F.struct(*VERSION)).alias("version")).select("id", "version.*")
 
 
 def add_up(cells: DataFrame) -> DataFrame:
@@ -77,32 +76,54 @@ def live_branch_sales_stream(
 ):
     """Keep the board up to date while messages arrive; a restart with the same checkpoint goes on where it stopped.
 
-    The state has one small row per sale id and never expires, since a message
-    counts however late it comes; use the RocksDB state store where it
-    outgrows the executors' memory.  Every ``fold_every`` batches the board is
-    rewritten as one.
+    The versions never expire, since a message counts however late it comes.
+    They lie in files, not in memory, and each batch looks up the ids that it
+    brings.  Every ``fold_every`` batches the board is rewritten as one, and so
+    are the versions, of which only the latest of each sale stays.
     """
-    messages = read_feed_stream(spark, feed, max_files_per_trigger)
-    changes = contributions(messages, product).groupBy("id").applyInPandasWithState(correct, CELLS, STATE, "append", GroupStateTimeout.NoTimeout)
+    versions, written = f"{checkpoint.rstrip('/')}/versions", set()
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        committed = files.append_batch_once(session, add_up(batch), board, batch_id, files.stream_id(session, checkpoint))
+        stream = files.stream_id(spark, checkpoint)
+        name = files.batch_name(stream, batch_id)
+        if fs.exists(spark, f"{board.rstrip('/')}/{name}"):
+            return
+        # The messages are parsed once; a batch that broke off after this step goes on from here.
+        seen = contributions(batch, product).withColumn("seen", F.lit(-batch_id).cast("long"))
+        if files.append_batch_once(spark, seen, versions, batch_id, stream):
+            written.add(name)
+        arrived = files.read_paths(spark, [f"{versions}/{name}"], VERSIONS)
+        known = files.read_paths(spark, [f"{versions}/{n}" for n in parts(spark, versions) if n != name], VERSIONS)
+        committed = files.append_batch_once(spark, add_up(corrections(arrived, known)), board, batch_id, stream)
         if committed and (batch_id + 1) % fold_every == 0:
-            fold(session, board)
-
-    writer = changes.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+            fold(spark, board, CELLS, add_up)
+            # Nobody else reads the versions, so what this run has written of them goes once it is replaced.
+            replaced = written.intersection(parts(spark, versions))
+            written.add(fold(spark, versions, VERSIONS, latest_versions))
+            for old in replaced:
+                fs.remove_own(spark, f"{versions}/{old}")
+                written.remove(old)
+
+    writer = read_feed_stream(spark, feed, max_files_per_trigger).writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     return _run(trigger.apply(writer).start(), trigger)
 
 
-def fold(spark: SparkSession, board: str) -> None:
-    """Rewrite the board's batches as one; batches that arrive meanwhile are kept."""
-    old = files.current(spark, board)
-    new = files.batches(spark, board, old)
+def parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders that hold a table of batches now."""
+    version = files.current(spark, path)
+    return [*(version.folders if version else []), *files.batches(spark, path, version)]
+
+
+def fold(spark: SparkSession, path: str, schema: str, summary: Callable[[DataFrame], DataFrame]) -> str:
+    """Rewrite a table's batches as one, and return its name; batches that arrive meanwhile are kept."""
+    old = files.current(spark, path)
+    new = files.batches(spark, path, old)
     names = [*(old.folders if old else []), *new]
     staging = new_work_dir(spark, "board")
-    add_up(files.read_paths(spark, [f"{board.rstrip('/')}/{name}" for name in names], CELLS)).write.parquet(staging)
-    files.switch(spark, board, old, files.Version([files.move_in(spark, staging, board)], [*(old.taken if old else []), *new]))
+    summary(files.read_paths(spark, [f"{path.rstrip('/')}/{name}" for name in names], schema)).write.parquet(staging)
+    folded = files.move_in(spark, staging, path)
+    files.switch(spark, path, old, files.Version([folded], [*(old.taken if old else []), *new]))
+    return folded
 
 
 def read_board(spark: SparkSession, board: str) -> DataFrame:

@@ -56,3 +56,29 @@ def test_board_equals_its_sql(spark, folder):
     if not os.path.exists(root):
         pytest.skip(f"no {folder} tables")
     assert check_against_sql(streams.live_branch_sales(spark, root), root, streams.LIVE_BRANCH_SALES_SQL) > 0
+
+
+def test_a_batch_that_broke_off_counts_once(spark, scratch, monkeypatch):
+    price = B.product(spark, [dict(id=1, price=10)])
+
+    def run() -> list[tuple]:
+        board.live_branch_sales_stream(spark, FileFeed(f"{scratch}/feed"), price, f"{scratch}/board", f"{scratch}/checkpoint")
+        return [tuple(r)[2:] for r in board.read_board(spark, f"{scratch}/board").collect()]
+
+    add_file(spark, scratch, 0, [(0, 0, dict(id="a")), (1, 1, dict(id="b"))])
+    assert run() == [(2, 4, 40)]
+    add_file(spark, scratch, 1, [(2, 2, dict(id="a", quantity=5))])
+    with monkeypatch.context() as patched:
+        patched.setattr(board, "add_up", lambda cells: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            run()
+    assert run() == [(2, 7, 70)]
+
+
+def test_sales_are_corrected_without_a_python_call_for_each(spark, capsys):
+    versions = spark.createDataFrame([("a", 1, "t", 0, 0, 0, "x", 1, 2, 1, 20, 1), ("b", 1, "t", 0, 1, 0, "x", 1, 3, 1, 30, 1)], board.VERSIONS).coalesce(1)
+    moved = spark.range(1).selectExpr("'a' id", "2L sent", "'t' topic", "0 msg_partition", "2L msg_offset", "-1L seen", "'y' cell", *[f"1L {m}" for m in board.MEASURES])
+    changes = board.corrections(moved, versions)
+    assert sorted(tuple(r) for r in changes.collect()) == [("x", -1, -2, -1, -20, -1), ("y", 1, 1, 1, 1, 1)]
+    changes.explain()
+    assert "Pandas" not in capsys.readouterr().out
