@@ -1,6 +1,6 @@
 """Collapsing logs to the tables they denote: the latest version of each key.
 
-All of these are a ``groupBy(key)`` with ``max_by``, an aggregate that Spark
+All of these are a ``groupBy(key)`` with ``max``, an aggregate that Spark
 evaluates partially before the shuffle, so replays of a hot key are merged
 map-side and no key's versions are ever gathered into one task as rows.
 """
@@ -19,8 +19,8 @@ def latest_by_key(df: DataFrame, key: str, order: list[Column], columns: list[st
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max_by(row, F.struct(*order, row)).alias("_v"))
-        .select("_v.*")
+        .agg(F.max(F.struct(F.struct(*order).alias("_order"), row.alias("_row"))).alias("_v"))
+        .select("_v._row.*")
     )
 
 

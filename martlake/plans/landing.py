@@ -34,8 +34,8 @@ def compact_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into a landing of each sale's latest version, and tell what happened to each month."""
-    landing = copy_landing(spark, root, "merge-months")
-    monthly.collapse(spark, landing)
+    landing = f"{new_work_dir(spark, 'merge-months')}/landed_sales"
+    monthly.collapse(spark, landing, read_table(spark, root, "landed_sales"))
     return monthly.merge_report(spark, landing, typed_sales(messages(spark, root), keep_meta=True))
 
 

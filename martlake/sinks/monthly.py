@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from martlake.operators import versions
 from martlake.schemas import LANDING
-from martlake.session import checkpoint_root, new_work_dir
+from martlake.session import new_work_dir
 from martlake.sinks import files, fs
+from martlake.sinks.staged import intermediate_tables, materialise
 
 # About 128 MB of landed sales.
 ROWS_PER_FILE = 4_000_000
@@ -33,11 +34,15 @@ def with_month(sales: DataFrame) -> DataFrame:
     return sales.select(*LANDING.names, order_month().alias("order_month"))
 
 
-def write_months(spark: SparkSession, sales: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
-    """Write sales below the table as one folder per month, hidden until a version names them; returns their names."""
+def write_months(spark: SparkSession, sales: DataFrame, path: str, counted: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    """Write sales below the table as one folder per month, hidden until a version names them; returns their names.
+
+    ``counted`` are the stored rows that the sales were chosen from: counting
+    them needs their dates only, while counting the sales would choose them twice.
+    """
     sales, month = with_month(sales), F.coalesce("order_month", F.lit(""))
     # One row per month; a large month is dealt over several files by a hash of its rows.
-    sizes = sales.groupBy(month.alias("month")).agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
+    sizes = counted.select(order_month().alias("order_month")).groupBy(month.alias("month")).agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
     part = F.pmod(F.xxhash64(*LANDING.names), F.col("files"))
     dealt = sales.join(F.broadcast(sizes), month == F.col("month")).repartition("month", part).select(*BY_MONTH.names)
     staging = new_work_dir(spark, "months")
@@ -53,16 +58,21 @@ def month_of(folder: str) -> str | None:
     return None if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
-def rewrite(spark: SparkSession, path: str, collapse: bool, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite the whole landing by month; batches that arrive meanwhile stay beside the months."""
+def rewrite(spark: SparkSession, path: str, collapse: bool, rows_per_file: int = ROWS_PER_FILE, first: DataFrame | None = None) -> None:
+    """Rewrite the whole landing by month; batches that arrive meanwhile stay beside the months.
+
+    A landing that does not exist yet starts with the rows of ``first``.
+    """
     old = files.current(spark, path)
     new = files.batches(spark, path, old)
     names = [*(old.folders if old else files.first_files(spark, path)), *new]
-    rows = files.read_paths(spark, [f"{path.rstrip('/')}/{name}" for name in names], LANDING)
+    if first is not None and names:
+        raise ValueError(f"{path} holds sales already")
+    stored = rows = first if first is not None else files.read_paths(spark, [f"{path.rstrip('/')}/{name}" for name in names], LANDING)
     if collapse:
         latest = versions.latest_by_key(rows, "id", [F.coalesce("modified_at", "created_at"), F.col("order_date")], LANDING.names)
         rows = latest.unionByName(rows.filter("id IS NULL"))
-    months = write_months(spark, rows, path, rows_per_file)
+    months = write_months(spark, rows, path, stored, rows_per_file)
     taken, offsets = (old.taken, old.offsets) if old else ([], {})
     merged = collapse or (old is not None and old.merged and not new)
     files.switch(spark, path, old, files.Version(months, [*taken, *new], merged, offsets))
@@ -73,9 +83,12 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE)
     rewrite(spark, path, collapse=False, rows_per_file=rows_per_file)
 
 
-def collapse(spark: SparkSession, path: str) -> None:
-    """Keep the latest version of each sale id, and every row without an id; merges start from there."""
-    rewrite(spark, path, collapse=True)
+def collapse(spark: SparkSession, path: str, first: DataFrame | None = None) -> None:
+    """Keep the latest version of each sale id, and every row without an id; merges start from there.
+
+    With ``first``, a new landing is made of those sales.
+    """
+    rewrite(spark, path, collapse=True, first=first)
 
 
 def read_by_month(spark: SparkSession, path: str, months: list[str | None] | None = None) -> DataFrame:
@@ -98,7 +111,11 @@ def merge(spark: SparkSession, path: str, fed: DataFrame) -> list[str | None]:
     sales without an id.  A landing that was never merged is collapsed first.
     Returns the months that were rewritten.
     """
-    checkpoint_root(spark)
+    with intermediate_tables(spark):
+        return _merge(spark, path, fed)
+
+
+def _merge(spark: SparkSession, path: str, fed: DataFrame) -> list[str | None]:
     old = files.current(spark, path)
     if old is None or not old.merged:
         collapse(spark, path)
@@ -109,19 +126,19 @@ def merge(spark: SparkSession, path: str, fed: DataFrame) -> list[str | None]:
         done = F.create_map(*[F.lit(x) for pair in old.offsets.items() for x in pair])
         fed = fed.filter(F.col("msg_offset") > F.coalesce(F.try_element_at(done, at), F.lit(-1)))
     # The messages are parsed once.
-    fed = fed.checkpoint()
+    fed = materialise(fed, "fed-sales")
     folders = [f"{path.rstrip('/')}/{name}" for name in old.folders]
     landed = files.read_paths(spark, folders, LANDING)
     streamed = files.read_paths(spark, [f"{path.rstrip('/')}/{b}" for b in new], LANDING)
 
     # Every version of the sales that arrive, landed ones included, and the one that stays.
     ids = fed.select("id").union(streamed.select("id")).filter("id IS NOT NULL").distinct()
-    known = landed.join(ids, "id", "left_semi").select(*LANDING.names)
-    stay = versions.upsert_landed_sales(known.unionByName(streamed), fed).checkpoint()
+    known = materialise(landed.join(ids, "id", "left_semi").select(*LANDING.names), "known-sales")
+    stay = materialise(versions.upsert_landed_sales(known.unionByName(streamed), fed), "latest-sales")
     # Rows that come and go cancel out unless they differ.
     changes = (
         stay.withColumn("n", F.lit(1)).unionByName(known.withColumn("n", F.lit(-1)))
-        .groupBy(*LANDING.names).agg(F.sum("n").alias("n")).filter("n != 0").checkpoint()
+        .groupBy(*LANDING.names).agg(F.sum("n").alias("n")).filter("n != 0")
     )
     # One row per month.
     months = [r[0] for r in changes.select(order_month()).distinct().collect()]
@@ -134,7 +151,8 @@ def merge(spark: SparkSession, path: str, fed: DataFrame) -> list[str | None]:
         touched = files.read_paths(spark, [f"{path.rstrip('/')}/{name}" for name in old.folders if name not in kept], LANDING)
         others = touched.join(ids, "id", "left_anti").select(*LANDING.names)
         in_months = reduce(Column.__or__, [order_month().eqNullSafe(F.lit(m)) for m in months])
-        rewritten = write_months(spark, others.unionByName(stay.filter(in_months)), path)
+        arrived = stay.filter(in_months)
+        rewritten = write_months(spark, others.unionByName(arrived), path, touched.unionByName(arrived))
     files.switch(spark, path, old, files.Version([*kept, *rewritten], [*old.taken, *new], True, offsets))
     return months
 

@@ -115,6 +115,28 @@ def test_two_rewrites_at_once_do_not_undo_each_other(spark, scratch, monkeypatch
     assert files.read_folder(spark, table, LANDING).count() == 4
 
 
+def test_a_collapse_chooses_each_version_once(spark, scratch, monkeypatch):
+    table, chosen, choose = f"{scratch}/landed", spark.sparkContext.accumulator(0), monthly.versions.latest_by_key
+    landing_of_three_months(spark, table)
+
+    def count(batches):
+        for batch in batches:
+            chosen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(monthly.versions, "latest_by_key", lambda *args: choose(*args).mapInPandas(count, LANDING))
+    monthly.collapse(spark, table)
+    assert files.read_folder(spark, table, LANDING).count() == 4 and chosen.value == 3
+
+
+def test_a_new_landing_starts_with_the_latest_versions(spark, scratch):
+    table, first = f"{scratch}/landed", B.sales(spark, [dict(id="a", quantity=q, modified_at=B.ts(f"2025-01-0{q} 00:00:00")) for q in (1, 2)])
+    monthly.collapse(spark, table, first)
+    assert [(r["id"], r["quantity"]) for r in files.read_folder(spark, table, LANDING).collect()] == [("a", 2)]
+    with pytest.raises(ValueError, match="holds sales already"):
+        monthly.collapse(spark, table, first)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_merge_by_month_equals_its_sql(spark, folder):
     root = os.path.join(data_dir(), folder)
