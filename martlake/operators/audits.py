products_bought_together: count each pair of products once

Symptom: The task that pairs each customer's products spilled to disk and held most of a task's memory.
Evidence: At 0.07 GB of input it spilled 701 MB, wrote 540 MB of shuffle data and took 2625 CPU seconds a GB; both directions of every pair were joined, counted and shuffled.
Fix: A pair is counted under its lower product id, and the finished counts are then listed for both products.
Effect: at 1 GB of input CPU 1931 -> 896 s, shuffle 1.79 -> 1.22 GB, spill 4.35 -> 0.06 GB, read 0.30 -> 0.30 GB, longest task 153 -> 54 s, peak JVM execution memory of a task 1309 -> 805 MB; at 6 GB of input CPU 10276 -> 3628 s, shuffle 6.16 -> 4.67 GB, spill 24.44 -> 1.12 GB, read 1.81 -> 1.81 GB, longest task 428 -> 108 s, peak JVM execution memory of a task 1544 -> 1007 MB; with hot keys, at 1 GB of input CPU 1354 -> 632 s, shuffle 1.68 -> 1.12 GB, spill 2.64 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 100 -> 33 s, peak JVM execution memory of a task 1174 -> 671 MB.

@@ -140,14 +140,18 @@ def products_bought_together(fact: DataFrame) -> DataFrame:
 
     The walk-in customer stands for many people and is left out, so a
     customer's basket of distinct products is small and pairing it is cheap;
-    pair counts are summed before the shuffle.
+    pair counts are summed before the shuffle.  A pair is counted under its
+    lower id and listed for both products afterwards, so that tasks hold and
+    shuffle each pair once.
     """
     bought = fact.filter(
         F.col("product_id").isNotNull() & F.col("customer_id").isNotNull() & (F.col("customer_id") != WALK_IN_CUSTOMER)
     ).select("customer_id", "product_id").distinct()
-    pairs = bought.join(bought.select("customer_id", F.col("product_id").alias("companion_id")), "customer_id").filter(
-        "product_id <> companion_id"
+    counted = bought.join(bought.select("customer_id", F.col("product_id").alias("companion_id")), "customer_id").filter(
+        "product_id < companion_id"
     ).groupBy("product_id", "companion_id").agg(F.count("*").alias("shared_customers"))
+    both_ways = F.stack(F.lit(2), "product_id", "companion_id", "companion_id", "product_id")
+    pairs = counted.select(both_ways.alias("product_id", "companion_id"), "shared_customers")
     place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("shared_customers"), "companion_id"))
     top = pairs.withColumn("place", place).filter(F.col("place") <= COMPANIONS)
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -74,3 +75,17 @@ def test_open_and_late_sales_by_hand(spark):
     ])
     assert [tuple(r)[4:7] for r in audits.unfinished_sales(sales, B.product(spark)).collect()] == [(2, 3, 2997)]
     assert sorted((r[0] or "", *r[1:]) for r in audits.late_sales_audit(sales).collect()) == [("", 1, 1, 0, 1), ("MY", 2, 2, 1, 2), ("PG", 2, 0, 0, None)]
+
+
+def test_products_bought_together_by_hand(spark):
+    # Customer 1 is the walk-in; the repeated sale and those without a customer or product count for nothing.
+    baskets = [(10, 1), (10, 2), (10, 3), (11, 2), (11, 1), (11, 1), (12, 2), (1, 3), (1, 4), (None, 1), (None, 4), (12, None)]
+    found = audits.products_bought_together(B.sales(spark, [dict(customer_id=c, product_id=p) for c, p in baskets])).collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 2, 1, 2, 1.0), (1, 3, 2, 1, 1.5), (2, 1, 1, 2, 1.0), (2, 3, 2, 1, 1.0), (3, 1, 1, 1, 1.5), (3, 2, 2, 1, 1.0),
+    ]
+
+
+def test_a_pair_of_products_is_counted_once(spark, small_root):
+    plan = reports.products_bought_together(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join .*\(product_id#\d+L < companion_id#\d+L\)", plan)
