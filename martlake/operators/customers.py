incremental_daily_refresh: scan the fact less often for its reports

Symptom: The refresh read the stored sales fact nine times for its reports, not counting the row counts.
Evidence: At 0.10 GB of input it read 29.5 million rows and shuffled 34 MB; the customer segments scanned the fact again for their thresholds, and two branch reports each summed it.
Fix: The thresholds share the scan of the segments, and both branch reports add up one small table of units and amounts per branch and month.
Effect: at 1 GB of input CPU 1387 -> 1161 s, shuffle 0.31 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 5.12 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5229 -> 3991 s, shuffle 1.87 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 34.45 -> 30.58 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1276 -> 1211 s, shuffle 0.29 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 5.08 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -71,9 +71,12 @@ def rfm_segmented(fact: DataFrame, customers: DataFrame, policy: Policy = DEFAUL
         )
         .withColumn("recency", F.datediff(as_of, F.col("last_order")))
     )
-    # Both thresholds come from one scalar subquery, evaluated once.
+    # Both thresholds come from one scalar subquery, evaluated once.  It takes every measure
+    # of the groups, so that it shares their scan of the fact instead of making its own.
     cuts = groups.select(
-        F.struct(F.ceil(F.avg("frequency")).alias("f"), F.ceil(F.avg("monetary")).alias("m"))
+        F.struct(
+            F.ceil(F.avg("frequency")).alias("f"), F.ceil(F.avg("monetary")).alias("m"), F.max("last_order").alias("last_order")
+        )
     ).scalar()
     groups = groups.withColumn("_cuts", cuts)
     f_cut, m_cut = F.col("_cuts.f"), F.col("_cuts.m")

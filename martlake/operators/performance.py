@@ -20,6 +20,13 @@ def product_performance(fact: DataFrame) -> DataFrame:
     )
 
 
+def branch_months(fact: DataFrame) -> DataFrame:
+    """Units and net amount per branch id and month: few rows that the branch reports add up like sales."""
+    return fact.groupBy("branch_id", month_of(F.col("order_date")).alias("order_date")).agg(
+        F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")
+    )
+
+
 def _branch_totals(fact: DataFrame, branch: DataFrame, keys: list) -> DataFrame:
     totals = fact.groupBy(*keys).agg(
         F.sum("quantity").cast("long").alias("total_sales"),

@@ -95,13 +95,15 @@ def derive_tables(
     # one computation.
     fixed = ledger.fixed_cost_legs(inputs.employee, inputs.branch, policy)
     cells = finance.finance_cells(fact_with_profit, fixed).checkpoint(eager=True)
+    # Likewise, both branch reports add up one small table.
+    branch_months = performance.branch_months(fact).checkpoint(eager=True)
     tables = {
         "fact_sales": fact,
         "fact_employee": facts.fact_employee(inputs.employee),
         "sum_transactions": ledger.to_published(entries),
         "product_performance": performance.product_performance(fact),
-        "branch_performance": performance.branch_performance(fact, inputs.branch),
-        "monthly_branch_performance": performance.monthly_branch_performance(fact, inputs.branch),
+        "branch_performance": performance.branch_performance(branch_months, inputs.branch),
+        "monthly_branch_performance": performance.monthly_branch_performance(branch_months, inputs.branch),
         "customers_retention": C.customers_retention(fact),
         "rfm_segmented": C.rfm_segmented(fact, inputs.customers, policy),
     }

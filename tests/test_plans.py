@@ -8,9 +8,12 @@ import io
 
 import pytest
 
+from martlake.operators import customers, facts, performance
 from martlake.operators import feeds as feed_ops
 from martlake.plans import feeds, marts, refresh
+from martlake.schemas import FACT_SALES
 from martlake.sinks.serving import ParquetServingStore
+from tests import builders as B
 from tests.oracle import assert_same_rows
 
 
@@ -67,6 +70,39 @@ def test_results_do_not_depend_on_partitioning(spark, mid_root, name):
     assert_same_rows(results[0], results[1], rel_tol=0.0)
 
 
+def test_segments_read_the_fact_once(spark, small_root):
+    fact, read = marts.fact_sales(spark, small_root), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    people = B.table(spark, "customers", [dict(id=10, name="A")])
+    customers.rfm_segmented(fact.mapInPandas(count, FACT_SALES), people).collect()
+    assert read.value == fact.count() > 0
+
+
+def test_branch_reports_of_a_refresh_share_one_scan_of_the_fact(spark, small_root, scratch):
+    tables = refresh.derive_tables(spark, refresh.RefreshInputs.from_root(spark, small_root), scratch)
+    assert "fact_sales" in plan_text(tables["product_performance"])
+    for name in ("branch_performance", "monthly_branch_performance"):
+        assert "fact_sales" not in plan_text(tables[name])
+
+
+def test_branch_months_add_up_like_sales(spark):
+    march, april = B.ts("2025-03-31 23:59:59"), B.ts("2025-04-01 00:00:00")
+    sales = [
+        dict(order_date=march, quantity=2), dict(order_date=march, quantity=2), dict(order_date=april, quantity=3), dict(order_date=None, quantity=4),
+        dict(branch_id=None, quantity=5), dict(branch_id=7, quantity=None), dict(branch_id=1, product_id=9, quantity=6),
+    ]
+    fact, branch = facts.fact_sales(B.sales(spark, sales), B.product(spark), B.promotions(spark)), B.branch(spark)
+    for report in (performance.branch_performance, performance.monthly_branch_performance):
+        direct, added = report(fact, branch), report(performance.branch_months(fact), branch)
+        assert added.schema == direct.schema
+        assert_same_rows([tuple(r) for r in added.collect()], [tuple(r) for r in direct.collect()], rel_tol=0.0)
+
+
 def test_units_agree_across_reports(spark, mid_root):
     units = [
         marts.product_performance(spark, mid_root).groupBy().sum("jumlah_terjual").first()[0],
