@@ -35,12 +35,13 @@ def latest_sales_by_id(typed_with_meta: DataFrame) -> DataFrame:
     )
 
 
-def upsert_landed_sales(landed: DataFrame, feed_with_meta: DataFrame) -> DataFrame:
+def upsert_landed_sales(landed: DataFrame, feed_with_meta: DataFrame, landed_time: Column | None = None) -> DataFrame:
     """Merge fed sales into the landing table so each sale id holds its latest version.
 
     The version is ``modified_at``, or ``created_at`` when that is NULL; on a
     tie a fed row beats a landed one, and among fed rows the later
-    ``msg_time``, then the higher ``msg_offset`` wins.  Rows without an id
+    ``msg_time``, then the higher ``msg_offset`` wins, and among landed rows
+    the one with the latest ``landed_time``, if given.  Rows without an id
     from either side are kept as they are.  Merging the same feed again
     changes nothing, since the winners are already in the table.
     """
@@ -48,13 +49,13 @@ def upsert_landed_sales(landed: DataFrame, feed_with_meta: DataFrame) -> DataFra
     ranked = landed.select(
         *cols,
         F.lit(0).alias("_from_feed"),
-        F.lit(None).cast("timestamp").alias("_msg_time"),
+        (F.lit(None) if landed_time is None else landed_time).cast("timestamp").alias("_time"),
         F.lit(None).cast("long").alias("_msg_offset"),
     ).unionByName(
         feed_with_meta.select(
             *cols,
             F.lit(1).alias("_from_feed"),
-            F.col("msg_time").alias("_msg_time"),
+            F.col("msg_time").alias("_time"),
             F.col("msg_offset").alias("_msg_offset"),
         )
     )
@@ -62,7 +63,7 @@ def upsert_landed_sales(landed: DataFrame, feed_with_meta: DataFrame) -> DataFra
     winners = latest_by_key(
         ranked.withColumn("_version", version),
         "id",
-        [F.col("_version"), F.col("_from_feed"), F.col("_msg_time"), F.col("_msg_offset")],
+        [F.col("_version"), F.col("_from_feed"), F.col("_time"), F.col("_msg_offset")],
         cols,
     )
     return winners.unionByName(ranked.filter(F.col("id").isNull()).select(*cols))

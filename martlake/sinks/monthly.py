@@ -58,10 +58,27 @@ def month_of(folder: str) -> str | None:
     return None if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
-def rewrite(spark: SparkSession, path: str, collapse: bool, rows_per_file: int = ROWS_PER_FILE, first: DataFrame | None = None) -> None:
-    """Rewrite the whole landing by month; batches that arrive meanwhile stay beside the months.
+def not_yet_merged(fed: DataFrame, offsets: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
+    """The fed sales beyond the merged offsets, and the offsets once they are merged too."""
+    at = F.concat_ws(":", "topic", "msg_partition")
+    if offsets:
+        done = F.create_map(*[F.lit(x) for pair in offsets.items() for x in pair])
+        fed = fed.filter(F.col("msg_offset") > F.coalesce(F.try_element_at(done, at), F.lit(-1)))
+    # The messages are parsed once.
+    fed = materialise(fed, "fed-sales")
+    # One row per topic and partition of the broker.
+    reached = fed.groupBy(at.alias("at")).agg(F.max("msg_offset").alias("reached")).collect()
+    return fed, offsets | {r["at"]: r["reached"] for r in reached}
 
-    A landing that does not exist yet starts with the rows of ``first``.
+
+def rewrite(
+    spark: SparkSession, path: str, collapse: bool, rows_per_file: int = ROWS_PER_FILE, first: DataFrame | None = None,
+    fed: DataFrame | None = None,
+) -> list[str | None]:
+    """Rewrite the whole landing by month and return its months; batches that arrive meanwhile stay beside them.
+
+    A landing that does not exist yet starts with the rows of ``first``.  A
+    collapse can take in the sales of ``fed``.
     """
     old = files.current(spark, path)
     new = files.batches(spark, path, old)
@@ -69,13 +86,18 @@ def rewrite(spark: SparkSession, path: str, collapse: bool, rows_per_file: int =
     if first is not None and names:
         raise ValueError(f"{path} holds sales already")
     stored = rows = first if first is not None else files.read_paths(spark, [f"{path.rstrip('/')}/{name}" for name in names], LANDING)
-    if collapse:
+    taken, offsets = (old.taken, old.offsets) if old else ([], {})
+    if fed is not None:
+        fed, offsets = not_yet_merged(fed, offsets)
+        rows = versions.upsert_landed_sales(rows, fed, F.col("order_date"))
+        stored = stored.select(*LANDING.names).unionByName(fed.select(*LANDING.names))
+    elif collapse:
         latest = versions.latest_by_key(rows, "id", [F.coalesce("modified_at", "created_at"), F.col("order_date")], LANDING.names)
         rows = latest.unionByName(rows.filter("id IS NULL"))
     months = write_months(spark, rows, path, stored, rows_per_file)
-    taken, offsets = (old.taken, old.offsets) if old else ([], {})
     merged = collapse or (old is not None and old.merged and not new)
     files.switch(spark, path, old, files.Version(months, [*taken, *new], merged, offsets))
+    return [month_of(name) for name in months]
 
 
 def compact(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -83,12 +105,19 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE)
     rewrite(spark, path, collapse=False, rows_per_file=rows_per_file)
 
 
-def collapse(spark: SparkSession, path: str, first: DataFrame | None = None) -> None:
+def collapse(spark: SparkSession, path: str, first: DataFrame | None = None, fed: DataFrame | None = None) -> list[str | None]:
     """Keep the latest version of each sale id, and every row without an id; merges start from there.
 
-    With ``first``, a new landing is made of those sales.
+    With ``first``, a new landing is made of those sales.  With ``fed``, typed
+    sales with the position of their messages, these are merged in the same
+    rewrite.  Returns the months of the landing.
     """
-    rewrite(spark, path, collapse=True, first=first)
+    return rewrite(spark, path, collapse=True, first=first, fed=fed)
+
+
+def is_merged(version: files.Version | None) -> bool:
+    """Whether every sale id of the landing's months has one row."""
+    return version is not None and version.merged
 
 
 def read_by_month(spark: SparkSession, path: str, months: list[str | None] | None = None) -> DataFrame:
@@ -108,8 +137,8 @@ def merge(spark: SparkSession, path: str, fed: DataFrame) -> list[str | None]:
     by itself, tells where the fed sales already are.  The highest offset of
     each topic and partition is kept with the version, and messages up to it
     are skipped, so that merging a feed again changes nothing, not even for
-    sales without an id.  A landing that was never merged is collapsed first.
-    Returns the months that were rewritten.
+    sales without an id.  A landing that was never merged is collapsed in the
+    same rewrite, which takes all months.  Returns the months that were rewritten.
     """
     with intermediate_tables(spark):
         return _merge(spark, path, fed)
@@ -117,16 +146,10 @@ def merge(spark: SparkSession, path: str, fed: DataFrame) -> list[str | None]:
 
 def _merge(spark: SparkSession, path: str, fed: DataFrame) -> list[str | None]:
     old = files.current(spark, path)
-    if old is None or not old.merged:
-        collapse(spark, path)
-        old = files.current(spark, path)
+    if not is_merged(old):
+        return collapse(spark, path, fed=fed)
+    fed, offsets = not_yet_merged(fed, old.offsets)
     new = files.batches(spark, path, old)
-    at = F.concat_ws(":", "topic", "msg_partition")
-    if old.offsets:
-        done = F.create_map(*[F.lit(x) for pair in old.offsets.items() for x in pair])
-        fed = fed.filter(F.col("msg_offset") > F.coalesce(F.try_element_at(done, at), F.lit(-1)))
-    # The messages are parsed once.
-    fed = materialise(fed, "fed-sales")
     folders = [f"{path.rstrip('/')}/{name}" for name in old.folders]
     landed = files.read_paths(spark, folders, LANDING)
     streamed = files.read_paths(spark, [f"{path.rstrip('/')}/{b}" for b in new], LANDING)
@@ -142,9 +165,6 @@ def _merge(spark: SparkSession, path: str, fed: DataFrame) -> list[str | None]:
     )
     # One row per month.
     months = [r[0] for r in changes.select(order_month()).distinct().collect()]
-    offsets = dict(old.offsets)
-    # One row per topic and partition of the broker.
-    offsets |= {r["at"]: r["reached"] for r in fed.groupBy(at.alias("at")).agg(F.max("msg_offset").alias("reached")).collect()}
     kept = [name for name in old.folders if month_of(name) not in months]
     rewritten = []
     if months:
@@ -160,6 +180,9 @@ def _merge(spark: SparkSession, path: str, fed: DataFrame) -> list[str | None]:
 def merge_report(spark: SparkSession, path: str, fed: DataFrame) -> DataFrame:
     """Merge fed sales and tell for each month its rows before and after, and whether it was rewritten."""
     before = files.read_paths(spark, files.data_paths(spark, path), LANDING)
+    if not is_merged(files.current(spark, path)):
+        # So that the merge tells which months the fed sales change.
+        collapse(spark, path)
     months = merge(spark, path, fed)
     after = files.read_folder(spark, path, LANDING)
     counted = before.select(order_month().alias("order_month"), F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(

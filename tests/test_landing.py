@@ -74,6 +74,23 @@ def test_a_merge_rewrites_only_months_that_change(spark, scratch):
     assert monthly.merge(spark, table, fed) == [] and files.read_folder(spark, table, LANDING).count() == 5
 
 
+def test_a_first_merge_writes_the_landing_once(spark, scratch, monkeypatch):
+    table, written, write = f"{scratch}/landed", [], monthly.write_months
+    monkeypatch.setattr(monthly, "write_months", lambda *args: written.append(args) or write(*args))
+    # Landed versions of one time are told apart by order date, then by their other columns.
+    when = [B.ts(f"2025-0{m}-10 10:00:00") for m in (1, 2, 3)]
+    landed = [dict(id="tie", order_date=t, created_at=when[2], product_id=9 - i) for i, t in enumerate(when)]
+    unknown = [dict(id="no time", order_date=t, created_at=None, quantity=q) for t, q in ((None, 9), (when[0], 1), (when[0], 2))]
+    B.sales(spark, [*landed, *unknown, dict(id="S1"), dict(id=None), dict(id=None)]).write.parquet(table)
+    files.append_batch_once(spark, B.sales(spark, [dict(id="S1", quantity=7, modified_at=when[2])]), table, 0, "s")
+    fed = feeds.typed_sales(B.messages(spark, [update("new", 0, "2025-03-05"), update("S1", 1, "2025-02-05"), update(None, 2, "2025-03-06")]), keep_meta=True)
+    assert set(monthly.merge(spark, table, fed)) == {"2025-01", "2025-02", "2025-03"} and len(written) == 1
+    expected = [("", 1, 1), ("", 1, 1), ("", None, 5), ("S1", None, 5), ("new", None, 5), ("no time", 1, 2), ("tie", 7, 1)]
+    found = files.read_folder(spark, table, LANDING).collect()
+    assert sorted((r["id"] or "", r["product_id"] or 0, r["quantity"]) for r in found) == sorted((i, p or 0, q) for i, p, q in expected)
+    assert monthly.merge(spark, table, fed) == [] and len(written) == 1
+
+
 @pytest.mark.parametrize("rewrite", ["compact", "merge"])
 def test_a_batch_that_arrives_during_a_rewrite_is_kept_once(spark, scratch, monkeypatch, rewrite):
     table = f"{scratch}/landed"
